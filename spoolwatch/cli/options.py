@@ -55,10 +55,14 @@ class Command:
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
 
+    @property
+    def name(self) -> str:
+        """What the command is called on the command line."""
+        return self.handler.__name__.replace("_", "-")
+
     def add_to(self, commands: Any) -> None:
         """Register with the sub-parsers of an ``ArgumentParser``."""
-        name, summary = self.handler.__name__.replace("_", "-"), self.handler.__doc__
-        parser = commands.add_parser(name, help=summary, description=summary)
+        parser = commands.add_parser(self.name, help=self.handler.__doc__, description=self.handler.__doc__)
         parser.set_defaults(handler=self.handler)
         for option in (*self.required, *self.optional):
             parser.add_argument(f"--{option}", required=option in self.required, **OPTIONS[option])

@@ -24,14 +24,12 @@ def mean_parts(value: str) -> list[Column]:
     count, hundredths, decimals, extremes = part_names(value)
     ordinary = f"(abs({value}) < 1e4 AND rint({value} * 100) / 100 = {value})"
     extreme = f"(abs({value}) >= 1e10)"
+    # The conditions sit inside the casts because Spark evaluates an aggregate's argument ahead of its FILTER.
     return [
         F.expr(f"count({value}) AS {count}"),
-        F.expr(f"sum(bigint(rint({value} * 100))) FILTER (WHERE {ordinary}) AS {hundredths}"),
-        F.expr(
-            f"sum(CAST({value} AS DECIMAL(28, 18))) FILTER (WHERE NOT {ordinary} AND NOT {extreme})"
-            f" AS {decimals}"
-        ),
-        F.expr(f"sum({value}) FILTER (WHERE {extreme}) AS {extremes}"),
+        F.expr(f"sum(bigint(IF({ordinary}, rint({value} * 100), NULL))) AS {hundredths}"),
+        F.expr(f"sum(CAST(IF({ordinary} OR {extreme}, NULL, {value}) AS DECIMAL(28, 18))) AS {decimals}"),
+        F.expr(f"sum(IF({extreme}, {value}, NULL)) AS {extremes}"),
     ]
 
 

@@ -87,7 +87,7 @@ def _marked_object(text: str, object_type: str) -> str:
     no payload can produce, is appended to prove that nothing came between it and the first object. Marking
     also breaks the spellings ``-INF`` and ``+Infinity``, which the parser would otherwise let through.
     """
-    marked = rf"""regexp_replace({text}, r'"({JSON_STRING_BODY})"|INF|\+Inf', '"{STRING_MARK}$1"')"""
+    marked = rf"""regexp_replace({text}, r'"({JSON_STRING_BODY})"|IN|\+I', '"{STRING_MARK}$1"')"""
     complete = "size(parsed.items) = 2 AND get(parsed.items, 1)['last'] IS NOT NULL"
     return _first_element(f"""{marked} || ',{{"last":1}}'""", object_type, complete, non_finite=True)
 

@@ -81,13 +81,14 @@ class KeyedTable:
         """The table as of a version, by default the newest."""
         return self._overlay(self._layers(self.latest_version() if version is None else version))
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or replace rows, one per key, as the given version."""
+    def upsert(self, changes: DataFrame, version: int) -> bool:
+        """Insert or replace rows, one per key, as the given version; false if the table already has it."""
         if self.has_version(version):
-            return
+            return False
         folded = self._layers(version - 1, after=version - _span(version))
         rows = self._overlay([*folded, changes.select(self.schema.names)])
         rows.write.parquet(self._folder(version), mode="overwrite")
+        return True
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"

@@ -55,17 +55,20 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return replace_table(build(), path)
 
 
-def append_once(rows: DataFrame, path: str, batch_name: str) -> None:
+def append_once(rows: DataFrame, path: str, batch_name: str) -> bool:
     """Append a named batch to a table, however often the call is repeated or interrupted.
 
     The batch is first written to a hidden folder, whose success marker fixes its content; its files are
-    then moved into the table. A repeat only moves what is left. Several writers can share the table.
+    then moved into the table. A repeat only moves what is left, and returns false. Several writers can share
+    the table.
     """
     table = Location(rows.sparkSession, path)
     if (table / SINK_LOG).exists():
         raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide appended files")
     staged = table / f"_batches/{batch_name}"
-    if not staged.is_written():
+    is_new = not staged.is_written()
+    if is_new:
         rows.write.parquet(staged.path, mode="overwrite")
     for name in staged.visible_names():
         (staged / name).move_to(table / name)
+    return is_new

@@ -87,7 +87,8 @@ def append_batches_to(stream: DataFrame, path: str, run: StreamRun) -> Streaming
     """Append a stream exactly once to a plain Parquet table, which other writers may share."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch, path, run.batch_name(batch.sparkSession, batch_id))
+        if not append_once(batch, path, run.batch_name(batch.sparkSession, batch_id)):
+            _discard(batch)
 
     return for_each_batch(stream, append, run)
 
@@ -105,7 +106,12 @@ def keyed_output(
 def upsert_into(stream: DataFrame, path: str, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
     """After each batch, upsert the rows of a streaming aggregate that it changed into a keyed table."""
     table = keyed_output(stream.sparkSession, path, stream.schema, keys, run)
-    return for_each_batch(stream, lambda batch, batch_id: table.upsert(batch, batch_id + 1), run)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if not table.upsert(batch, batch_id + 1):
+            _discard(batch)
+
+    return for_each_batch(stream, upsert, run)
 
 
 def show_on_console(stream: DataFrame, run: StreamRun, rows: int = 20) -> StreamingQuery:
@@ -124,3 +130,8 @@ def await_streams(queries: Sequence[StreamingQuery], run: StreamRun) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _discard(batch: DataFrame) -> None:
+    """Run a repeated batch without storing it again; a stateful stream commits its state only by running."""
+    batch.write.save(format="noop", mode="append")
