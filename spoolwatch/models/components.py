@@ -18,9 +18,7 @@ def principal_components(records: DataFrame, count: int = 2) -> DataFrame:
     Spark reduces the complete records to one 21 by 21 matrix. Sensors that never vary within a regime are
     left out, and each vector is signed so that its largest entry is positive.
     """
-    # One predicate on all sensors, as dropna makes, sends Catalyst's constraint inference exponential.
-    complete = in_regime(records.where(" AND ".join(f"{sensor} IS NOT NULL" for sensor in SENSORS)))
-    scatter = pooled_scatter(comoments(complete, "regime", SENSORS), len(SENSORS))
+    scatter = pooled_scatter(comoments(in_regime(records), "regime", SENSORS, complete_only=True), len(SENSORS))
     kept = np.flatnonzero(scatter.diagonal() > 0)
     if len(kept) < count:
         return empty_table(records.sparkSession, _SCHEMA)

@@ -34,7 +34,7 @@ def cluster_conditions(silver: DataFrame, clusters: int = 6, seed: int = 1) -> D
         found = summary.collect()
         centres = sorted(tuple(row[name] for name in _CENTRES) for row in found)
         membership = frozenset(row.members for row in found)
-        if membership in seen:
+        if membership in seen or not found:
             break
         seen.add(membership)
         if len(found) < min(clusters, distinct):

@@ -38,13 +38,14 @@ def temperature_bands(silver: DataFrame, band_cycles: int = 10, min_engines: int
     group = ["regime", "age_band"]
     readings = in_regime(temperature_readings(silver)).withColumn("age_band", band("cycle", band_cycles))
     engines = readings.groupBy(*group).agg(F.count_distinct("engine_id").alias("engine_count"))
-    counts = readings.groupBy(*group, F.expr("temperature_sensor AS value")).count()
-    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    return (
-        engines.where(f"engine_count >= {min_engines}")
-        .join(weighted_quantiles(counts, group, quantiles), group)
-        .selectExpr(*group, "engine_count", "value_count AS reading_count", *quantiles)
+    counts = (
+        lookup(readings, engines.where(f"engine_count >= {min_engines}"), group)
+        .groupBy(*group, "engine_count", F.expr("temperature_sensor AS value"))
+        .count()
     )
+    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    bands = weighted_quantiles(counts, [*group, "engine_count"], quantiles)
+    return bands.withColumnRenamed("value_count", "reading_count")
 
 
 def approximate_quantiles(

@@ -26,12 +26,14 @@ INGEST_CAP = 50_000
 
 IS_RECORD = r"line RLIKE r'\S'"
 
-# Most lines hold only plain decimals and blanks and are simply split. In the others, every character that no
-# number contains is masked, so that the cast refuses spellings such as NaN, 1f or 0x1p3.
-_FIELDS = r"""
-    CASE WHEN line RLIKE r'\A[-+.0123456789 ]*+\r?\z' THEN array_remove(split(replace(line, '\r'), ' '), '')
-         ELSE regexp_extract_all(regexp_replace(line, r'[^-+.0-9eE\s]', '?'), r'\S+', 0) END
-"""
+# Most lines hold only plain decimals and blanks, and are too short for a number that overflows.
+_IS_PLAIN = r"octet_length(line) < 309 AND line RLIKE r'\A[-+.0123456789 ]*\r?\z'"
+
+# Any other line is respelled that way, with "?" for each field that is no finite number. Foreign characters
+# are masked first, or the cast would take spellings such as NaN, 1f and 0x1p3.
+_MASKED_FIELDS = r"regexp_extract_all(regexp_replace(line, r'[^-+.0-9eE\s]', '?'), r'\S+', 0)"
+_NUMBERS = f"try_cast(slice({_MASKED_FIELDS}, 1, {len(RECORD_FIELDS) + 1}) AS ARRAY<DOUBLE>)"
+_RESPELLED = f"replace(array_join(CAST({_NUMBERS} AS ARRAY<STRING>), ' ', '?'), 'Infinity', '?')"
 
 
 def telemetry_files(files: DataFrame, kinds: Sequence[str] = TELEMETRY_KINDS) -> DataFrame:
@@ -47,11 +49,13 @@ def id_offsets(files: DataFrame, stride: int = ID_STRIDE) -> DataFrame:
 
 
 def line_fields() -> Column:
-    """The white-space-separated fields of ``line``, ready to be cast to numbers.
+    """The white-space-separated ``fields`` of ``line``, of which just the finite decimals cast to doubles.
 
-    The generator keeps Catalyst from copying the split into each filter on a field.
+    Of a line's surplus fields at least one is kept. The generator stops Catalyst from copying the split into
+    each filter on a field, and leaves so little to do per column that the JVM still compiles the generated code.
     """
-    return F.expr(f"explode(array({_FIELDS})) AS fields")
+    plain = rf"IF({_IS_PLAIN}, replace(line, '\r'), {_RESPELLED})"
+    return F.expr(f"explode(array(array_remove(split({plain}, ' '), ''))) AS fields")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -61,17 +65,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     zero and null beyond 32 bits.
     """
     kept = [name for name in lines.columns if name != "line"]
-    numbers = (f"try_cast(get(fields, {i}) AS DOUBLE) AS {name}" for i, name in enumerate(RECORD_FIELDS))
+    values = {name: f"try_cast(get(fields, {index}) AS DOUBLE)" for index, name in enumerate(RECORD_FIELDS)}
+    values["unit_no"] = f"bigint(try_cast({values['unit_no']} AS INT))"
+    values["cycle"] = f"try_cast({values['cycle']} AS INT)"
     return (
         lines.select(*kept, line_fields())
         .where("size(fields) > 0")
-        .selectExpr(*kept, *numbers)
-        .selectExpr(
-            *kept,
-            "bigint(try_cast(unit_no AS INT)) AS unit_no",
-            "try_cast(cycle AS INT) AS cycle",
-            *(f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in RECORD_FIELDS[2:]),
-        )
+        .selectExpr(*kept, *(f"{value} AS {name}" for name, value in values.items()))
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spoolwatch.functions.times import clock
 from spoolwatch.operators.health import engine_health, gold_schema
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
-from spoolwatch.sources.storage import materialize
-from spoolwatch.sources.tables import read_silver, read_table, replace_table
+from spoolwatch.sources.storage import Location, materialize
+from spoolwatch.sources.tables import read_silver, read_table
 
 
 class RefreshError(Exception):
@@ -62,6 +62,19 @@ def verify_gold(spark: SparkSession, path: str) -> int:
     return rows
 
 
+def write_gold(
+    silver: DataFrame, path: str, policy: HealthPolicy = DEFAULT_POLICY, now: datetime | None = None
+) -> None:
+    """Replace gold with the stamped roll-up of the readings.
+
+    The roll-up is finished before an existing gold is touched, which is absent only during a short copy.
+    """
+    gold = engine_health(silver, policy).withColumn("analytics_updated_at", clock(now))
+    if Location(silver.sparkSession, path).exists():
+        gold = materialize(gold)
+    gold.write.parquet(path, mode="overwrite")
+
+
 def refresh_gold(
     spark: SparkSession,
     silver_path: str,
@@ -69,10 +82,6 @@ def refresh_gold(
     policy: HealthPolicy = DEFAULT_POLICY,
     now: datetime | None = None,
 ) -> int:
-    """Check silver, replace gold with its roll-up and verify that; returns the number of gold rows.
-
-    The roll-up is finished before gold is touched, so gold is absent only for the length of a short copy.
-    """
-    health = engine_health(check_silver(spark, silver_path), policy)
-    replace_table(materialize(health.withColumn("analytics_updated_at", clock(now))), gold_path)
+    """Check silver, replace gold with its roll-up and verify that; returns the number of gold rows."""
+    write_gold(check_silver(spark, silver_path), gold_path, policy, now)
     return verify_gold(spark, gold_path)

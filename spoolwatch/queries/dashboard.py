@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spoolwatch.operators import reports
 from spoolwatch.operators.health import engine_health
 from spoolwatch.plans.dashboard import open_reports, refresh_reports, table_sizes
-from spoolwatch.plans.refresh import read_gold, refresh_gold
+from spoolwatch.plans.refresh import read_gold, write_gold
 from spoolwatch.queries import sql
 from spoolwatch.sources.dataset import Dataset
 from spoolwatch.sources.storage import new_workspace
@@ -203,5 +203,5 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_gold(spark: SparkSession, data_dir: str) -> str:
     gold_path = new_workspace(spark, "gold")
-    refresh_gold(spark, Dataset(spark, data_dir).silver_path, gold_path)
+    write_gold(Dataset(spark, data_dir).silver, gold_path)
     return gold_path

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +28,15 @@ _SUMMARY_SCHEMA = """
 """
 
 
-def comoments(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+def comoments(rows: DataFrame, group: str, columns: Sequence[str], *, complete_only: bool = False) -> DataFrame:
     """One row per group and pair of column numbers ``a <= b``, from 0, over the rows that have both values.
 
     ``group`` is a non-null integer. ``n`` counts the rows; ``mean_a`` and ``mean_b`` are their means;
     ``square_a``, ``square_b`` and ``product`` are sums of products of distances from those means; ``varies``
-    tells whether both columns take more than one value.
+    tells whether both columns take more than one value. With ``complete_only``, rows that lack any value are skipped.
     """
-    summaries = rows.selectExpr(f"bigint({group})", *columns).mapInArrow(_summarise, _SUMMARY_SCHEMA)
+    summarise = partial(_summarise, complete_only=complete_only)
+    summaries = rows.selectExpr(f"bigint({group})", *columns).mapInArrow(summarise, _SUMMARY_SCHEMA)
     pair = Window.partitionBy("key", "a", "b")
     total = F.sum("n").over(pair)
     shifts = {
@@ -127,10 +129,12 @@ def _uniform_parts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield keys[part[0]], values[part]
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(batches: Iterator[pa.RecordBatch], *, complete_only: bool) -> Iterator[pa.RecordBatch]:
     groups: dict[int, _Summary] = {}
     for batch in batches:
         for key, values in _uniform_parts(batch):
+            if complete_only and np.isnan(values[0]).any():
+                continue
             summary = _Summary.of(values)
             groups[key] = groups[key].merge(summary) if key in groups else summary
             if len(groups) > _GROUPS_IN_MEMORY:

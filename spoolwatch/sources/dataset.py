@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spoolwatch import schemas
+from spoolwatch.sources.tables import spread_for_parsing
 from spoolwatch.sources.topics import FolderTopic
 
 
@@ -29,7 +30,7 @@ class Dataset:
     @property
     def lines(self) -> DataFrame:
         """The lines of the delivered files."""
-        return self._read("raw_lines", schemas.RAW_LINES)
+        return spread_for_parsing(self._read("raw_lines", schemas.RAW_LINES), self._path("raw_lines"))
 
     @property
     def life_labels(self) -> DataFrame:

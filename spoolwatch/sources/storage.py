@@ -36,9 +36,13 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
+    def size(self) -> int:
+        """The bytes in this file."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def uri(self) -> str:
+        """The full URI, spelled as in Spark's ``_metadata.file_path``."""
+        return Location(self._spark, self._files.makeQualified(self._path).toString())._path.toUri().toString()
 
     def visible_names(self) -> list[str]:
         """The names directly in this folder that Spark would read; none if it does not exist."""

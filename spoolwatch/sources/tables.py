@@ -14,6 +14,10 @@ from spoolwatch.sources.storage import Location
 # The folder in which Spark's streaming file sink lists the files that belong to its table.
 SINK_LOG = "_spark_metadata"
 
+# Spark cuts no file into splits smaller than the first size; the second is worth a task if it must be parsed.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_TASK = 2**18
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may be given as DDL text."""
@@ -42,6 +46,14 @@ def read_silver(spark: SparkSession, path: str, *, missing_ok: bool = False) ->
     return read_table(spark, path, schemas.SILVER, missing_ok=missing_ok).selectExpr(*schemas.SILVER_COLUMNS)
 
 
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Hand the rows of a single small file to several cores. Any larger table is left as it is."""
+    source, cores = Location(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    size = source.size() if source.is_file() else 0
+    tasks = min(cores, size // _WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of a table, and read it back."""
     rows.write.parquet(path, mode="overwrite")

@@ -14,7 +14,7 @@ from spoolwatch.sources.storage import Location
 
 # A carriage return is white space inside a line, so only a line feed ends one.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-_PART_FILE = r"/part-\d{5,}-[^/]*$"
+_PART_FILE = r"^part-\d{5,}-"
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -51,9 +51,10 @@ def stream_lines(manifest: DataFrame, folder: str) -> DataFrame:
 
 
 def _listed(text: DataFrame, manifest: DataFrame, folder: str, *extra: str) -> DataFrame:
-    root = Location(manifest.sparkSession, folder).absolute_path().rstrip("/")
-    # File paths are URIs, in which a plus sign stands for itself.
-    path = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
-    name = f"regexp_replace(substring({path}, {len(root) + 2}), r'{_PART_FILE}', '')"
+    root = Location(manifest.sparkSession, folder).uri().rstrip("/")
+    name = f"substring(_metadata.file_path, {len(root) + 2})"
+    name = f"IF(_metadata.file_name RLIKE r'{_PART_FILE}', replace({name}, '/' || _metadata.file_name), {name})"
+    # In a URI's path, unlike in a form, a plus sign stands for itself.
+    name = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
     lines = text.selectExpr(f"{name} AS file_name", "value AS line", *extra)
     return lookup(lines, manifest.select("file_name", "file_id"), ["file_name"]).drop("file_name")

@@ -15,10 +15,13 @@ from spoolwatch import schemas
 from spoolwatch.functions.times import clock, from_epoch_micros
 from spoolwatch.scaling.lookup import lookup
 from spoolwatch.sources.storage import Location
-from spoolwatch.sources.tables import read_table, write_once
+from spoolwatch.sources.tables import spread_for_parsing, write_once
 
 KAFKA_SCHEME = "kafka://"
 
+# Splits a busy Kafka partition, which would otherwise be read by a single task.
+_MESSAGES_PER_TASK = 250_000
+
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
@@ -50,7 +53,7 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return {**options, "startingOffsets": starting}
+        return {**options, "startingOffsets": starting, "maxRecordsPerPartition": str(_MESSAGES_PER_TASK)}
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -99,7 +102,7 @@ class FolderTopic:
         ).write.parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.TOPIC).parquet(self.path)
+        return spread_for_parsing(self.spark.read.schema(schemas.TOPIC).parquet(self.path), self.path)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.TOPIC)
@@ -107,7 +110,7 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if Location(self.spark, self.path).is_file():
             # The file source refuses a single file, but takes a pattern that matches just that file.
-            return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
+            return spread_for_parsing(reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]"), self.path)
         return reader.parquet(self.path)
 
     def stream_new(self, checkpoint: str) -> DataFrame:

@@ -46,6 +46,7 @@ def test_kafka_location_becomes_connector_options(spark):
         "subscribe": "telemetry",
         "maxOffsetsPerTrigger": "500",
         "startingOffsets": "latest",
+        "maxRecordsPerPartition": "250000",
     }
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic(spark, "kafka://one:9092")
