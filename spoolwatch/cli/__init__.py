@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from spoolwatch.cli import batch, streams
-from spoolwatch.plans.refresh import RefreshError
+from spoolwatch.errors import CheckError
 from spoolwatch.session import get_session
 
 
@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     try:
         args.handler(spark or get_session(f"spoolwatch {args.command}"), args)
-    except RefreshError as error:
+    except CheckError as error:
         print(f"{error.outcome}: {error}", file=sys.stderr)
         return 1
     return 0

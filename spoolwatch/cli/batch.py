@@ -12,19 +12,21 @@ from spoolwatch.plans import maintenance
 from spoolwatch.plans.chain import Warehouse, catch_up_and_compare, files_to_gold
 from spoolwatch.plans.dashboard import refresh_reports
 from spoolwatch.plans.incremental import IncrementalGold
-from spoolwatch.plans.publish import publish_files, validate_files
+from spoolwatch.plans.publish import publish_files, require_sound_lines, validate_files
 from spoolwatch.plans.refresh import read_gold, refresh_gold
 from spoolwatch.plans.upsert import load_keyed_silver, merge_messages
 from spoolwatch.queries.catalogue import all_queries
 from spoolwatch.schemas import SILVER
-from spoolwatch.sources.tables import read_silver, read_table, replace_table
+from spoolwatch.sources.tables import create_table, read_silver, read_table
 from spoolwatch.sources.topics import open_topic
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish one JSON message per record of the text files."""
-    files, lines = delivery_of(spark, args, numbered=args.cap is not None)
-    _, sent = publish_files(files, lines, open_topic(spark, args.topic), cap=args.cap, stride=args.stride)
+    files, lines = delivery_of(spark, args, numbered=args.strict or args.cap is not None)
+    if args.strict:
+        require_sound_lines(files, lines)
+    sent = publish_files(files, lines, open_topic(spark, args.topic), cap=args.cap, stride=args.stride)
     print(f"published {sent:,} messages")
 
 
@@ -98,7 +100,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     if args.name not in queries:
         raise SystemExit(f"no query {args.name!r}; see list-queries")
     result = queries[args.name](spark, args.data)
-    _show(result if args.output is None else replace_table(result, args.output))
+    _show(result if args.output is None else create_table(result, args.output))
 
 
 def list_queries(spark: SparkSession, args: Namespace) -> None:
@@ -116,7 +118,7 @@ def _show(rows: DataFrame) -> None:
 
 
 COMMANDS = (
-    Command(publish, ("manifest", "folder", "topic"), ("cap", "stride")),
+    Command(publish, ("manifest", "folder", "topic"), ("cap", "stride", "strict")),
     Command(validate, ("manifest", "folder", "output", "quarantine")),
     Command(refresh, ("silver", "gold"), RULES),
     Command(merge_days, ("silver", "gold"), ("before", *RULES)),

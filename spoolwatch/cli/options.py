@@ -34,6 +34,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "rules": {"help": "table of threshold rules to use in place of the built-in ones"},
     "rule-set": {"default": "current", "help": "the set to take from --rules (default: %(default)s)"},
     "cap": {"type": int, "help": "send only this many records, in file and line order"},
+    "strict": {"action": "store_true", "help": "send nothing if any line is short or not numeric"},
     "stride": {"type": int, "default": ID_STRIDE, "help": "engine ids per file (default: %(default)s)"},
     "engine": {"type": int, "help": "engine of the temperature trend (default: the lowest id)"},
     "before": {"type": date.fromisoformat, "help": "first day that is not complete (default: today in UTC)"},

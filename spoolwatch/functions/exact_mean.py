@@ -1,43 +1,46 @@
 """A mean to two places that is the same however the rows are partitioned or merged.
 
-Sums of doubles depend on the order of addition, which is enough to flip a mean that lies on a tie. Decimal
-sums are exact but several times slower, so each value goes to the cheapest of three sums that holds it:
+Sums of doubles depend on the order of addition, which is enough to flip a mean that lies on a tie. Decimal sums
+are exact but several times slower. So a value's shortest decimal form is cut into integers, which are summed:
 
-* ``hundredths``: ordinary two-place values, as integers;
-* ``decimals``: other values of reasonable size, by their shortest decimal form;
-* ``extremes``: NaN, infinities and huge values, which enter the mean as in floating point.
+* ``hundredths``, which is all there is to an ordinary two-place value;
+* ``fine`` and ``finest``, the next eight places and the eight after those, for the few values that have any.
 
-Every part, like the count, merges by plain addition.
+NaN, infinities and huge values go into ``extremes`` instead and enter the mean as in floating point. Every part,
+like the count, merges by plain addition.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def part_names(value: str) -> list[str]:
-    """Names of the columns that :func:`mean_parts` gives for a column."""
-    return [f"{value}_{part}" for part in ("values", "hundredths", "decimals", "extremes")]
+_HUGE = 1e8
+_EIGHT_PLACES = 10**8
 
 
 def mean_parts(value: str) -> list[Column]:
     """The additive aggregates from which :func:`rounded_mean` is computed."""
-    count, hundredths, decimals, extremes = part_names(value)
-    ordinary = f"(abs({value}) < 1e4 AND rint({value} * 100) / 100 = {value})"
-    extreme = f"(abs({value}) >= 1e10)"
-    # The conditions sit inside the casts because Spark evaluates an aggregate's argument ahead of its FILTER.
+    count, hundredths, fine, finest, extremes = _part_names(value)
+    extreme, nearest = f"abs({value}) >= {_HUGE}D", f"rint({value} * 100)"
+    rest = f"bigint((CAST({value} AS DECIMAL(26, 18)) * 100 - bigint({nearest})) * {_EIGHT_PLACES**2})"
+    rest = f"IF({extreme} OR {nearest} / 100 = {value}, NULL, {rest})"
     return [
         F.expr(f"count({value}) AS {count}"),
-        F.expr(f"sum(bigint(IF({ordinary}, rint({value} * 100), NULL))) AS {hundredths}"),
-        F.expr(f"sum(CAST(IF({ordinary} OR {extreme}, NULL, {value}) AS DECIMAL(28, 18))) AS {decimals}"),
+        F.expr(f"sum(bigint(IF({extreme}, NULL, {nearest}))) AS {hundredths}"),
+        F.expr(f"sum({rest} div {_EIGHT_PLACES}) AS {fine}"),
+        F.expr(f"sum({rest} % {_EIGHT_PLACES}) AS {finest}"),
         F.expr(f"sum(IF({extreme}, {value}, NULL)) AS {extremes}"),
     ]
 
 
 def rounded_mean(value: str) -> Column:
     """The mean of a column from its parts, rounded half up to two places; null without values."""
-    count, hundredths, decimals, extremes = part_names(value)
-    exact = f"(coalesce({hundredths}, 0) * 0.01 + coalesce({decimals}, 0))"
+    count, hundredths, fine, finest, extremes = _part_names(value)
+    total = f"(coalesce({hundredths}, 0) + coalesce({fine} * 1e-8BD + {finest} * 1e-16BD, 0))"
     return F.expr(f"""
-        CASE WHEN {extremes} IS NOT NULL THEN round(({extremes} + {exact}) / {count}, 2)
-             WHEN {count} > 0 THEN double(round({exact} / {count}, 2)) END
+        CASE WHEN {extremes} IS NOT NULL THEN round(({extremes} + double({total}) / 100) / {count}, 2)
+             WHEN {count} > 0 THEN double(round({total} / {count})) / 100 END
     """)
+
+
+def _part_names(value: str) -> list[str]:
+    return [f"{value}_{part}" for part in ("values", "hundredths", "fine", "finest", "extremes")]

@@ -17,7 +17,7 @@ def finite(value: str) -> Column:
 def regime(setting: str = "op_setting_1") -> Column:
     """The operating regime: the setting rounded to a whole number, halves away from zero.
 
-    The difference of two truncations is exact and avoids the per-row decimal arithmetic of ``round``.
+    The difference of two truncations is exact and avoids the decimal arithmetic of the built-in function.
     A setting that is not finite, or too large for the integer, has no regime.
     """
     return F.expr(f"CASE WHEN abs({setting}) < pow(2, 62) THEN bigint(2 * {setting}) - bigint({setting}) END")

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolwatch.functions.numbers import is_finite
+from spoolwatch.functions.numbers import is_finite, regime
 from spoolwatch.scaling.ranking import top
 from spoolwatch.schemas import SETTINGS
 from spoolwatch.sources.storage import materialize, materialize_and_measure
@@ -44,13 +44,22 @@ def cluster_conditions(silver: DataFrame, clusters: int = 6, seed: int = 1) -> D
 
 
 def _first_centres(points: DataFrame, distinct: int, clusters: int, seed: int) -> list[Centre]:
+    """MLlib's centres, unless they are a local optimum that merely rounding the first setting would beat."""
     if distinct <= clusters or clusters == 1:
         return points.select(*SETTINGS).take(clusters) or [(0.0,) * len(SETTINGS)]
     vectors = VectorAssembler(inputCols=list(SETTINGS), outputCol="features").transform(points)
     model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=200, tol=1e-9).fit(vectors)
+    scatter = " + ".join(f"sum(count * {s} * {s}) - pow(sum(count * {s}), 2) / sum(count)" for s in SETTINGS)
+    regimes = points.groupBy(regime()).agg(F.expr(f"{scatter} AS error"), *_means()).take(clusters + 1)
+    if len(regimes) <= clusters and 1.01 * sum(row.error for row in regimes) < model.summary.trainingCost:
+        return [row[2:] for row in regimes]
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
+def _means() -> list[Column]:
+    return [F.expr(f"sum(count * {s}) / sum(count) AS {name}") for s, name in zip(SETTINGS, _CENTRES)]
+
+
 def _summarise(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Per nearest centre: its points' mean and error, a fingerprint of them, and the farthest one."""
     errors = (" + ".join(f"pow({s} - {x}D, 2)" for s, x in zip(SETTINGS, centre)) for centre in centres)
@@ -60,7 +69,7 @@ def _summarise(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
         .selectExpr("*", "array_min(errors) AS error")
         .groupBy(F.expr("array_position(errors, error) AS nearest"))
         .agg(
-            *(F.expr(f"sum(count * {s}) / sum(count) AS {name}") for s, name in zip(SETTINGS, _CENTRES)),
+            *_means(),
             F.expr("sum(count) AS reading_count"),
             F.expr("sum(count * error) AS squared_error"),
             F.expr(f"bit_xor(xxhash64({settings})) AS members"),

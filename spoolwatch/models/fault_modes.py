@@ -95,10 +95,11 @@ def _mode_centres(signatures: DataFrame, units: int, overall: np.ndarray, seed:
 
 def _comparison(number: int, centre: np.ndarray) -> str:
     """SQL for a struct that compares ``signature`` with one mode and sorts by their distance."""
-    product = " + ".join(f"{value}D * signature[{i}]" for i, value in enumerate(centre))
+    products = f"zip_with(signature, array({', '.join(f'{value}D' for value in centre)}), (a, b) -> a * b)"
+    product = f"aggregate({products}, 0D, (total, term) -> total + term)"
     strongest = np.argsort(-np.abs(centre), kind="stable")[:_SENSORS_NAMED]
     description = ", ".join(f"{SENSORS[i]} {'up' if centre[i] > 0 else 'down'}" for i in strongest)
     return f"""struct(
-        {1 + centre @ centre}D - 2 * ({product}) AS distance, {number} AS fault_mode,
+        {1 + centre @ centre}D - 2 * {product} AS distance, {number} AS fault_mode,
         '{description}' AS leading_sensors, try_divide({product}, {np.linalg.norm(centre)}D) AS similarity
     )"""

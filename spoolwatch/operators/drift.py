@@ -60,21 +60,27 @@ def drift_onset(
     give the sum with which each block starts, and all blocks are then searched at once.
     """
     blocks = materialize(
-        points.groupBy(*SERIES_KEY, F.expr(block_of("cycle")).alias("_block")).agg(
-            F.expr("sort_array(collect_list(struct(cycle, temperature))) AS points")
-        )
+        points.withColumn("_block", F.expr(block_of("cycle")))
+        .repartition(*_BLOCK_KEY)
+        .groupBy(*_BLOCK_KEY)
+        .agg(F.expr("sort_array(collect_list(struct(cycle, temperature))) AS points"))
+        .selectExpr(*_BLOCK_KEY, "points.cycle AS cycles", "points.temperature AS temperatures")
     )
-    excess = f"p.temperature - baseline_mean - {slack}D * baseline_stddev"
-    steps = f"transform(slice(points, used + 1, size(points)), p -> struct(p.cycle, {excess} AS excess))"
-    monitored = blocks.join(_baselines(blocks, baseline_points), _BLOCK_KEY).withColumn("steps", F.expr(steps))
-    alarmed = f"state.level + step.excess > {alarm}D * baseline_stddev"
+    excess = f"t -> t - baseline_mean - {slack}D * baseline_stddev"
+    excesses = F.expr(f"transform(slice(temperatures, used + 1, size(temperatures)), {excess})")
+    baselines = materialize(_baselines(blocks, baseline_points))
+    monitored = blocks.join(baselines.hint("merge"), _BLOCK_KEY).withColumn("excesses", excesses)
+    # From the alarm on, the sum gives way to a count down that ends as the alarm's place from the block's end.
     onset = f"""
-        aggregate(steps, struct(entering AS level, int(NULL) AS onset), (state, step) -> struct(
-            greatest(state.level + step.excess, 0) AS level,
-            coalesce(state.onset, IF({alarmed}, step.cycle, NULL)) AS onset)).onset
+        aggregate(
+            excesses, coalesce(entering, 0),
+            (level, excess) -> CASE WHEN level < 0 THEN level - 1
+                                    WHEN level + excess > {alarm}D * baseline_stddev THEN -1
+                                    ELSE greatest(level + excess, 0) END,
+            place -> IF(place < 0, element_at(cycles, int(place)), NULL))
     """
     return (
-        monitored.join(_entering_sums(monitored), _BLOCK_KEY)
+        monitored.join(_entering_sums(monitored.where("size < point_count")), _BLOCK_KEY, "left")
         .groupBy(*SERIES_KEY, "point_count", "baseline_mean", "baseline_stddev")
         .agg(F.expr(f"min({onset}) AS onset_cycle"))
     )
@@ -86,7 +92,7 @@ def _baselines(blocks: DataFrame, count: int) -> DataFrame:
     series = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     squares = "aggregate(head, 0D, (total, t) -> total + (t - baseline_mean) * (t - baseline_mean))"
     return (
-        blocks.selectExpr(*_BLOCK_KEY, "size(points) AS size", f"slice(points.temperature, 1, {count}) AS head")
+        blocks.selectExpr(*_BLOCK_KEY, "size(cycles) AS size", f"slice(temperatures, 1, {count}) AS head")
         .withColumns({"before": F.sum("size").over(earlier), "point_count": F.sum("size").over(series)})
         .where(f"point_count > {count}")
         .withColumn("used", F.expr(f"int(greatest({count} - coalesce(before, 0), 0))"))
@@ -95,7 +101,7 @@ def _baselines(blocks: DataFrame, count: int) -> DataFrame:
         .withColumn("baseline_mean", F.expr(f"aggregate(head, 0D, (total, t) -> total + t) / {count}"))
         .withColumn("baseline_stddev", F.expr(f"sqrt({squares} / {count - 1})"))
         .where(f"baseline_stddev > {_FROZEN_STDDEV}")
-        .drop("size", "head", "before")
+        .drop("head", "before")
     )
 
 
@@ -109,8 +115,8 @@ def _entering_sums(monitored: DataFrame) -> DataFrame:
     return (
         monitored.selectExpr(
             *_BLOCK_KEY,
-            "aggregate(steps.excess, 0D, (level, excess) -> level + excess) AS gain",
-            "aggregate(steps.excess, 0D, (level, excess) -> greatest(level + excess, 0)) AS restarted",
+            "aggregate(excesses, 0D, (level, excess) -> level + excess) AS gain",
+            "aggregate(excesses, 0D, (level, excess) -> greatest(level + excess, 0)) AS restarted",
         )
         .withColumn("gained", F.coalesce(F.sum("gain").over(earlier), F.lit(0)))
         .withColumn("best", F.expr("max(restarted - (gained + gain))").over(earlier))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,14 +18,14 @@ HAS_ENGINE = "engine_id IS NOT NULL"
 HAS_KEY = "engine_id IS NOT NULL AND cycle IS NOT NULL"
 
 
-def name_monitored(rows: DataFrame) -> DataFrame:
+def name_monitored(rows: DataFrame, sources: Mapping[str, str] = MONITORED_SOURCES) -> DataFrame:
     """Give the four monitored sensors their names in place of their numbers."""
-    return rows.withColumnsRenamed({source: name for name, source in MONITORED_SOURCES.items()})
+    return rows.withColumnsRenamed({source: name for name, source in sources.items()})
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
+def decode_readings(messages: DataFrame, sources: Mapping[str, str] = MONITORED_SOURCES) -> DataFrame:
     """One reading per message, next to the message's own columns. Only monitored sensors are converted."""
-    return name_monitored(decode(messages, list(MONITORED_SOURCES.values())))
+    return name_monitored(decode(messages, list(sources.values())), sources)
 
 
 def to_silver(

@@ -108,7 +108,7 @@ def smooth(points: DataFrame, alpha: float = 0.2) -> DataFrame:
     # The bounds only absorb rounding, so that a constant series stays exactly constant.
     smoothed = f"greatest(low, least(high, (own + entering * {decay**width}D) / weight)) AS smoothed"
     return (
-        weighted.join(_entering_values(weighted, alpha), [*SERIES_KEY, "_block"])
+        weighted.join(_entering_values(weighted, alpha).hint("merge"), [*SERIES_KEY, "_block"], "left")
         .withColumns(totals)
         .selectExpr(*SERIES_KEY, "cycle", "temperature", smoothed)
     )

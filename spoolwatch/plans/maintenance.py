@@ -3,26 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoolwatch.errors import RowCountError
 from spoolwatch.operators.daily import with_processed_date
 from spoolwatch.operators.readings import HAS_KEY
 from spoolwatch.operators.repeats import deduplicate
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
-from spoolwatch.sources.tables import read_table, replace_table
-
-
-class CompactionError(Exception):
-    """The rewritten table does not hold as many rows as its source."""
+from spoolwatch.sources.tables import create_table, read_table
 
 
 def deduplicate_silver(silver: DataFrame, target_path: str, quarantine_path: str) -> DataFrame:
     """Store one reading per engine and cycle, and the readings without a key apart; returns the former."""
-    replace_table(silver.where(f"NOT ({HAS_KEY})"), quarantine_path)
-    return replace_table(deduplicate(silver), target_path)
+    create_table(silver.where(f"NOT ({HAS_KEY})"), quarantine_path)
+    return create_table(deduplicate(silver), target_path)
 
 
 def relabel_silver(silver: DataFrame, target_path: str, policy: HealthPolicy = DEFAULT_POLICY) -> DataFrame:
     """Store a copy with the policy's labels; returns how many readings had which label per day."""
-    replace_table(silver.withColumn("anomaly_status", policy.label()), target_path)
+    create_table(silver.withColumn("anomaly_status", policy.label()), target_path)
     return (
         with_processed_date(silver)
         .groupBy("processed_date", F.expr("anomaly_status AS stored_label"), policy.label().alias("new_label"))
@@ -44,5 +41,5 @@ def compact_silver(silver: DataFrame, target_path: str) -> DataFrame:
     sizes = [table.groupBy("processed_date").count() for table in (dated, compacted)]
     mismatch = sizes[0].subtract(sizes[1]).first()
     if mismatch is not None:
-        raise CompactionError(f"{target_path} should hold {mismatch['count']} rows of {mismatch[0]}")
+        raise RowCountError(f"{target_path} should hold {mismatch['count']} rows of {mismatch[0]}")
     return compacted

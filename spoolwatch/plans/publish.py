@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from spoolwatch.errors import MalformedLineError
 from spoolwatch.operators.file_audit import bad_lines, file_verdicts, tally_lines
 from spoolwatch.operators.messages import encode
 from spoolwatch.operators.records import ID_STRIDE, engine_records, first_lines, parse_lines
 from spoolwatch.scaling.lookup import lookup
-from spoolwatch.sources.storage import materialize, materialize_and_measure
-from spoolwatch.sources.tables import replace_table
+from spoolwatch.sources.storage import materialize
+from spoolwatch.sources.tables import create_table
 from spoolwatch.sources.topics import Topic
 
 
 def publish_files(
     files: DataFrame, lines: DataFrame, topic: Topic, *, cap: int | None = None, stride: int = ID_STRIDE
-) -> tuple[DataFrame, int]:
-    """Send one message per record, or per record up to a ``cap``; returns the messages and their number.
+) -> int:
+    """Send one message per record, or per record up to a ``cap``; returns how many were sent.
 
-    All messages are encoded before the first is sent, so unreadable input publishes nothing.
+    Each message is offered with its file, line, engine and cycle, which a folder topic keeps beside the payload.
     """
     origin = [name for name in lines.columns if name != "line"]
     if cap is not None:
         lines = first_lines(files, lines, cap)
     messages = encode(engine_records(files, lines, stride)).select(*origin, "engine_id", "cycle", "value")
-    messages, count = materialize_and_measure(messages, F.count("*"))
-    topic.publish(messages)
-    return messages, count
+    sent = Observation()
+    topic.publish(messages.observe(sent, F.count("*").alias("messages")))
+    return sent.get["messages"]
+
+
+def require_sound_lines(files: DataFrame, lines: DataFrame) -> None:
+    """Fail, naming the first such line, if a record is short or has a field that is no number."""
+    first = bad_lines(tally_lines(files, lines)).orderBy("file_id", "line_no").first()
+    if first is not None:
+        raise MalformedLineError(f"line {first.line_no} of file {first.file_id} is not 26 numbers")
 
 
 def validate_files(files: DataFrame, lines: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
     """Store the records of sound files and the bad lines of the others; returns each file's verdict."""
     tally = materialize(tally_lines(files, lines))
     verdicts = materialize(file_verdicts(files, tally))
-    replace_table(bad_lines(tally), quarantine_path)
+    create_table(bad_lines(tally), quarantine_path)
     accepted = verdicts.where("accepted").select("file_id")
-    replace_table(lookup(parse_lines(lines), accepted, ["file_id"]), records_path)
+    create_table(lookup(parse_lines(lines), accepted, ["file_id"]), records_path)
     return verdicts

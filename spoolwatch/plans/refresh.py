@@ -6,35 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spoolwatch.errors import GoldEmptyError, SilverEmptyError, SilverMissingError
 from spoolwatch.functions.times import clock
 from spoolwatch.operators.health import engine_health, gold_schema
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
 from spoolwatch.sources.storage import Location, materialize
-from spoolwatch.sources.tables import read_silver, read_table
-
-
-class RefreshError(Exception):
-    """A check of the refresh failed; ``outcome`` names which."""
-
-    outcome: str
-
-
-class SilverMissingError(RefreshError, FileNotFoundError):
-    """Silver does not exist or holds no Parquet file."""
-
-    outcome = "SILVER_MISSING"
-
-
-class SilverEmptyError(RefreshError, ValueError):
-    """Silver has files but no rows."""
-
-    outcome = "SILVER_EMPTY"
-
-
-class GoldEmptyError(RefreshError, ValueError):
-    """Gold has no rows."""
-
-    outcome = "GOLD_EMPTY"
+from spoolwatch.sources.tables import read_silver, read_table, require_apart
 
 
 def read_gold(
@@ -83,5 +60,6 @@ def refresh_gold(
     now: datetime | None = None,
 ) -> int:
     """Check silver, replace gold with its roll-up and verify that; returns the number of gold rows."""
+    require_apart(spark, silver_path, gold_path)
     write_gold(check_silver(spark, silver_path), gold_path, policy, now)
     return verify_gold(spark, gold_path)

@@ -11,6 +11,7 @@ from spoolwatch.queries import sql
 from spoolwatch.schemas import RECORD_FIELDS, SENSORS
 from spoolwatch.sources.dataset import Dataset
 from spoolwatch.sources.storage import new_workspace
+from spoolwatch.sources.tables import read_table
 from spoolwatch.sources.topics import FolderTopic
 
 
@@ -39,10 +40,11 @@ INGEST_CAP_SQL = f"""
 
 
 def publish_telemetry_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every record as a JSON message; returns the messages with the lines that they came from."""
-    data = Dataset(spark, data_dir)
-    messages, _ = publish_files(data.files, data.lines, FolderTopic(spark, new_workspace(spark, "topic")))
-    return messages
+    """Publish every record as a JSON message; returns the topic's messages with the lines that they came from."""
+    data, topic = Dataset(spark, data_dir), FolderTopic(spark, new_workspace(spark, "topic"))
+    publish_files(data.files, data.lines, topic)
+    columns = "file_id BIGINT, line_no BIGINT, engine_id BIGINT, cycle INT, value STRING"
+    return read_table(spark, topic.path, columns)
 
 
 def message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 # Applied only where the cluster or the caller has not chosen a value.
 DEFAULTS = {
+    # Let Spark broadcast a side only after measuring it; estimates from compressed files can be far too low.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Split a skewed join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the fleet, so keep it off the heap and checkpoint only its changes.

@@ -6,6 +6,7 @@ import json
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -44,6 +45,11 @@ class Location:
         """The full URI, spelled as in Spark's ``_metadata.file_path``."""
         return Location(self._spark, self._files.makeQualified(self._path).toString())._path.toUri().toString()
 
+    def overlaps(self, other: Location) -> bool:
+        """Whether the two are the same, or one lies inside the other."""
+        shorter, longer = sorted((f"{place.uri().rstrip('/')}/" for place in (self, other)), key=len)
+        return longer.startswith(shorter)
+
     def visible_names(self) -> list[str]:
         """The names directly in this folder that Spark would read; none if it does not exist."""
         if not self.exists():
@@ -81,12 +87,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spoolwatch-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
 

@@ -54,6 +54,18 @@ def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store the rows as a new table, and read it back. Fails if the path is taken."""
+    rows.write.parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse to replace a target if that could take its own source with it."""
+    if Location(spark, source).overlaps(Location(spark, target)):
+        raise ValueError(f"{target} cannot be replaced because it overlaps {source}")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of a table, and read it back."""
     rows.write.parquet(path, mode="overwrite")

@@ -82,7 +82,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. It takes one publisher at a time."""
+    """A topic kept as Parquet files, in which published rows keep their other columns. One publisher at a time."""
 
     spark: SparkSession
     path: str
@@ -99,6 +99,7 @@ class FolderTopic:
             F.expr(f"{first_offset} + {row_in_task} AS log_offset"),
             clock().alias("sent_at"),
             F.expr("binary(value) AS value"),
+            *messages.drop(*schemas.MESSAGE_KEY, "sent_at", "value").columns,
         ).write.parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:

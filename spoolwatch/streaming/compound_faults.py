@@ -80,16 +80,15 @@ def start_compound_fault_watch(
             events.upsert(batch, batch_id + 1)
             first, last = batch.selectExpr(f"min(slot) - {within}", f"max(slot) + {within}").first()
             recent = events.read(batch_id + 1).where(F.col("slot").between(first, last))
-            context = recent.join(_slots_around(batch, within), ["engine_id", "slot"])
-            faults.upsert(drops_after_heat(context, within).where("affected"), batch_id + 1)
+            # An event affects drops in its own slot and the next; recounting those also takes the slot before.
+            recounted = drops_after_heat(_near(recent, batch, [-within, 0, within]), within)
+            faults.upsert(_near(recounted, batch, [0, within]), batch_id + 1)
 
     return for_each_batch(incoming, update, run)
 
 
-def _slots_around(batch: DataFrame, within: int) -> DataFrame:
-    """An event affects drops in its own slot and the next; recounting those also takes the slot before."""
-    return (
-        batch.selectExpr("engine_id", "slot", "explode(array(-1L, 0L, 1L)) AS step")
-        .groupBy("engine_id", F.expr(f"slot + step * {within} AS slot"))
-        .agg(F.expr("max(step) >= 0 AS affected"))
-    )
+def _near(rows: DataFrame, batch: DataFrame, shifts: list[int]) -> DataFrame:
+    """The rows whose slot lies at one of these distances from a slot of the same engine in the batch."""
+    shifted = F.expr(f"explode(array({', '.join(f'slot + {shift}' for shift in shifts)})) AS slot")
+    slots = batch.select("engine_id", "slot").distinct().select("engine_id", shifted)
+    return rows.join(slots, ["engine_id", "slot"], "left_semi")

@@ -42,6 +42,12 @@ def test_failed_check_names_its_cause_and_sets_the_exit_status(run):
     assert "SILVER_MISSING" in run("refresh --silver @/absent --gold @/gold", status=1)
 
 
+def test_strict_publish_sends_nothing_of_a_delivery_with_a_bad_line(run, tmp_path):
+    printed = run("publish --manifest @/manifest.csv --folder @/files --topic @/out --strict", status=1)
+    assert "line 2 of file 2" in printed
+    assert not (tmp_path / "out").exists()
+
+
 def test_rule_table_replaces_the_built_in_rules(spark, run, tmp_path):
     rule = {"rule_set": "fast", "sensor": "rpm_sensor", "comparison": ">", "threshold": 48.0, "label": "RACING"}
     add_file(tmp_path / "rules", "threshold_rules", [rule])

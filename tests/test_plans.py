@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
+from spoolwatch.errors import GoldEmptyError, SilverEmptyError, SilverMissingError
 from spoolwatch.operators.health import engine_health
+from spoolwatch.operators.messages import decode
 from spoolwatch.operators.repeats import deduplicate
 from spoolwatch.plans import incremental
 from spoolwatch.plans.chain import Warehouse, catch_up_and_compare
@@ -12,14 +14,7 @@ from spoolwatch.plans.dashboard import open_reports, refresh_reports
 from spoolwatch.plans.incremental import IncrementalGold
 from spoolwatch.plans.maintenance import compact_silver, deduplicate_silver, relabel_silver
 from spoolwatch.plans.publish import publish_files, validate_files
-from spoolwatch.plans.refresh import (
-    GoldEmptyError,
-    SilverEmptyError,
-    SilverMissingError,
-    read_gold,
-    refresh_gold,
-    verify_gold,
-)
+from spoolwatch.plans.refresh import read_gold, refresh_gold, verify_gold
 from spoolwatch.plans.upsert import load_keyed_silver, merge_messages
 from spoolwatch.sources.tables import read_silver
 from spoolwatch.sources.topics import FolderTopic
@@ -54,6 +49,12 @@ def test_refused_refresh_leaves_gold_alone(spark, silver_path, tmp_path):
     assert sorted((tmp_path / "gold").iterdir()) == before
 
 
+def test_refresh_never_replaces_a_folder_that_holds_silver(spark, silver_path, tmp_path):
+    with pytest.raises(ValueError, match="overlaps"):
+        refresh_gold(spark, silver_path, tmp_path.as_uri())
+    assert read_silver(spark, silver_path).count() == 3
+
+
 def test_verification_fails_without_gold_rows(spark, tmp_path):
     with pytest.raises(GoldEmptyError):
         verify_gold(spark, f"{tmp_path}/gold")
@@ -74,10 +75,8 @@ def test_capped_publish_reports_what_it_sent(spark, tmp_path):
     files = frame(spark, "source_files", [file(1), file(2)])
     lines = frame(spark, "raw_lines", numbered(1, [line(1), "", line(2)]) + numbered(2, [line(1), line(2)]))
     topic = FolderTopic(spark, f"{tmp_path}/topic")
-    messages, sent = publish_files(files, lines, topic, cap=3)
-    assert sent == 3
-    assert_same_rows(messages.select("engine_id"), [(1,), (2,), (1001,)])
-    assert_same_rows(topic.read().selectExpr("string(value)"), messages.select("value"))
+    assert [publish_files(files, lines, topic, cap=cap) for cap in (0, 3)] == [0, 3]
+    assert_same_rows(decode(topic.read()).select("engine_id"), [(1,), (2,), (1001,)])
 
 
 def test_validation_loads_sound_files_and_quarantines_bad_lines(spark, tmp_path):

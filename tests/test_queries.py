@@ -11,3 +11,8 @@ QUERIES, STATEMENTS = all_queries(), all_statements()
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
+def test_fit_or_estimate_of_empty_tables_is_empty(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == 0
