@@ -90,7 +90,9 @@ def temperature_trend(silver: DataFrame, engine_id: int | None = None) -> DataFr
     """One engine's temperatures by cycle; by default those of the lowest id."""
     chosen = silver.agg(F.min("engine_id")).scalar() if engine_id is None else F.lit(engine_id)
     readings = silver.where(F.col("engine_id") == chosen).select(*READING_KEY, "temperature_sensor")
-    return readings.orderBy(F.asc_nulls_last("cycle"))
+    # The second sort key lets the sort split a cycle that was stored very many times.
+    spread = readings.withColumn("origin", F.spark_partition_id())
+    return spread.orderBy(F.asc_nulls_last("cycle"), "origin").drop("origin")
 
 
 def latest_snapshot(silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     its rows are all alike.
     """
     table, size = materialize_and_measure(table, _total_bytes(table))
-    return _join(rows, table, size, keys, how)
+    return sized_join(rows, table, size, keys, how)
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -39,10 +39,11 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     large, size = materialize_and_measure(large, _total_bytes(large))
     if not size:
         return rows, None
-    return _join(rows, large, size, keys, "left_anti"), _join(rows, large, size, keys, "left_semi")
+    return sized_join(rows, large, size, keys, "left_anti"), sized_join(rows, large, size, keys, "left_semi")
 
 
-def _join(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
+def sized_join(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
+    """The join behind :func:`lookup`, for a table that is already known to take at most ``size`` bytes."""
     if size <= _setting(rows, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES):
         return rows.join(F.broadcast(table), list(keys), how)
     salts = _setting(rows, SALTS_SETTING, DEFAULT_SALTS)

@@ -12,6 +12,7 @@ from spoolwatch.functions.numbers import band, is_finite
 from spoolwatch.functions.times import MINUTE, epoch_micros, from_epoch_micros
 from spoolwatch.operators.readings import HAS_ENGINE, decode_readings
 from spoolwatch.policy import HIGH_TEMPERATURE, LOW_PRESSURE, Rule
+from spoolwatch.scaling.lookup import sized_join
 from spoolwatch.scaling.ordered import block_of, running
 from spoolwatch.schemas import MESSAGE_KEY
 from spoolwatch.streaming.sinks import StreamRun, cached, for_each_batch, keyed_output
@@ -26,6 +27,9 @@ _SCHEMA = """
 # Blocks of about a minute, in microseconds.
 _TIME_BLOCK_BITS = 26
 
+# The memory that a row of engine, slot and flag takes.
+_SLOT_BYTES = 32
+
 
 def fault_events(readings: DataFrame, hot: Rule = HIGH_TEMPERATURE, drop: Rule = LOW_PRESSURE) -> DataFrame:
     """The decoded messages that are hot, a drop or both, ``at`` their time in microseconds."""
@@ -57,6 +61,7 @@ def drops_after_heat(events: DataFrame, within: int = WITHIN) -> DataFrame:
     )
     totals = {"hot_count": (F.sum, "change"), "last_hot": (F.max, "hot_at")}
     counted = running(instants, ["engine_id"], "at", totals, block=block_of("at", _TIME_BLOCK_BITS))
+    # Both sides are shuffled just for this join, so adaptive execution can split an instant with many drops.
     return (
         events.where("is_drop")
         .join(counted.where("asked AND hot_count > 0"), ["engine_id", "at"])
@@ -78,17 +83,28 @@ def start_compound_fault_watch(
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             events.upsert(batch, batch_id + 1)
-            first, last = batch.selectExpr(f"min(slot) - {within}", f"max(slot) + {within}").first()
-            recent = events.read(batch_id + 1).where(F.col("slot").between(first, last))
-            # An event affects drops in its own slot and the next; recounting those also takes the slot before.
-            recounted = drops_after_heat(_near(recent, batch, [-within, 0, within]), within)
-            faults.upsert(_near(recounted, batch, [0, within]), batch_id + 1)
+            if batch_id == 0:
+                found = drops_after_heat(batch, within)
+            else:
+                context = _surroundings(events.read(batch_id + 1), batch, within)
+                found = drops_after_heat(context, within).where("affected")
+            faults.upsert(found, batch_id + 1)
 
     return for_each_batch(incoming, update, run)
 
 
-def _near(rows: DataFrame, batch: DataFrame, shifts: list[int]) -> DataFrame:
-    """The rows whose slot lies at one of these distances from a slot of the same engine in the batch."""
-    shifted = F.expr(f"explode(array({', '.join(f'slot + {shift}' for shift in shifts)})) AS slot")
-    slots = batch.select("engine_id", "slot").distinct().select("engine_id", shifted)
-    return rows.join(slots, ["engine_id", "slot"], "left_semi")
+def _surroundings(events: DataFrame, batch: DataFrame, within: int) -> DataFrame:
+    """The events near those of a batch; ``affected`` marks the ones whose count may have changed.
+
+    An event affects drops in its own slot and the next. Recounting those also takes the slot before.
+    """
+    first, last, touched = batch.selectExpr(
+        f"min(slot) - {within}", f"max(slot) + {within}", "count(DISTINCT engine_id, slot)"
+    ).first()
+    slots = (
+        batch.selectExpr("engine_id", "slot", "explode(array(-1L, 0L, 1L)) AS step")
+        .groupBy("engine_id", F.expr(f"slot + step * {within} AS slot"))
+        .agg(F.expr("max(step) >= 0 AS affected"))
+    )
+    recent = events.where(F.col("slot").between(first, last))
+    return sized_join(recent, slots, 3 * touched * _SLOT_BYTES, ["engine_id", "slot"], "inner")
