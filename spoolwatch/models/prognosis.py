@@ -13,12 +13,18 @@ from spoolwatch.models.wear import TRAILING_MEANS, wear_trends
 from spoolwatch.operators.records import TEST, TRAIN
 from spoolwatch.scaling.lookup import lookup
 from spoolwatch.schemas import UNIT_KEY
-from spoolwatch.sources.storage import materialize
+from spoolwatch.sources.storage import materialize, materialize_and_measure
 
 _FEATURES = [*TRAILING_MEANS, "log_age"]
 _CYCLES_SEEN_AFTER = "bigint(last_cycle) - cycle"
 _INVERSE_LINKS = {"poisson": "exp({})", "binomial": "1 / (1 + exp(-({})))"}
 
+# The training target fades over a few cycles around the horizon, which keeps a small fleet's model modest.
+_HORIZON_BLUR = 2
+
+# Training rows are pooled on a grid of this width, which is below the features' noise.
+_GRID = 0.02
+
 
 def remaining_life(records: DataFrame, life_labels: DataFrame) -> DataFrame:
     """The cycles that each test unit is expected to run after its last record, by Poisson regression."""
@@ -34,7 +40,8 @@ def remaining_life(records: DataFrame, life_labels: DataFrame) -> DataFrame:
 def failure_risk(records: DataFrame, life_labels: DataFrame, horizon: int = 30) -> DataFrame:
     """At every cycle of every test unit, the probability of failing within ``horizon`` cycles."""
     features = _features(records)
-    risk = _fit(features, f"{_CYCLES_SEEN_AFTER} <= {horizon}", "binomial").alias("risk")
+    within_horizon = f"1 / (1 + exp(({_CYCLES_SEEN_AFTER} - {horizon} - 0.5D) / {_HORIZON_BLUR}))"
+    risk = _fit(features, within_horizon, "binomial").alias("risk")
     outcome = F.expr(f"remaining_cycles + {_CYCLES_SEEN_AFTER} <= {horizon} AS fails_soon")
     running_units = lookup(features.where(f"kind = '{TEST}'"), life_labels, UNIT_KEY, "left")
     return running_units.select(*UNIT_KEY, "cycle", risk, outcome)
@@ -42,17 +49,24 @@ def failure_risk(records: DataFrame, life_labels: DataFrame, horizon: int = 30)
 
 def _features(records: DataFrame) -> DataFrame:
     trends = wear_trends(records).fillna(0.0, list(TRAILING_MEANS)).drop("wear")
-    return materialize(trends.withColumn("log_age", F.expr("ln(greatest(cycle, 1))")))
+    return materialize(trends.withColumn("log_age", F.expr("log10(greatest(cycle, 1))")))
 
 
 def _fit(features: DataFrame, target: str, family: str) -> Column:
-    """Fit on the train units; the prediction is an expression that stays within the targets seen."""
-    training = features.where(f"kind = '{TRAIN}'").selectExpr(*_FEATURES, f"double({target}) AS label")
-    lowest, highest = training.selectExpr("coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
+    """Fit on the train units; the prediction is an expression that stays within the targets seen.
+
+    The solver makes many passes, so it gets one weighted row per grid cell in place of the records.
+    """
+    cells = (
+        features.where(f"kind = '{TRAIN}'")
+        .groupBy(*(F.expr(f"rint({name} / {_GRID}) * {_GRID} AS {name}") for name in _FEATURES))
+        .agg(F.expr(f"avg({target}) AS label"), F.count("*").alias("records"))
+    )
+    cells, lowest, highest = materialize_and_measure(cells, F.min("label"), F.max("label"))
     if lowest == highest:
-        return F.lit(lowest)
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
-    model = GeneralizedLinearRegression(family=family, regParam=1e-5, tol=1e-2).fit(vectors)
+        return F.lit(lowest or 0.0)
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells)
+    model = GeneralizedLinearRegression(family=family, weightCol="records", regParam=1e-5, tol=1e-2).fit(vectors)
     terms = (f"{weight}D * {name}" for name, weight in zip(_FEATURES, model.coefficients))
     mean = _INVERSE_LINKS[family].format(" + ".join([f"{model.intercept}D", *terms]))
     return F.expr(f"greatest({lowest}D, least({highest}D, {mean}))")

@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolwatch.operators.daily import with_processed_date
-from spoolwatch.operators.health import finish_health, health_totals, merge_totals
+from spoolwatch.operators.health import finish_health, gold_schema, health_totals, merge_totals
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
 from spoolwatch.schemas import SILVER
 from spoolwatch.sources.storage import Location, new_workspace
-from spoolwatch.sources.tables import empty_table, read_table, replace_table
+from spoolwatch.sources.tables import as_struct, empty_table
 
 _DAY_FOLDER = "processed_date="
 
 
 @dataclass(frozen=True)
 class IncrementalGold:
-    """Gold as mergeable totals, with one version folder ``<number>_<day>`` per merged day.
+    """Gold as mergeable totals per engine, with one version folder ``<number>_<day>`` per merged day.
 
     A single write stores both a day's effect and the fact that it was merged, so a stop at any point can
-    neither lose a day nor count it twice. Older versions matter only by their name and success marker.
+    neither lose a day nor count it twice. Older versions matter only by their name and success marker. The
+    version with which a run ends also holds the finished gold columns, for readers without this library.
     """
 
     spark: SparkSession
@@ -63,13 +64,18 @@ class IncrementalGold:
         days = [date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in staging.visible_names()]
 
         schema = daily.drop("processed_date").schema
-        gold = read_table(self.spark, f"{self.path}/{versions[-1]}", schema) if versions else None
-        for number, day in enumerate(days, start=len(versions) + 1):
-            totals = read_table(self.spark, f"{staging.path}/{_DAY_FOLDER}{day}", schema)
-            merged = totals if gold is None else merge_totals(gold.union(totals))
-            gold = replace_table(merged, f"{self.path}/{number:06d}_{day}")
+        for day in days:
+            paths = [f"{staging.path}/{_DAY_FOLDER}{day}", *(f"{self.path}/{name}" for name in versions[-1:])]
+            totals = merge_totals(self.spark.read.schema(schema).parquet(*paths))
+            versions.append(f"{len(versions) + 1:06d}_{day}")
+            rows = self._with_gold_columns(totals) if day == days[-1] else totals
+            rows.write.parquet(f"{self.path}/{versions[-1]}", mode="overwrite")
         return days
 
+    def _with_gold_columns(self, totals: DataFrame) -> DataFrame:
+        shown = as_struct(gold_schema(self.policy)).names
+        return finish_health(totals, self.policy, keep=[name for name in totals.columns if name not in shown])
+
     def _daily_totals(self, dated: DataFrame) -> DataFrame:
         totals = health_totals(dated, self.policy, by=["engine_id", "processed_date"])
         return totals.withColumn("day_count", F.expr("1L"))

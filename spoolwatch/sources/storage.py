@@ -57,6 +57,11 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_folder(self) -> None:
+        """Create an empty folder unless something is here already."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+
     def move_to(self, target: Location) -> None:
         """Rename this file; the target must be new."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -109,8 +114,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize the rows and compute one aggregate of them in the same pass."""
+def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+    """The materialized rows, followed by aggregates of them that are computed in the same pass."""
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    measured = observation.get
+    return stored, *(measured[name] for name in named)

@@ -115,6 +115,8 @@ class FolderTopic:
         return reader.parquet(self.path)
 
     def stream_new(self, checkpoint: str) -> DataFrame:
+        # A consumer may well start before anything has been published.
+        Location(self.spark, self.path).make_folder()
         skipped = write_once(self.spark, f"{checkpoint}/starting_offsets", self._last_offsets)
         return (
             lookup(self.stream(), skipped, ["partition_id"], "left")

@@ -1,14 +1,15 @@
 """What the batch jobs leave in their tables, also when they fail or run again."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spoolwatch.errors import GoldEmptyError, SilverEmptyError, SilverMissingError
 from spoolwatch.operators.health import engine_health
 from spoolwatch.operators.messages import decode
 from spoolwatch.operators.repeats import deduplicate
-from spoolwatch.plans import incremental
 from spoolwatch.plans.chain import Warehouse, catch_up_and_compare
 from spoolwatch.plans.dashboard import open_reports, refresh_reports
 from spoolwatch.plans.incremental import IncrementalGold
@@ -130,15 +131,16 @@ def test_daily_merge_resumes_after_a_stop_and_ignores_known_days(spark, tmp_path
     silver, gold = silver_frame(spark, readings), IncrementalGold(spark, f"{tmp_path}/gold")
     assert gold.read().isEmpty()
     assert gold.merge(silver, before=date(2025, 3, 10)) == [date(2025, 3, 9)]
-    write = incremental.replace_table
+    write = DataFrameWriter.parquet
 
-    def fail_on_third_day(rows, path):
+    def fail_on_third_day(writer, path, **options):
+        write(writer, path, **options)
         if path.endswith("2025-03-11"):
+            Path(path, "_SUCCESS").unlink()
             raise OSError("disk full")
-        return write(rows, path)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(incremental, "replace_table", fail_on_third_day)
+        patch.setattr(DataFrameWriter, "parquet", fail_on_third_day)
         gold.merge(silver)
     assert gold.merged_days() == [date(2025, 3, 9), date(2025, 3, 10)]
     assert gold.merge(silver) == [date(2025, 3, 11), date(2025, 3, 12)]

@@ -152,6 +152,16 @@ def test_starting_position_counts_only_once(spark, rig, starting, cycles):
     assert_same_rows(read_silver(spark, rig.output).select("cycle"), [(cycle,) for cycle in cycles])
 
 
+def test_consumer_can_start_before_the_first_message(spark, rig):
+    def consume():
+        consumer.start_consumer(consumer.subscribe(rig.topic, rig.run), rig.output, rig.run).awaitTermination()
+
+    consume()
+    rig.send([message(0, payload())])
+    consume()
+    assert read_silver(spark, rig.output).count() == 1
+
+
 def test_silver_has_one_time_per_batch_and_hides_uncommitted_files(spark, rig):
     for offset in (0, 2):
         rig.send([message(offset, payload()), message(offset + 1, None)])
