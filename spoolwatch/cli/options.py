@@ -16,7 +16,7 @@ from spoolwatch.operators.rule_analysis import load_policies
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
 from spoolwatch.sources.tables import read_table
 from spoolwatch.sources.text_files import read_lines, read_manifest
-from spoolwatch.streaming.consumer import EARLIEST, LATEST
+from spoolwatch.sources.topics import EARLIEST, LATEST
 from spoolwatch.streaming.sinks import BATCH_INTERVAL
 
 OPTIONS: dict[str, dict[str, Any]] = {

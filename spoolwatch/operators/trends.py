@@ -108,18 +108,18 @@ def smooth(points: DataFrame, alpha: float = 0.2) -> DataFrame:
     # The bounds only absorb rounding, so that a constant series stays exactly constant.
     smoothed = f"greatest(low, least(high, (own + entering * {decay**width}D) / weight)) AS smoothed"
     return (
-        weighted.join(_entering_values(weighted, alpha).hint("merge"), [*SERIES_KEY, "_block"], "left")
+        weighted.join(_entering_values(weighted, alpha, width).hint("merge"), [*SERIES_KEY, "_block"], "left")
         .withColumns(totals)
         .selectExpr(*SERIES_KEY, "cycle", "temperature", smoothed)
     )
 
 
-def _entering_values(weighted: DataFrame, alpha: float) -> DataFrame:
+def _entering_values(weighted: DataFrame, alpha: float, width: int) -> DataFrame:
     """Per block, the smoothed value before its first point and the extremes of all earlier points."""
     decay = 1 - alpha
     earlier = earlier_blocks(SERIES_KEY)
-    # Points further back than this have a weight of exactly zero in floating point.
-    memory = math.ceil(_VANISHING_WEIGHT / math.log10(decay)) + 2**BLOCK_BITS
+    # Blocks that start further back than this many points have a weight of exactly zero in floating point.
+    memory = math.ceil(_VANISHING_WEIGHT / math.log10(decay)) + width
     remembered = Window.partitionBy(*SERIES_KEY).orderBy("before").rangeBetween(-memory, -1)
     entering = f"""
         aggregate(history, origin * pow({decay}D, before),

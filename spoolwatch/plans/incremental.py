@@ -13,7 +13,7 @@ from spoolwatch.operators.health import finish_health, gold_schema, health_total
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
 from spoolwatch.schemas import SILVER
 from spoolwatch.sources.storage import Location, new_workspace
-from spoolwatch.sources.tables import as_struct, empty_table
+from spoolwatch.sources.tables import as_struct, empty_table, write_marked
 
 _DAY_FOLDER = "processed_date="
 
@@ -69,7 +69,7 @@ class IncrementalGold:
             totals = merge_totals(self.spark.read.schema(schema).parquet(*paths))
             versions.append(f"{len(versions) + 1:06d}_{day}")
             rows = self._with_gold_columns(totals) if day == days[-1] else totals
-            rows.write.parquet(f"{self.path}/{versions[-1]}", mode="overwrite")
+            write_marked(rows, f"{self.path}/{versions[-1]}")
         return days
 
     def _with_gold_columns(self, totals: DataFrame) -> DataFrame:

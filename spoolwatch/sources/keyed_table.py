@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from spoolwatch.scaling.ranking import first_per_group
 from spoolwatch.sources.storage import Location
-from spoolwatch.sources.tables import as_struct, empty_table, read_table
+from spoolwatch.sources.tables import as_struct, empty_table, read_table, write_marked
 
 # Every 8th version also takes in the 7 before it, every 64th the 63 before it, and so on.
 FOLD = 8
@@ -86,8 +86,7 @@ class KeyedTable:
         if self.has_version(version):
             return False
         folded = self._layers(version - 1, after=version - _span(version))
-        rows = self._overlay([*folded, changes.select(self.schema.names)])
-        rows.write.parquet(self._folder(version), mode="overwrite")
+        write_marked(self._overlay([*folded, changes.select(self.schema.names)]), self._folder(version))
         return True
 
     def _folder(self, version: int) -> str:

@@ -50,6 +50,10 @@ class Location:
         shorter, longer = sorted((f"{place.uri().rstrip('/')}/" for place in (self, other)), key=len)
         return longer.startswith(shorter)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name directly in this folder matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
+
     def visible_names(self) -> list[str]:
         """The names directly in this folder that Spark would read; none if it does not exist."""
         if not self.exists():

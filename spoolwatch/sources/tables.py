@@ -72,11 +72,27 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_marked(rows: DataFrame, path: str) -> None:
+    """Write a job's own folder, over any unfinished attempt, with a success marker whatever the cluster's default."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+
+
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Build and store a table unless an earlier run did, so that a restarted job sees the same rows."""
     if Location(spark, path).is_written():
         return spark.read.parquet(path)
-    return replace_table(build(), path)
+    rows = build()
+    write_marked(rows, path)
+    return read_table(spark, path, rows.schema)
+
+
+def require_appendable(spark: SparkSession, path: str) -> None:
+    """Refuse a table whose readers would not see files that are added to its root."""
+    table = Location(spark, path)
+    if (table / SINK_LOG).exists():
+        raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide appended files")
+    if table.holds("*=*"):
+        raise ValueError(f"{path} is divided into partition folders, which would hide appended files")
 
 
 def append_once(rows: DataFrame, path: str, batch_name: str) -> bool:
@@ -87,12 +103,10 @@ def append_once(rows: DataFrame, path: str, batch_name: str) -> bool:
     the table.
     """
     table = Location(rows.sparkSession, path)
-    if (table / SINK_LOG).exists():
-        raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide appended files")
     staged = table / f"_batches/{batch_name}"
     is_new = not staged.is_written()
     if is_new:
-        rows.write.parquet(staged.path, mode="overwrite")
+        write_marked(rows, staged.path)
     for name in staged.visible_names():
         (staged / name).move_to(table / name)
     return is_new

@@ -47,7 +47,9 @@ def read_lines(manifest: DataFrame, folder: str, *, numbered: bool = True) -> Da
 
 def stream_lines(manifest: DataFrame, folder: str) -> DataFrame:
     """The lines of listed files as they arrive in the folder, as ``file_id`` and ``line``."""
-    return _listed(manifest.sparkSession.readStream.text(folder, **_TEXT_OPTIONS), manifest, folder)
+    # By default the source ignores a file that is a week older than the newest, however recently it arrived.
+    reader = manifest.sparkSession.readStream.option("maxFileAge", "36500d")
+    return _listed(reader.text(folder, **_TEXT_OPTIONS), manifest, folder)
 
 
 def _listed(text: DataFrame, manifest: DataFrame, folder: str, *extra: str) -> DataFrame:

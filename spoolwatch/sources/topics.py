@@ -18,6 +18,7 @@ from spoolwatch.sources.storage import Location
 from spoolwatch.sources.tables import spread_for_parsing, write_once
 
 KAFKA_SCHEME = "kafka://"
+LATEST, EARLIEST = "latest", "earliest"
 
 # Splits a busy Kafka partition, which would otherwise be read by a single task.
 _MESSAGES_PER_TASK = 250_000
@@ -35,8 +36,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest."""
 
-    def stream_new(self, checkpoint: str) -> DataFrame:
-        """The messages published after the consumer with this checkpoint first started, as a stream."""
+    def stream_from(self, starting: str, checkpoint: str) -> DataFrame:
+        """The messages as a stream, from where the consumer with this checkpoint was told to at its first start."""
 
 
 @dataclass(frozen=True)
@@ -60,14 +61,14 @@ class KafkaTopic:
         messages.selectExpr("binary(value) AS value").write.save(format="kafka", mode="append", **options)
 
     def read(self) -> DataFrame:
-        return from_kafka_rows(self.spark.read.load(format="kafka", **self.source_options("earliest")))
+        return from_kafka_rows(self.spark.read.load(format="kafka", **self.source_options(EARLIEST)))
 
     def stream(self) -> DataFrame:
-        return from_kafka_rows(self.spark.readStream.load(format="kafka", **self.source_options("earliest")))
+        return self.stream_from(EARLIEST, checkpoint="")
 
-    def stream_new(self, checkpoint: str) -> DataFrame:
+    def stream_from(self, starting: str, checkpoint: str) -> DataFrame:
         # The connector itself records its starting offsets in the query's checkpoint.
-        return from_kafka_rows(self.spark.readStream.load(format="kafka", **self.source_options("latest")))
+        return from_kafka_rows(self.spark.readStream.load(format="kafka", **self.source_options(starting)))
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -114,10 +115,15 @@ class FolderTopic:
             return spread_for_parsing(reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]"), self.path)
         return reader.parquet(self.path)
 
-    def stream_new(self, checkpoint: str) -> DataFrame:
+    def stream_from(self, starting: str, checkpoint: str) -> DataFrame:
+        progress = Location(self.spark, checkpoint)
+        offsets, is_restart = progress / "starting_offsets", (progress / "metadata").exists()
+        skips_backlog = offsets.is_written() if is_restart else starting == LATEST
+        if not skips_backlog:
+            return self.stream()
         # A consumer may well start before anything has been published.
         Location(self.spark, self.path).make_folder()
-        skipped = write_once(self.spark, f"{checkpoint}/starting_offsets", self._last_offsets)
+        skipped = write_once(self.spark, offsets.path, self._last_offsets)
         return (
             lookup(self.stream(), skipped, ["partition_id"], "left")
             .where("last_offset IS NULL OR log_offset > last_offset")

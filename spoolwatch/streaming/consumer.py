@@ -12,9 +12,9 @@ from spoolwatch.operators.readings import HAS_KEY, decode_readings, name_monitor
 from spoolwatch.operators.records import ID_STRIDE, engine_records
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
 from spoolwatch.schemas import MESSAGE_KEY, MONITORED, READING_KEY, SETTINGS, TOPIC
-from spoolwatch.sources.tables import append_once
+from spoolwatch.sources.tables import append_once, require_appendable
 from spoolwatch.sources.text_files import stream_lines
-from spoolwatch.sources.topics import Topic
+from spoolwatch.sources.topics import EARLIEST, LATEST, Topic
 from spoolwatch.streaming.sinks import (
     StreamRun,
     append_batches_to,
@@ -24,8 +24,6 @@ from spoolwatch.streaming.sinks import (
     show_on_console,
 )
 
-LATEST, EARLIEST = "latest", "earliest"
-
 QUARANTINE = f"{TOPIC}, reason STRING, engine_id BIGINT"
 
 
@@ -33,7 +31,7 @@ def subscribe(topic: Topic, run: StreamRun, starting: str = LATEST) -> DataFrame
     """The topic's messages as a stream. ``starting`` counts at the first start; later ones resume."""
     if starting not in (LATEST, EARLIEST):
         raise ValueError(f"starting must be {LATEST!r} or {EARLIEST!r}, not {starting!r}")
-    return topic.stream() if starting == EARLIEST else topic.stream_new(run.checkpoint)
+    return topic.stream_from(starting, run.checkpoint)
 
 
 def start_consumer(
@@ -73,6 +71,8 @@ def start_screening(
     policy: HealthPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Send each message either to silver or, with its bytes and a reason, to quarantine. Decodes once."""
+    for path in (silver_path, quarantine_path):
+        require_appendable(messages.sparkSession, path)
     judged = decode_readings(messages).withColumn("reason", refusal_reason())
     evidence = [*MESSAGE_KEY, "sent_at", "value", "reason"]
     screened = to_silver(judged.withColumn("value", F.expr("nvl2(reason, value, NULL)")), policy, keep=evidence)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from spoolwatch.sources.keyed_table import KeyedTable
 from spoolwatch.sources.storage import Location
-from spoolwatch.sources.tables import SINK_LOG, append_once
+from spoolwatch.sources.tables import SINK_LOG, append_once, require_appendable
 
 # Time between micro-batches of a stream that keeps running.
 BATCH_INTERVAL = "5 seconds"
@@ -78,13 +78,14 @@ def append_to(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     table = Location(stream.sparkSession, path)
     if (table / SINK_LOG).exists():
         run.require_progress(stream.sparkSession, path)
-    elif table.visible_names():
+    elif table.holds("[^_.]*"):
         return append_batches_to(stream, path, run)
     return run.start(stream.writeStream.format("parquet").option("path", path))
 
 
 def append_batches_to(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append a stream exactly once to a plain Parquet table, which other writers may share."""
+    require_appendable(stream.sparkSession, path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not append_once(batch, path, run.batch_name(batch.sparkSession, batch_id)):

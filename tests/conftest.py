@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     """A session whose time zone is far from UTC and shifts during the data, which must not matter."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",

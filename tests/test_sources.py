@@ -81,8 +81,9 @@ def test_interrupted_append_is_finished_without_doubling(spark, tmp_path, monkey
     assert_same_rows(spark.read.parquet(str(tmp_path)), [(n,) for n in range(6)] * 2)
 
 
-def test_write_once_keeps_the_first_content(spark, tmp_path):
-    write_once(spark, f"{tmp_path}/model", lambda: spark.range(2))
+def test_write_once_keeps_the_first_content_even_if_success_markers_are_off(spark, with_settings, tmp_path):
+    with with_settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        write_once(spark, f"{tmp_path}/model", lambda: spark.range(2))
     assert write_once(spark, f"{tmp_path}/model", lambda: spark.range(5)).count() == 2
 
 

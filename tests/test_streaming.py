@@ -1,5 +1,6 @@
 """Streams give the same result however the messages are batched, and whenever the stream is stopped."""
 
+import os
 from random import Random
 
 import pyarrow.parquet as pq
@@ -145,9 +146,9 @@ def test_lateness_bound_drops_messages_behind_the_watermark(spark, rig):
 
 @pytest.mark.parametrize(("starting", "cycles"), [("latest", [1, 2]), ("earliest", [0, 1, 2])])
 def test_starting_position_counts_only_once(spark, rig, starting, cycles):
-    for offset in range(3):
+    for offset, position in enumerate([starting, "latest", "earliest"]):
         rig.send([message(offset, payload(cycle=offset))])
-        messages = consumer.subscribe(rig.topic, rig.run, starting)
+        messages = consumer.subscribe(rig.topic, rig.run, position)
         consumer.start_consumer(messages, rig.output, rig.run).awaitTermination()
     assert_same_rows(read_silver(spark, rig.output).select("cycle"), [(cycle,) for cycle in cycles])
 
@@ -178,6 +179,14 @@ def test_new_checkpoint_on_a_used_table_is_refused(rig, start):
         start(rig.topic.stream(), rig.output, StreamRun.backlog(f"{rig.folder}/other"))
 
 
+@pytest.mark.parametrize("folder", ["processed_date=2025-03-09", "_spark_metadata"])
+def test_table_that_would_hide_appended_rows_is_refused(rig, folder):
+    rig.send([message(0, payload())])
+    add_file(f"{rig.output}/{folder}", "silver_readings", [reading()])
+    with pytest.raises(ValueError, match="would hide"):
+        consumer.start_deduplication(rig.topic.stream(), rig.output, rig.run)
+
+
 def test_console_monitor_shows_whole_values(spark, rig, capsys):
     rig.send([message(0, payload(temperature_sensor=-1.2345678901234567e-100))])
     await_streams(consumer.start_fan_out(rig.topic.stream(), rig.output, rig.run), rig.run)
@@ -195,12 +204,13 @@ def test_continuous_fan_out_ends_when_either_stream_stops(rig):
     assert not silver.isActive
 
 
-def test_arriving_files_are_loaded_once_with_their_listed_offset(spark, rig):
+def test_arriving_files_are_loaded_once_however_old_they_look(spark, rig):
     manifest = frame(spark, "source_files", [file(1), file(2, "notes"), file(3, "test")])
     inbox = rig.folder / "inbox"
     inbox.mkdir()
     for arrivals in ([3, 2], [1, 4], []):
         for file_id in arrivals:
             (inbox / f"{file_id}.txt").write_text(f"{line(5)}\r\n\n")
+            os.utime(inbox / f"{file_id}.txt", (0, file_id * 10**8))
         consumer.start_file_ingest(manifest, str(inbox), rig.output, rig.run).awaitTermination()
     assert_same_rows(spark.read.parquet(rig.output).select("file_id", "engine_id"), [(1, 5), (3, 1005)])
