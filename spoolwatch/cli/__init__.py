@@ -1,7 +1,5 @@
 """Run a telemetry job. Master, memory and connectors come from spark-submit or spark-defaults.conf."""
 
-from __future__ import annotations
-
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence

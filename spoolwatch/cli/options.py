@@ -1,7 +1,5 @@
 """The options that commands share, and the objects that they stand for."""
 
-from __future__ import annotations
-
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass

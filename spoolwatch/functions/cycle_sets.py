@@ -4,8 +4,6 @@ Grouping by :func:`cycle_word` and aggregating with :func:`cycle_mask` finds an
 while shuffling up to 64 times fewer rows than ``distinct`` would.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

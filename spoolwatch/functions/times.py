@@ -1,7 +1,5 @@
 """Arithmetic on UTC times without a zone. Nothing here depends on the session's time zone."""
 
-from __future__ import annotations
-
 from datetime import datetime, timezone
 
 from pyspark.sql import Column

@@ -1,7 +1,5 @@
 """Discover the operating conditions from the three settings alone."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans

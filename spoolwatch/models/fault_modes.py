@@ -1,7 +1,5 @@
 """Group failed engines by the direction in which their sensors moved."""
 
-from __future__ import annotations
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector

@@ -1,11 +1,11 @@
-"""Faults in the sequence of an engine's cycles: holes, late arrivals and frozen probes."""
+"""Faults in the sequence of readings: holes, late arrivals, outages and frozen probes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolwatch.functions.cycle_sets import cycle_mask, cycle_word, cycles_in
 from spoolwatch.functions.numbers import finite
-from spoolwatch.functions.times import micros_between
+from spoolwatch.functions.times import MINUTE, micros_between
 from spoolwatch.operators.readings import HAS_KEY
 from spoolwatch.scaling.ordered import consecutive_runs, look_back, running
 from spoolwatch.schemas import MONITORED, READING_KEY
@@ -44,6 +44,18 @@ def late_readings(silver: DataFrame) -> DataFrame:
     )
 
 
+def ingest_outages(silver: DataFrame, longer_than: int = 15 * MINUTE) -> DataFrame:
+    """Pauses in which no batch was stored, with the size of the batch that ended each."""
+    batches = silver.groupBy(F.expr("processed_at AS resumed_at")).agg(F.count("*").alias("catch_up_readings"))
+    previous = {"stopped_at": (F.max, "resumed_at")}
+    return (
+        running(batches, [], "resumed_at", previous, inclusive=False, block="date(resumed_at)")
+        .withColumn("outage_micros", micros_between("stopped_at", "resumed_at"))
+        .where(f"outage_micros > {longer_than}")
+        .select("stopped_at", "resumed_at", "outage_micros", "catch_up_readings")
+    )
+
+
 def stuck_sensors(silver: DataFrame, min_cycles: int = 5) -> DataFrame:
     """Runs of successive cycles over which a sensor's value did not move at all.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolwatch.functions.numbers import band, finite, is_finite
+from spoolwatch.functions.numbers import band, finite, is_finite, regime
 from spoolwatch.operators.readings import in_regime
 from spoolwatch.operators.trends import temperature_readings
 from spoolwatch.scaling.iteration import Iteration, settle
@@ -15,6 +15,7 @@ from spoolwatch.schemas import MONITORED, READING_KEY
 from spoolwatch.sources.storage import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+GROUND_REGIME = 0
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_STDDEV = 1.4826
@@ -90,6 +91,23 @@ def regime_outliers(silver: DataFrame, limit: float = 5.0) -> DataFrame:
     )
 
 
+def at_ground_level(silver: DataFrame) -> DataFrame:
+    """The readings with each sensor moved by the distance from its regime's median to that of ground running.
+
+    Thresholds that were set on the ground then apply in any regime. Readings without a regime stay as they are.
+    """
+    centres = weighted_quantiles(_value_counts(_finite_values(silver)), _GROUP, {"median": 0.5})
+    by_regime = materialize(centres.groupBy("regime").pivot("sensor", list(MONITORED)).max("median"))
+    ground = by_regime.where(f"regime = {GROUND_REGIME}").first()
+    if ground is None:
+        return silver
+    shifts = by_regime.select("regime", *((F.lit(ground[s]) - F.col(s)).alias(f"{s}_shift") for s in MONITORED))
+    # Rounding keeps a value that lands on a threshold from crossing it by a floating-point error.
+    moved = {s: F.expr(f"IF({s}_shift != 0, round({s} + {s}_shift, 6), {s})") for s in MONITORED}
+    readings = lookup(silver.withColumn("regime", regime()), shifts, ["regime"], "left")
+    return readings.withColumns(moved).select(*silver.columns)
+
+
 def control_limits(silver: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Alarm limits per regime and sensor, found by dropping outlying values until none is left."""
     reach = f"{deviations}D * deviation"

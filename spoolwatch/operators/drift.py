@@ -50,9 +50,7 @@ def _line_fit(sensor: str) -> str:
     )"""
 
 
-def drift_onset(
-    points: DataFrame, baseline_points: int = 20, slack: float = 0.5, alarm: float = 5.0
-) -> DataFrame:
+def drift_onset(points: DataFrame, baseline_points: int = 20, slack: float = 0.5, alarm: float = 5.0) -> DataFrame:
     """The first cycle at which a one-sided CUSUM of each series exceeds ``alarm`` baseline deviations.
 
     After the baseline, each point adds its excess over the baseline mean and ``slack`` deviations to a sum

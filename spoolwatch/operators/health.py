@@ -61,9 +61,7 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("engine_id").agg(*map(F.expr, merged))
 
 
-def finish_health(
-    totals: DataFrame, policy: HealthPolicy = DEFAULT_POLICY, keep: Sequence[str] = ()
-) -> DataFrame:
+def finish_health(totals: DataFrame, policy: HealthPolicy = DEFAULT_POLICY, keep: Sequence[str] = ()) -> DataFrame:
     """The gold columns for rows of totals, followed by the columns in ``keep``."""
     anomalies = f"total_records - {count_column(NORMAL)}"
     return totals.select(

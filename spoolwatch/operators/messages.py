@@ -7,8 +7,6 @@ a cut-off object and takes a quoted ``"NaN"``. Decoding therefore has two tiers.
 message that raises no doubt; the few others are parsed as text and typed field by field.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame

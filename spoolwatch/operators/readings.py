@@ -1,7 +1,5 @@
 """From messages or records to labelled readings. The same functions serve batches and streams."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 

@@ -4,14 +4,12 @@
 ``line_no``. A record is a non-blank line of a test or train file. A unit is one engine within one file.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolwatch.scaling.lookup import lookup
+from spoolwatch.scaling.lookup import lookup, sized_join, total_bytes
 from spoolwatch.scaling.ordered import block_of, running
 from spoolwatch.scaling.ranking import first_per_group
 from spoolwatch.schemas import RECORD_FIELDS, UNIT_KEY
@@ -97,10 +95,11 @@ def first_lines(files: DataFrame, lines: DataFrame, count: int = INGEST_CAP) ->
     sizes = blocked.groupBy("file_id", "block").count().join(telemetry_files(files), "file_id", "left_semi")
     reached = running(sizes, [], "struct(file_id, block)", {"end": (F.sum, "count")}, block=block_of("file_id"))
     needed = reached.selectExpr("file_id", "block", "end - count AS before").where(f"before < {count}")
-    needed, last_file = materialize_and_measure(needed, F.max("file_id"))
+    needed, last_file, size = materialize_and_measure(needed, F.max("file_id"), total_bytes(needed))
+    candidates = blocked.where(F.col("file_id") <= F.lit(last_file))
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
     return (
-        lookup(blocked.where(F.col("file_id") <= F.lit(last_file)), needed, ["file_id", "block"])
+        sized_join(candidates, needed, size, ["file_id", "block"], "inner")
         .withColumn("record_no", F.col("before") + F.row_number().over(in_block))
         .where(f"record_no <= {count}")
         .drop("block", "before")

@@ -1,7 +1,5 @@
 """The dashboard's reports, as lazy queries on gold and silver. Readings are labelled afresh."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

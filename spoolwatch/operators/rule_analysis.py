@@ -1,13 +1,13 @@
 """How threshold rules behave on the stored history."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoolwatch.functions.numbers import regime
+from spoolwatch.operators.distributions import at_ground_level
+from spoolwatch.operators.health import engine_health
 from spoolwatch.policy import COMPARISONS, DEFAULT_POLICY, NORMAL, HealthPolicy, Rule
 from spoolwatch.schemas import MONITORED
 
@@ -57,6 +57,15 @@ def backtest(silver: DataFrame, policies: Mapping[str, HealthPolicy]) -> DataFra
     )
 
 
+def regime_adjusted_health(silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each known engine's status as it is, and as it would be if the thresholds allowed for the operating regime."""
+    adjusted = engine_health(at_ground_level(silver), policy).selectExpr(
+        "engine_id", "total_anomaly_count AS adjusted_anomaly_count", "health_status AS adjusted_status"
+    )
+    fixed = engine_health(silver, policy).select("engine_id", "total_records", "total_anomaly_count", "health_status")
+    return fixed.join(adjusted, "engine_id")
+
+
 def overlap_by_regime(silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY) -> DataFrame:
     """Which rules fire together in each regime, and so what the first-match label hides."""
     fired = {label: F.lit(False) for label in policy.anomaly_labels}

@@ -56,9 +56,7 @@ def silent_engines(
     )
 
 
-def anomaly_episodes(
-    silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY, min_cycles: int = 3
-) -> DataFrame:
+def anomaly_episodes(silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY, min_cycles: int = 3) -> DataFrame:
     """Runs of successive anomalous cycles; ``ongoing`` if one reaches the engine's highest cycle."""
     readings = silver.where(HAS_KEY)
     cycles = readings.groupBy(*READING_KEY).agg(

@@ -1,7 +1,5 @@
 """Produce the dashboard's reports from stored gold and silver."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce

@@ -1,7 +1,5 @@
 """Keep gold current by merging in whole days of readings, without reading earlier days again."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 from datetime import date
 

@@ -1,7 +1,5 @@
 """Publish telemetry files to the topic, or validate and load them."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 

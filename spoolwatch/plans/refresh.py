@@ -1,7 +1,5 @@
 """Rebuild gold from silver behind checks, so that bad input never costs the previous gold."""
 
-from __future__ import annotations
-
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,7 +1,5 @@
 """The rules that label a reading and grade an engine, kept as data and shared by every job."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 from decimal import ROUND_FLOOR, Decimal
 

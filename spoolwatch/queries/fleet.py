@@ -6,6 +6,7 @@ from spoolwatch.operators import daily, rule_analysis, status_history, triage
 from spoolwatch.operators.readings import decode_readings
 from spoolwatch.operators.records import TRAIN, scan_records
 from spoolwatch.queries import sql
+from spoolwatch.schemas import MONITORED
 from spoolwatch.sources.dataset import Dataset
 
 
@@ -126,6 +127,28 @@ RULE_OVERLAP_BY_REGIME_SQL = f"""
 """
 
 
+def regime_adjusted_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each engine's status with and without allowing for its regimes, which exposes false alarms."""
+    return rule_analysis.regime_adjusted_health(Dataset(spark, data_dir).silver)
+
+
+_AT_GROUND_LEVEL = ", ".join(
+    f"""round({s} + coalesce(
+        median({s}) FILTER (isfinite({s}) AND regime = 0) OVER ()
+        - median({s}) FILTER (isfinite({s}) AND regime IS NOT NULL) OVER (PARTITION BY regime), 0), 6) AS {s}"""
+    for s in MONITORED
+)
+
+REGIME_ADJUSTED_HEALTH_SQL = f"""
+    WITH {sql.GOLD}, moved AS (SELECT engine_id, op_setting_1, {_AT_GROUND_LEVEL} FROM silver), adjusted AS (
+        SELECT engine_id, {sql.ANOMALIES} AS adjusted_anomaly_count, {sql.status()} AS adjusted_status
+        FROM (SELECT *, {sql.LABEL_AND_REGIME} FROM moved) GROUP BY engine_id
+    )
+    SELECT engine_id, total_records, total_anomaly_count, health_status, adjusted_anomaly_count, adjusted_status
+    FROM gold JOIN adjusted USING (engine_id)
+"""
+
+
 def rule_set_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history labelled under each candidate rule set."""
     data = Dataset(spark, data_dir)

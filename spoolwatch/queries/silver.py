@@ -120,6 +120,18 @@ LATE_READINGS_SQL = f"""
 """
 
 
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pauses of more than 15 minutes in which nothing reached silver, so that a refresh of gold saw no news."""
+    return continuity.ingest_outages(Dataset(spark, data_dir).silver)
+
+
+INGEST_OUTAGES_SQL = """
+    SELECT lag(processed_at) OVER (ORDER BY processed_at) AS stopped_at, processed_at AS resumed_at,
+           epoch_us(processed_at) - epoch_us(stopped_at) AS outage_micros, count(*) AS catch_up_readings
+    FROM silver_readings GROUP BY processed_at QUALIFY outage_micros > 900000000
+"""
+
+
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that reported the same value over five or more successive cycles."""
     return continuity.stuck_sensors(Dataset(spark, data_dir).silver)

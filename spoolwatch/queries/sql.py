@@ -34,14 +34,14 @@ def exact_mean(value: str) -> str:
     """
 
 
-_DERIVED = """
+LABEL_AND_REGIME = """
     CASE WHEN temperature_sensor > 643 THEN 'HIGH_TEMPERATURE' WHEN pressure_sensor < 553 THEN 'LOW_PRESSURE'
          WHEN fuel_flow_sensor > 522 THEN 'HIGH_FUEL_FLOW' ELSE 'NORMAL' END AS label,
     TRY_CAST(round(op_setting_1) AS BIGINT) AS regime
 """
 _NAMED = ", ".join(f"{source} AS {name}" for name, source in MONITORED_SOURCES.items())
 
-SILVER = f"silver AS (SELECT *, {_DERIVED} FROM silver_readings)"
+SILVER = f"silver AS (SELECT *, {LABEL_AND_REGIME} FROM silver_readings)"
 
 
 def gold(readings: str) -> str:
@@ -93,7 +93,7 @@ RECORDS = rf"""
         SELECT file_id, line_no, kind, subset, TRY_CAST(trunc(numbers[1]) AS INTEGER)::BIGINT AS unit_no,
                TRY_CAST(trunc(numbers[2]) AS INTEGER) AS cycle,
                {", ".join(f"numbers[{i}] AS {name}" for i, name in enumerate(RECORD_FIELDS[2:], start=3))},
-               unit_no + id_offset AS engine_id, {_NAMED}, {_DERIVED}
+               unit_no + id_offset AS engine_id, {_NAMED}, {LABEL_AND_REGIME}
         FROM lines WHERE len(fields) > 0
     )
 """
@@ -120,7 +120,7 @@ MESSAGES = f"""
     messages AS MATERIALIZED (
         SELECT *, {_json_field("engine_id", "BIGINT")}, {_json_field("cycle", "INTEGER")},
                {", ".join(_json_field(name, "DOUBLE") for name in SETTINGS)},
-               {", ".join(_json_field(f"sensors.{name}", "DOUBLE") for name in SENSORS)}, {_NAMED}, {_DERIVED}
+               {", ".join(_json_field(f"sensors.{name}", "DOUBLE") for name in SENSORS)}, {_NAMED}, {LABEL_AND_REGIME}
         FROM bodies
     )
 """

@@ -52,9 +52,7 @@ def _settle_in_tasks(items: DataFrame, iteration: Iteration) -> DataFrame:
         aggregate(sequence(1, {_PASSES_PER_JOB}), state, (state, pass) -> IF(state.settled, state,
             aggregate(items, struct({zeros}), (sums, item) -> struct({added}), sums -> {iteration.update})))
     """)
-    states = items.groupBy("key").agg(
-        F.collect_list("item").alias("items"), F.expr(iteration.start).alias("state")
-    )
+    states = items.groupBy("key").agg(F.collect_list("item").alias("items"), F.expr(iteration.start).alias("state"))
     while True:
         states, unsettled = _store(states.withColumn("state", passes))
         if not unsettled:

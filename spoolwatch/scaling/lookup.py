@@ -1,6 +1,4 @@
-"""Attach one row per key to a large table whose keys may be very unevenly used."""
-
-from __future__ import annotations
+"""Joins on keys that may be very unevenly used."""
 
 from collections.abc import Sequence
 
@@ -28,15 +26,47 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     per salt, and each input partition of ``rows`` joins one of the copies, which spreads a hot key even if
     its rows are all alike.
     """
-    table, size = materialize_and_measure(table, _total_bytes(table))
+    table, size = materialize_and_measure(table, total_bytes(table))
     return sized_join(rows, table, size, keys, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two large tables of distinct rows, either of which may have hot keys.
+
+    Each side of a hot key is cut into slices that fit in a task, and every two slices meet in a tile of their own.
+    """
+    sides = left.selectExpr(*keys, "true AS on_left").union(right.selectExpr(*keys, "false"))
+    hot = (
+        sides.groupBy(*keys)
+        .agg(
+            F.expr(f"ceil(count_if(on_left) / {group_limit(left)}) AS _left"),
+            F.expr(f"ceil(count_if(NOT on_left) / {group_limit(right)}) AS _right"),
+        )
+        .where("_left > 1 OR _right > 1")
+    )
+    hot, size = materialize_and_measure(hot, total_bytes(hot))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            sized_join(rows, hot, size, keys, "left")
+            .where(f"{other} IS DISTINCT FROM 0")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
+        )
+
+    tiles = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
+    return tiles[0].join(tiles[1].hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
+
+
+def group_limit(rows: DataFrame) -> int:
+    """The most rows of one group that a task may hold."""
+    return _setting(rows, GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS)
+
+
 def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in a task's memory, and those of the other groups if there are any."""
-    limit = _setting(rows, GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS)
-    large = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
-    large, size = materialize_and_measure(large, _total_bytes(large))
+    large = rows.groupBy(*keys).count().where(f"count > {group_limit(rows)}").drop("count")
+    large, size = materialize_and_measure(large, total_bytes(large))
     if not size:
         return rows, None
     return sized_join(rows, large, size, keys, "left_anti"), sized_join(rows, large, size, keys, "left_semi")
@@ -52,15 +82,16 @@ def sized_join(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str]
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
-
-
-def _total_bytes(table: DataFrame) -> Column:
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: the memory that a table's rows take."""
     row = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
     return F.expr(f"coalesce(sum(8 + {row}), 0)")
 
 
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
 def _bytes(value: str, data_type: DataType) -> str:
     """SQL for the memory that a value takes: a word, plus whatever it points to."""
     if isinstance(data_type, (StringType, BinaryType)):

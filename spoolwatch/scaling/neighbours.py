@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolwatch.scaling.lookup import lookup
+from spoolwatch.scaling.lookup import group_limit, lookup, tiled_join
 from spoolwatch.scaling.ranking import top_per_group
-from spoolwatch.sources.storage import materialize
+from spoolwatch.sources.storage import materialize, materialize_and_measure
 
 # The curve has room for four coordinates of 15 bits each.
 _CURVE_DIMENSIONS = 4
@@ -32,7 +32,7 @@ def nearest_neighbours(
     ``name`` identifies a point within its group. ``resolution`` is about the smallest difference between
     coordinates that is worth telling apart; it affects speed only.
     """
-    points = materialize(points.select(group, name, *coordinates))
+    points, total = materialize_and_measure(points.select(group, name, *coordinates), F.count("*"))
     points = materialize(_with_radius(points, group, name, coordinates, count, resolution))
     cells = [f"cell_{c}" for c in coordinates]
 
@@ -50,9 +50,12 @@ def nearest_neighbours(
         f"struct({', '.join(coordinates)}) AS spot",
         *(f"{_cell(c)} AS {cell}" for c, cell in zip(coordinates, cells)),
     )
+    # The wide cell of an isolated point can hold a whole group.
+    keys = [group, "level", *cells]
+    small = total <= group_limit(points)
+    candidates = probes.join(peers.hint("merge"), keys) if small else tiled_join(probes, peers, keys)
     within_radius = (
-        probes.join(peers.hint("merge"), [group, "level", *cells])
-        .withColumn("distance", F.expr(_distance(coordinates, "spot")))
+        candidates.withColumn("distance", F.expr(_distance(coordinates, "spot")))
         .where(f"peer != {name} AND distance <= radius")
         .select(group, name, "peer", "distance")
     )

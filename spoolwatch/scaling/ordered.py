@@ -5,8 +5,6 @@ needs from earlier ones reaches it as a few extra rows. Only summaries, a row or
 grouped by the key alone; for 32-bit positions such as cycles that is a fixed bound.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -44,9 +42,7 @@ def running(
     aggregates of all earlier blocks.
     """
     terms = {name: F.expr(term) for name, (_, term) in totals.items()}
-    blocked = rows.withColumns(
-        {"_position": F.expr(position), "_block": F.expr(block or block_of(position)), **terms}
-    )
+    blocked = rows.withColumns({"_position": F.expr(position), "_block": F.expr(block or block_of(position)), **terms})
     aggregates = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
     earlier = earlier_blocks(keys)
     seeds = (
@@ -122,9 +118,7 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], position: str, peak:
             .drop("_part", "_run")
         )
 
-    singles = rows.selectExpr(
-        *keys, f"{position} AS run_start", f"{position} AS run_end", "1L AS run_length", peak
-    )
+    singles = rows.selectExpr(*keys, f"{position} AS run_start", f"{position} AS run_end", "1L AS run_length", peak)
     block = block_of("run_start")
     enclosed = f"{block_of('run_start - 1L')} = {block_of('run_end + 1L')}"
     return merge(merge(singles, block), f"CASE WHEN {enclosed} THEN {block} END")

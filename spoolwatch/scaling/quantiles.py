@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spoolwatch.scaling.lookup import split_by_group_size
 
 # Blocks of values that agree to about five digits, numbered in ascending order whatever their magnitude.
-_VALUE_BLOCK = "IF(value = 0, 0, bigint(signum(value)) * floor((log2(abs(value)) + 1100) * 262144))"
+# The number is never null, so the join adds no filter and both uses of the counts share one shuffle.
+_VALUE_BLOCK = "coalesce(bigint(signum(value)) * floor((log2(abs(value)) + 1100) * 262144), 0)"
 
 
 def weighted_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
@@ -18,9 +19,7 @@ def weighted_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mappin
     result has a column per quantile and the group's ``value_count``.
     """
     ranks = {name: f"{share}D * (value_count - 1)" for name, share in quantiles.items()}
-    holds_a_rank = " OR ".join(
-        f"(ceil({rank}) >= below AND floor({rank}) < below + size)" for rank in ranks.values()
-    )
+    holds_a_rank = " OR ".join(f"(ceil({rank}) >= below AND floor({rank}) < below + size)" for rank in ranks.values())
     blocked = counts.withColumn("_block", F.expr(_VALUE_BLOCK))
     group = Window.partitionBy(*keys).orderBy("_block")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

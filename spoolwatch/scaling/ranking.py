@@ -1,7 +1,5 @@
 """The first few rows of a table or of each group."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +12,7 @@ def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame
     return rows.orderBy(*order).limit(count).select(place.alias("rank_no"), "*")
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group with their place as ``rank_no``.
 
     Spark applies the limit before the shuffle too, so a hot group sends only ``count`` rows per task.

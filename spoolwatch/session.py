@@ -1,7 +1,5 @@
 """The Spark session that the command line runs on. The library itself works with any session."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession

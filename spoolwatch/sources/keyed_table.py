@@ -45,9 +45,7 @@ class KeyedTable:
     keys: Sequence[str]
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
-    ) -> KeyedTable:
+    def create(cls, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """Set up an empty table, or open the one that an earlier run set up."""
         table = cls(spark, path, as_struct(schema), keys)
         description = Location(spark, path) / _DESCRIPTION

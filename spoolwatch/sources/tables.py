@@ -1,7 +1,5 @@
 """Plain Parquet tables: reading them, replacing them and appending to them exactly once."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +27,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*")
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: StructType | str, *, missing_ok: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str, *, missing_ok: bool = False) -> DataFrame:
     """Read the Parquet files of a table. With ``missing_ok``, a table that does not exist is empty.
 
     The table is read by its root, so files that a streaming sink has not committed stay out.

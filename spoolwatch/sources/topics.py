@@ -3,8 +3,6 @@
 Both give messages as ``partition_id``, ``log_offset``, ``sent_at`` and ``value``.
 """
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 from typing import Protocol
 

@@ -70,9 +70,7 @@ def drops_after_heat(events: DataFrame, within: int = WITHIN) -> DataFrame:
     )
 
 
-def start_compound_fault_watch(
-    messages: DataFrame, path: str, run: StreamRun, within: int = WITHIN
-) -> StreamingQuery:
+def start_compound_fault_watch(messages: DataFrame, path: str, run: StreamRun, within: int = WITHIN) -> StreamingQuery:
     """Keep a keyed table of the drops that came within ``within`` microseconds after overheating."""
     spark = messages.sparkSession
     incoming = fault_events(decode_readings(messages)).withColumn("slot", band("at", within))

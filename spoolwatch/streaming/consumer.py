@@ -1,7 +1,5 @@
 """Streams that fill silver: from the topic as it is, screened, deduplicated, or straight from files."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame

@@ -41,9 +41,7 @@ def start_deviation_watch(
     messages: DataFrame, silver: DataFrame, path: str, run: StreamRun, limit: float = 3.0
 ) -> StreamingQuery:
     """Append the messages whose temperature is over ``limit`` deviations from their engine's history."""
-    baselines = write_once(
-        messages.sparkSession, f"{run.checkpoint}/baselines", lambda: temperature_baselines(silver)
-    )
+    baselines = write_once(messages.sparkSession, f"{run.checkpoint}/baselines", lambda: temperature_baselines(silver))
     scored = lookup(_with_temperature(decode_readings(messages)), baselines, SERIES_KEY).selectExpr(
         *MESSAGE_KEY,
         *READING_KEY,

@@ -52,9 +52,7 @@ class StreamRun:
             raise ValueError(f"{table} was written with another checkpoint than {self.checkpoint}")
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun
-) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun) -> StreamingQuery:
     """Pass each batch's new or changed rows to a function, which may see a batch again after a failure."""
     return run.start(stream.writeStream.outputMode("update").foreachBatch(handle))
 

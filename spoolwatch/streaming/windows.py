@@ -4,8 +4,6 @@ By default no message is too late, so every window stays in the stream's state.
 known, pass it as ``lateness``, such as ``"2 days"``: a watermark then retires older windows.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -106,9 +104,7 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def start_flood_watch(
-    messages: DataFrame, path: str, run: StreamRun, lateness: str | None = None
-) -> StreamingQuery:
+def start_flood_watch(messages: DataFrame, path: str, run: StreamRun, lateness: str | None = None) -> StreamingQuery:
     """Keep each hour's heaviest senders in a sketch whose size does not depend on the fleet's."""
     heaviest = f"approx_top_k(engine_id, {int(1 / FLOODING_SHARE)}, {_SENDERS_TRACKED}) AS heaviest"
     readings = decode_readings(messages).where(HAS_ENGINE)

@@ -1,7 +1,5 @@
 """Compare Spark results with expected rows or with DuckDB, regardless of row order."""
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path

@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from spoolwatch.cli import main, streams
+from spoolwatch.session import DEFAULTS, get_session
 from tests.builders import add_file, line, message, payload, reading
 from tests.comparison import assert_same_rows, rows_of
 
@@ -38,6 +39,15 @@ def test_stages_one_by_one_equal_the_chain(spark, run, tmp_path):
         assert_same_rows(health, [(1, 25, "CRITICAL"), (1001, 2, "HEALTHY")])
 
 
+def test_session_defaults_yield_to_chosen_values(spark, with_settings):
+    chosen, *others = DEFAULTS
+    with with_settings({**DEFAULTS, chosen: "1MB"}):
+        for key in others:
+            spark.conf.unset(key)
+        session = get_session("test")
+        assert {key: session.conf.get(key) for key in DEFAULTS} == {**DEFAULTS, chosen: "1MB"}
+
+
 def test_failed_check_names_its_cause_and_sets_the_exit_status(run):
     assert "SILVER_MISSING" in run("refresh --silver @/absent --gold @/gold", status=1)
 

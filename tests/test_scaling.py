@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spoolwatch.scaling.comoments import comoments
 from spoolwatch.scaling.iteration import Iteration, settle
-from spoolwatch.scaling.lookup import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, lookup
+from spoolwatch.scaling.lookup import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, lookup, tiled_join
 from spoolwatch.scaling.neighbours import nearest_neighbours
 from spoolwatch.scaling.ordered import consecutive_runs, look_back, running
 from spoolwatch.scaling.quantiles import medians, weighted_quantiles
@@ -69,6 +69,16 @@ def test_salted_lookup_spreads_identical_rows(spark, with_settings):
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
 
 
+def test_tiled_join_equals_a_join_whichever_side_is_hot(spark, with_settings):
+    sizes = [(30, 25), (40, 1), (2, 40), (30, 0), (0, 30), (3, 3)]
+    left, right = (
+        table_of(spark, f"key INT, {name} INT", [(key, n) for key, pair in enumerate(sizes) for n in range(pair[side])])
+        for side, name in enumerate("ab")
+    )
+    with with_settings({GROUP_ROWS_SETTING: 7}):
+        assert_same_rows(tiled_join(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_quantiles_match_numpy_at_any_magnitude(spark):
     rng = Random(2)
     pools = [[0.0], [-1e300, -1e-300, 0.0, 5e-324, 1e300], [642 + i * 1e-9 for i in range(50)], range(-20, 20)]
@@ -104,13 +114,15 @@ def test_comoments_are_precise_far_from_zero_and_use_pairwise_rows(spark):
     assert_same_rows(result, [(a, b, values.cov().iat[a, b]) for a in range(3) for b in range(a, 3)])
 
 
-def test_neighbours_are_exact_among_copies_outliers_and_tiny_groups(spark):
+@pytest.mark.parametrize("group_rows", [50, 1000])
+def test_neighbours_are_exact_among_copies_outliers_and_tiny_groups(spark, with_settings, group_rows):
     rng = np.random.default_rng(6)
     crowd = [rng.normal(size=(500, 2)), np.zeros((200, 2)), rng.normal(size=(50, 2)) * 1e-5, [[1e6, 0], [-40, 9]]]
     groups = {0: np.vstack(crowd), 1: rng.normal(size=(3, 2)), 2: np.ones((1, 2))}
     rows = [(group, name, *spot) for group, spots in groups.items() for name, spot in enumerate(spots.tolist())]
     points = table_of(spark, "part INT, name INT, x DOUBLE, y DOUBLE", rows)
-    found = nearest_neighbours(points, "part", "name", ["x", "y"], count=4, resolution=0.01)
+    with with_settings({GROUP_ROWS_SETTING: group_rows}):
+        found = nearest_neighbours(points, "part", "name", ["x", "y"], count=4, resolution=0.01)
     expected = []
     for group, spots in groups.items():
         for name, spot in enumerate(spots):

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spoolwatch.sources.keyed_table import KeyedTable
-from spoolwatch.sources.storage import Location, new_workspace, shared_folder
+from spoolwatch.sources.storage import Location, materialize, new_workspace, shared_folder
 from spoolwatch.sources.tables import append_once, read_silver, write_once
 from spoolwatch.sources.text_files import read_lines
 from spoolwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, open_topic
@@ -114,6 +114,13 @@ def test_workspaces_lie_in_the_configured_folder(spark):
     assert new_workspace(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_materialized_rows_go_to_the_folder_that_the_session_names(spark, with_settings, tmp_path):
+    with with_settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with with_settings({"spark.checkpoint.dir": tmp_path}):
+            assert materialize(spark.range(3)).count() == 3
+    assert list(tmp_path.rglob("part-*"))
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="all executors share"):
