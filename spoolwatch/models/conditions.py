@@ -7,13 +7,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolwatch.functions.numbers import is_finite, regime
+from spoolwatch.functions.numbers import regime
 from spoolwatch.scaling.ranking import top
 from spoolwatch.schemas import SETTINGS
 from spoolwatch.sources.storage import materialize, materialize_and_measure
 
 Centre = Sequence[float]
 
+# A setting beyond this counts as infinite, because its squared distances would overflow.
+_LARGEST = 1e140
+
 _CENTRES = [f"centre_{number}" for number in range(1, len(SETTINGS) + 1)]
 
 
@@ -23,7 +26,7 @@ def cluster_conditions(silver: DataFrame, clusters: int = 6, seed: int = 1) -> D
     Equal settings become one weighted point. MLlib finds the centres; exact passes then refill any empty
     cluster and go on until every point is nearest to the mean of its own cluster.
     """
-    points = silver.where(is_finite(*SETTINGS)).groupBy(*SETTINGS).count()
+    points = silver.where(" AND ".join(f"abs({s}) < {_LARGEST}" for s in SETTINGS)).groupBy(*SETTINGS).count()
     points, distinct = materialize_and_measure(points, F.count("*"))
     centres = _first_centres(points, distinct, clusters, seed)
     seen = set()

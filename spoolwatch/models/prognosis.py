@@ -26,10 +26,14 @@ _HORIZON_BLUR = 2
 _GRID = 0.02
 
 
-def remaining_life(records: DataFrame, life_labels: DataFrame) -> DataFrame:
-    """The cycles that each test unit is expected to run after its last record, by Poisson regression."""
+def remaining_life(records: DataFrame, life_labels: DataFrame, longest: int = 1000) -> DataFrame:
+    """The cycles that each test unit is expected to run after its last record, by Poisson regression.
+
+    Wear says nothing about a life of more than ``longest`` cycles, so longer ones are learned as that many. A
+    corrupt cycle number then cannot derail the fit.
+    """
     features = _features(records)
-    predicted = _fit(features, _CYCLES_SEEN_AFTER, "poisson").alias("predicted_cycles")
+    predicted = _fit(features, f"least({_CYCLES_SEEN_AFTER}, {longest})", "poisson").alias("predicted_cycles")
     return (
         features.where(f"kind = '{TEST}' AND cycle = last_cycle")
         .join(life_labels, list(UNIT_KEY), "left")

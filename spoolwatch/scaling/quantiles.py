@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoolwatch.scaling.lookup import split_by_group_size
+from spoolwatch.sources.storage import materialize
 
 # Blocks of values that agree to about five digits, numbered in ascending order whatever their magnitude.
 # The number is never null, so the join adds no filter and both uses of the counts share one shuffle.
@@ -58,6 +59,6 @@ def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
     if large is None:
         return result
     values = large.unpivot(list(keys), list(columns), "name", "value")
-    counts = values.groupBy(*keys, "name", "value").count()
+    counts = materialize(values.groupBy(*keys, "name", "value").count())
     by_column = weighted_quantiles(counts, [*keys, "name"], {"median": 0.5})
     return result.unionByName(by_column.groupBy(*keys).pivot("name", list(columns)).max("median"))

@@ -22,7 +22,13 @@ DEFAULTS = {
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the given settings, completed by :data:`DEFAULTS`."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    apply_defaults(spark, DEFAULTS)
     return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those settings that the session has no value for, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
