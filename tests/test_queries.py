@@ -1,9 +1,13 @@
-"""Every query that has an SQL statement returns what DuckDB makes of it."""
+"""Every query that has an SQL statement returns what DuckDB makes of it; the others bear unusual tables."""
+
+import math
 
 import pytest
 
 from spoolwatch.queries.catalogue import all_queries, all_statements
-from tests.comparison import assert_matches_sql
+from tests import awkward
+from tests.builders import line, reading, write_tables
+from tests.comparison import assert_matches_sql, rows_of
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
 
@@ -16,3 +20,13 @@ def test_query_matches_its_statement(spark, data_dir, name):
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
 def test_fit_or_estimate_of_empty_tables_is_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() == 0
+
+
+@pytest.mark.parametrize("name", ["operating_regime_clusters", "sensor_principal_components", "remaining_life_model"])
+def test_absurdly_large_values_leave_a_fit_finite(spark, tmp_path, name):
+    tables = awkward.tables()
+    tables["silver_readings"] += [reading(op_setting_2=value) for value in (1.7e308, -1.7e308)]
+    corrupt = [line(1, 2**31 - 1), line(2, 70, sensor_3=1.7e308), line(2, 71, sensor_3=-1.7e308)]
+    tables["raw_lines"] += [{"file_id": -3, "line_no": 10**6 + n, "line": text} for n, text in enumerate(corrupt)]
+    rows = rows_of(QUERIES[name](spark, write_tables(tmp_path, **tables)))
+    assert rows and all(math.isfinite(value) for row in rows for value in row if value is not None)
