@@ -8,23 +8,22 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from spoolwatch.sources.storage import materialize_and_measure
 
-# Session settings: the largest table that is broadcast, and the ways a key is split when it is not.
+# Session setting: the largest table that is broadcast.
 BROADCAST_BYTES_SETTING = "spark.spoolwatch.broadcastBytes"
-SALTS_SETTING = "spark.spoolwatch.salts"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-DEFAULT_SALTS = 32
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # Session setting: the most rows of one group that a task may hold in memory.
 GROUP_ROWS_SETTING = "spark.spoolwatch.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+# So many of the most frequent keys can be split. Any other key holds less than a 100,000th of the rows.
+_HOTTEST_KEYS = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may be a stream, to a smaller table.
 
-    The table is computed and measured first. If it is small it is broadcast. Otherwise it is repeated once
-    per salt, and each input partition of ``rows`` joins one of the copies, which spreads a hot key even if
-    its rows are all alike.
+    The table is computed and measured first. If it is small it is broadcast, else it goes to :func:`salted_join`.
     """
     table, size = materialize_and_measure(table, total_bytes(table))
     return sized_join(rows, table, size, keys, how)
@@ -76,10 +75,40 @@ def sized_join(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str]
     """The join behind :func:`lookup`, for a table that is already known to take at most ``size`` bytes."""
     if size <= _setting(rows, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES):
         return rows.join(F.broadcast(table), list(keys), how)
-    salts = _setting(rows, SALTS_SETTING, DEFAULT_SALTS)
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that splits the hot keys of ``rows``. The table must have few rows per key.
+
+    The keys are counted first. A hot key gets one salt for every task that its rows would fill, and only its
+    rows of the table are copied. Each input partition joins one copy, which spreads even rows that are all alike.
+    The keys of a stream cannot be counted beforehand, so a stream is joined plainly.
+    """
+    if not rows.isStreaming:
+        hot, hot_count = materialize_and_measure(_hot_keys(rows, keys), F.count("*"))
+        if hot_count:
+            types = [rows.schema[key].dataType for key in keys]
+            salted = _with_salt(rows, keys, types, hot, "spark_partition_id() % coalesce(_salts, 1L)")
+            copies = _with_salt(table, keys, types, hot, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
+            return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return rows.join(table.hint("merge"), list(keys), how)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash and the number of salts of each key that is too large for one task; at most 1.6 MB."""
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.expr(f"ceil(count(*) / {group_limit(rows)}) AS _salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_key")
+        .limit(_HOTTEST_KEYS)
+    )
+
+
+def _with_salt(side: DataFrame, keys: Sequence[str], types: list[DataType], hot: DataFrame, salt: str) -> DataFrame:
+    hashed = side.withColumn("_key", F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(keys, types))))
+    return hashed.join(F.broadcast(hot), "_key", "left").withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
 
 def total_bytes(table: DataFrame) -> Column:

@@ -97,7 +97,7 @@ def frame(spark, table, rows):
 def table_of(spark, schema, rows):
     """Tuples as a DataFrame with any schema."""
     names = [column.split()[0] for column in schema.split(",")]
-    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names=names), schema)
+    return spark.createDataFrame(pa.table({name: [row[at] for row in rows] for at, name in enumerate(names)}), schema)
 
 
 def silver_frame(spark, readings):

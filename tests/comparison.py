@@ -8,17 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("source_files", "raw_lines", "life_labels", "topic_messages", "silver_readings", "threshold_rules")
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables that the folder holds."""
     with duckdb.connect() as connection:
         # Parquet statistics leave NaN out, so conclusions drawn from them would lose it.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for table in TABLES:
-            if Path(data_dir, f"{table}.parquet").exists():
-                connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

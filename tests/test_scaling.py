@@ -17,6 +17,7 @@ from spoolwatch.scaling.ordered import consecutive_runs, look_back, running
 from spoolwatch.scaling.quantiles import medians, weighted_quantiles
 from tests.builders import table_of
 from tests.comparison import assert_same_rows, rows_of
+from tests.plan_metrics import metric_total
 
 POSITIONS = sorted({*range(-9, 9), *range(4000, 12400), 16383, 16384, 16390, 20479, 99_999} - {3, 4005, 12300})
 
@@ -53,22 +54,31 @@ def test_runs_are_joined_across_whole_blocks(series):
     assert_same_rows(consecutive_runs(series, ["key"], "position", "value"), expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit", [0, 10**6])
 def test_lookup_equals_a_join_whether_broadcast_or_salted(spark, with_settings, limit, how):
     rows = spark.range(0, 500, 1, 7).selectExpr("nullif(id % 5, 4) AS key", "id")
-    table = spark.range(3).selectExpr("id AS key", "struct(array('a', string(id)) AS names) AS extra")
-    with with_settings({BROADCAST_BYTES_SETTING: limit}):
+    table = spark.range(3).selectExpr("int(id) AS key", "struct(array('a', string(id)) AS names) AS extra")
+    with with_settings({BROADCAST_BYTES_SETTING: limit, GROUP_ROWS_SETTING: 30}):
         assert_same_rows(lookup(rows, table, ["key"], how).collect(), rows.join(table, "key", how).collect())
 
 
 def test_salted_lookup_spreads_identical_rows(spark, with_settings):
     rows = spark.range(0, 3200, 1, 32).selectExpr("0L AS key")
-    with with_settings({BROADCAST_BYTES_SETTING: 0, "spark.sql.adaptive.enabled": False}):
+    with with_settings({BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 100, "spark.sql.adaptive.enabled": False}):
         joined = lookup(rows, spark.range(1).toDF("key"), ["key"])
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
 
 
+@pytest.mark.parametrize(("hot_rows", "extra_copies"), [(90, 0), (1000, 9), (7000, 69)])
+def test_only_a_hot_key_is_copied_and_in_proportion_to_its_size(spark, with_settings, hot_rows, extra_copies):
+    rows = spark.range(1, 500).union(spark.range(hot_rows).selectExpr("0L")).toDF("key")
+    with with_settings({BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 100, "spark.sql.adaptive.enabled": False}):
+        joined = lookup(rows, spark.range(500).toDF("key"), ["key"])
+        assert len(joined.collect()) == 499 + hot_rows
+        assert metric_total(joined, "shuffleRecordsWritten") == (499 + hot_rows) + (500 + extra_copies)
+
+
 def test_tiled_join_equals_a_join_whichever_side_is_hot(spark, with_settings):
     sizes = [(30, 25), (40, 1), (2, 40), (30, 0), (0, 30), (3, 3)]
     left, right = (
