@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolwatch.llm.rows import boxed
-from spoolwatch.llm.texts import map_texts, word_hashes
+from spoolwatch.llm.texts import map_texts, or_empty, word_hashes
 from spoolwatch.scaling.lookup import group_limit, lookup
 from spoolwatch.sources.storage import materialize_and_measure
 
@@ -84,7 +84,8 @@ def mix(
     count = F.col(tokens).cast("double")
     rows = boxed(
         docs.drop("probability", "selected"),
-        cell=F.to_json(F.array(*values.values())),
+        # For a key that could be null Catalyst adds a filter, which would compute derived columns a second time.
+        cell=or_empty(F.to_json(F.array(*values.values()))),
         tokens=F.when((count > 0) & (count < float("inf")), count).otherwise(0.0),
         draw=F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id"), 11) / 2.0**53,
         **values,

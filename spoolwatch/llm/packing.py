@@ -48,10 +48,11 @@ def cut_documents(
     total = docs.agg(F.sum(F.octet_length(or_empty("text")).cast("bigint") + 64)).first()[0] or 0
     draw = F.xxhash64(F.lit(seed), "doc_id", "text", "copy")
     pieces = map_texts("text", "ARRAY<STRUCT<start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY>>", cutter)
+    # There is always a piece. Before a plain inline Catalyst would check that, by tokenizing the text twice.
     return (
         numbered_copies(docs)
         .select("doc_id", F.pmod(draw, F.lit(total // group_bytes + 1)).alias("pack_group"), pieces.alias("pieces"))
-        .select("doc_id", F.inline("pieces"), "pack_group")
+        .select("doc_id", F.inline_outer("pieces"), "pack_group")
     )
 
 

@@ -7,14 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from spoolwatch.session import apply_defaults
+
 # Work arrays are many times larger than their text, so Python takes no more than this at once (or one longer text).
 SLICE_BYTES = 2**19
 
+# Spark's own batches for Python reach 64 MB and lie outside the heap, several times over in every task.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 TextFunction = Callable[[list[str]], Sequence]
 
 
@@ -32,8 +37,10 @@ def map_texts(text: Column | str, result_type: str, prepare: Callable[[], TextFu
     """A column that Python computes from a text column.
 
     ``prepare`` runs once per task and returns the function that turns a list of texts into one value each.
-    Null arrives as the empty text, and bytes that are not UTF-8 as U+FFFD.
+    Null arrives as the empty text, and bytes that are not UTF-8 as U+FFFD. A session that has not chosen a size
+    for Arrow batches gets a small one.
     """
+    apply_defaults(SparkSession.active(), _SMALL_BATCHES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

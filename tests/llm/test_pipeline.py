@@ -49,6 +49,12 @@ def test_stages_compose_without_being_written(spark, folder):
     assert 0 < len(docs.collect()) < 6
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.mixed, corpus_pipeline.packed])
+def test_texts_pass_through_python_once(spark, sample_dir, stage):
+    rows = stage(spark, spark.read.parquet(f"{sample_dir}/documents.parquet"), sample_dir)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     folder = write_folder(tmp_path, documents=document_table([]), labels=LABEL_TABLE.slice(0, 0))
     assert corpus_pipeline.run(spark, folder).isEmpty()
