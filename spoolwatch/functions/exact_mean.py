@@ -4,43 +4,51 @@ Sums of doubles depend on the order of addition, which is enough to flip a mean
 are exact but several times slower. So a value's shortest decimal form is cut into integers, which are summed:
 
 * ``hundredths``, which is all there is to an ordinary two-place value;
-* ``fine`` and ``finest``, the next eight places and the eight after those, for the few values that have any.
+* ``fine`` and ``finest``, the next eight places and the eight after those, for the few values that have any;
+* ``large`` and ``largest``, the six digits from 1e8 up and the six above those, for values that reach them.
 
-NaN, infinities and huge values go into ``extremes`` instead and enter the mean as in floating point. Every part,
-like the count, merges by plain addition.
+NaN and infinities go into ``extremes`` instead and enter the mean as in floating point. So do values from 1e20 on,
+where neighbouring doubles are more than 16,000 apart. Every part, like the count, merges by plain addition.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HUGE = 1e8
-_EIGHT_PLACES = 10**8
+_SIX_PLACES, _EIGHT_PLACES = 10**6, 10**8
 
 
 def mean_parts(value: str) -> list[Column]:
     """The additive aggregates from which :func:`rounded_mean` is computed."""
-    count, hundredths, fine, finest, extremes = _part_names(value)
-    extreme, nearest = f"abs({value}) >= {_HUGE}D", f"rint({value} * 100)"
-    rest = f"bigint((CAST({value} AS DECIMAL(26, 18)) * 100 - bigint({nearest})) * {_EIGHT_PLACES**2})"
-    rest = f"IF({extreme} OR {nearest} / 100 = {value}, NULL, {rest})"
+    count, hundredths, fine, finest, large, largest, extremes = _part_names(value)
+    small, extreme, nearest = f"abs({value}) < 1e8D", f"abs({value}) >= 1e20D", f"rint({value} * 100)"
+    ordinary = f"{small} AND {nearest} / 100 = {value}"
+    digits = f"try_cast({value} AS DECIMAL(38, 18))"
+    upper = f"IF({small}, NULL, {digits} div {_EIGHT_PLACES})"
+    lower = f"({digits} % {_EIGHT_PLACES} * 100)"
+    rest = f"IF({ordinary}, NULL, bigint({lower} % 1 * {_EIGHT_PLACES**2}))"
     return [
         F.expr(f"count({value}) AS {count}"),
-        F.expr(f"sum(bigint(IF({extreme}, NULL, {nearest}))) AS {hundredths}"),
+        F.expr(f"sum(IF({ordinary}, bigint({nearest}), bigint({lower}))) AS {hundredths}"),
         F.expr(f"sum({rest} div {_EIGHT_PLACES}) AS {fine}"),
         F.expr(f"sum({rest} % {_EIGHT_PLACES}) AS {finest}"),
+        F.expr(f"sum({upper} % {_SIX_PLACES}) AS {large}"),
+        F.expr(f"sum({upper} div {_SIX_PLACES}) AS {largest}"),
         F.expr(f"sum(IF({extreme}, {value}, NULL)) AS {extremes}"),
     ]
 
 
 def rounded_mean(value: str) -> Column:
     """The mean of a column from its parts, rounded half up to two places; null without values."""
-    count, hundredths, fine, finest, extremes = _part_names(value)
-    total = f"(coalesce({hundredths}, 0) + coalesce({fine} * 1e-8BD + {finest} * 1e-16BD, 0))"
+    count, hundredths, fine, finest, large, largest, extremes = _part_names(value)
+    lower = f"(coalesce({hundredths}, 0) + coalesce({fine} * 1e-8BD + {finest} * 1e-16BD, 0))"
+    upper = f"CAST({largest} * {_SIX_PLACES}BD + {large} AS DECIMAL(22, 0)) * {100 * _EIGHT_PLACES}BD"
+    total = f"(CAST(coalesce({upper}, 0) AS DECIMAL(37, 6)) + CAST({lower} AS DECIMAL(37, 6)))"
     return F.expr(f"""
         CASE WHEN {extremes} IS NOT NULL THEN round(({extremes} + double({total}) / 100) / {count}, 2)
-             WHEN {count} > 0 THEN double(round({total} / {count})) / 100 END
+             WHEN {large} IS NOT NULL THEN double(round({total} / {count}) * 0.01BD)
+             WHEN {count} > 0 THEN double(round({lower} / {count})) / 100 END
     """)
 
 
 def _part_names(value: str) -> list[str]:
-    return [f"{value}_{part}" for part in ("values", "hundredths", "fine", "finest", "extremes")]
+    return [f"{value}_{part}" for part in ("values", "hundredths", "fine", "finest", "large", "largest", "extremes")]

@@ -91,16 +91,17 @@ def regime_outliers(silver: DataFrame, limit: float = 5.0) -> DataFrame:
     )
 
 
-def at_ground_level(silver: DataFrame) -> DataFrame:
+def at_ground_level(silver: DataFrame) -> DataFrame | None:
     """The readings with each sensor moved by the distance from its regime's median to that of ground running.
 
     Thresholds that were set on the ground then apply in any regime. Readings without a regime stay as they are.
+    Returns None if no reading is from ground running.
     """
     centres = weighted_quantiles(_value_counts(_finite_values(silver)), _GROUP, {"median": 0.5})
     by_regime = materialize(centres.groupBy("regime").pivot("sensor", list(MONITORED)).max("median"))
     ground = by_regime.where(f"regime = {GROUND_REGIME}").first()
     if ground is None:
-        return silver
+        return None
     shifts = by_regime.select("regime", *((F.lit(ground[s]) - F.col(s)).alias(f"{s}_shift") for s in MONITORED))
     # Rounding keeps a value that lands on a threshold from crossing it by a floating-point error.
     moved = {s: F.expr(f"IF({s}_shift != 0, round({s} + {s}_shift, 6), {s})") for s in MONITORED}

@@ -11,15 +11,13 @@ from spoolwatch.operators.health import engine_health
 from spoolwatch.policy import COMPARISONS, DEFAULT_POLICY, NORMAL, HealthPolicy, Rule
 from spoolwatch.schemas import MONITORED
 
-# Rules are configuration and become part of the query, so a table of them must be small.
-MAX_RULES = 10_000
-
 
 def load_policies(rules: DataFrame) -> dict[str, HealthPolicy]:
-    """One policy per ``rule_set`` of a table of rules. Rules that can match nothing are left out."""
-    rows = rules.orderBy("priority", "rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a table of rules may hold at most {MAX_RULES} rows")
+    """One policy per ``rule_set`` of a table of rules. Rules that can match nothing are left out.
+
+    Rules are configuration: all of them are read and become part of the query.
+    """
+    rows = rules.orderBy("priority", "rule_id").collect()
     sets: dict[str, list[Rule]] = {row.rule_set: [] for row in rows}
     for row in rows:
         if row.sensor in MONITORED and row.comparison in COMPARISONS:
@@ -58,20 +56,24 @@ def backtest(silver: DataFrame, policies: Mapping[str, HealthPolicy]) -> DataFra
 
 
 def regime_adjusted_health(silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Each known engine's status as it is, and as it would be if the thresholds allowed for the operating regime."""
-    adjusted = engine_health(at_ground_level(silver), policy).selectExpr(
+    """Each known engine's status as it is, and as it would be if the thresholds allowed for the operating regime.
+
+    Without any reading from ground running there is nothing to adjust to, and the adjusted columns are null.
+    """
+    grounded = at_ground_level(silver)
+    adjusted = engine_health(silver.limit(0) if grounded is None else grounded, policy).selectExpr(
         "engine_id", "total_anomaly_count AS adjusted_anomaly_count", "health_status AS adjusted_status"
     )
     fixed = engine_health(silver, policy).select("engine_id", "total_records", "total_anomaly_count", "health_status")
-    return fixed.join(adjusted, "engine_id")
+    return fixed.where("engine_id IS NOT NULL").join(adjusted, "engine_id", "left")
 
 
 def overlap_by_regime(silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY) -> DataFrame:
     """Which rules fire together in each regime, and so what the first-match label hides."""
-    fired = {label: F.lit(False) for label in policy.anomaly_labels}
-    for rule in policy.rules:
-        if rule.label in fired:
-            fired[rule.label] |= rule.matches()
+    fired = {
+        label: F.greatest(F.lit(False), *(rule.matches() for rule in policy.rules if rule.label == label))
+        for label in policy.anomaly_labels
+    }
     in_regime = F.sum("reading_count").over(Window.partitionBy("regime"))
     return (
         silver.groupBy(regime().alias("regime"), *(flag.alias(label.lower()) for label, flag in fired.items()))

@@ -67,10 +67,8 @@ class HealthPolicy:
 
     def label(self) -> Column:
         """The label of the first rule that a reading matches, or ``NORMAL``."""
-        label = F.lit(NORMAL)
-        for rule in reversed(self.rules):
-            label = F.call_function("if", rule.matches(), F.lit(rule.label), label)
-        return label
+        # Flat, so that any number of rules parses. Unlike a CASE, it never becomes a Parquet filter that misses NaN.
+        return F.coalesce(*(F.when(rule.matches(), rule.label) for rule in self.rules), F.lit(NORMAL))
 
     def is_anomaly(self) -> Column:
         """Whether a reading's label is other than ``NORMAL``; never null."""

@@ -64,6 +64,8 @@ def test_means_are_exact_on_decimal_forms(spark):
     rng = Random(3)
     groups = [[1.005], [-1.005], [642.1, 642.11], [0.1, 0.2, 0.015], [99999.995, 99999.995]]
     groups += [[round(rng.uniform(-700, 700), rng.choice([1, 2, 3, 9])) for _ in range(2)] for _ in range(300)]
+    groups += [[100000093.86, 100000028.35], [1e19, 0.015, -1e19], [-1e8, 0.01]]
+    groups += [[round(rng.uniform(-1, 9) * 10 ** rng.randint(8, 12), 2) for _ in range(2)] for _ in range(300)]
     readings = [reading(engine, rpm_sensor=value) for engine, values in enumerate(groups) for value in values]
     means = (sum(Decimal(repr(value)) for value in values) / len(values) for values in groups)
     expected = [float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)) for mean in means]
