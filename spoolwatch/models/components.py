@@ -15,15 +15,15 @@ _SCHEMA = "component_no INT, sensor_no INT, loading DOUBLE, explained_share DOUB
 def principal_components(records: DataFrame, count: int = 2) -> DataFrame:
     """The leading eigenvectors of the sensors' correlations, once each regime's own level is removed.
 
-    Spark reduces the complete records to one 21 by 21 matrix. Sensors that never vary within a regime, or whose
-    variance overflows, are left out, and each vector is signed so that its largest entry is positive.
+    Spark reduces the complete records to one 21 by 21 matrix. Sensors that never vary within a regime are left
+    out, and each vector is signed so that its largest entry is positive.
     """
     scatter = pooled_scatter(comoments(in_regime(records), "regime", SENSORS, complete_only=True), len(SENSORS))
-    kept = np.flatnonzero((scatter.diagonal() > 0) & np.isfinite(scatter.diagonal()))
+    kept = np.flatnonzero(scatter.diagonal() > 0)
     if len(kept) < count:
         return empty_table(records.sparkSession, _SCHEMA)
     spread = np.sqrt(scatter.diagonal()[kept])
-    values, vectors = np.linalg.eigh(scatter[np.ix_(kept, kept)] / np.outer(spread, spread))
+    values, vectors = np.linalg.eigh((scatter[np.ix_(kept, kept)] / np.outer(spread, spread)).astype(float))
     leading = vectors.T[::-1][:count]
     signs = np.sign(leading[np.arange(count), np.abs(leading).argmax(axis=1)])
     loadings = {

@@ -1,5 +1,6 @@
 """Discover the operating conditions from the three settings alone."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -7,15 +8,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolwatch.functions.numbers import regime
+from spoolwatch.functions.numbers import is_finite, regime
 from spoolwatch.scaling.ranking import top
 from spoolwatch.schemas import SETTINGS
 from spoolwatch.sources.storage import materialize, materialize_and_measure
 
 Centre = Sequence[float]
 
-# A setting beyond this counts as infinite, because its squared distances would overflow.
-_LARGEST = 1e140
+# Points are measured in a unit that keeps them below 2 ** 950, so that their sums cannot overflow.
+_LARGEST_EXPONENT = 950
+
+# MLlib squares its input. It only proposes the first centres, so it may see farther points at this distance.
+_FARTHEST_START = 1e140
 
 _CENTRES = [f"centre_{number}" for number in range(1, len(SETTINGS) + 1)]
 
@@ -26,8 +30,10 @@ def cluster_conditions(silver: DataFrame, clusters: int = 6, seed: int = 1) -> D
     Equal settings become one weighted point. MLlib finds the centres; exact passes then refill any empty
     cluster and go on until every point is nearest to the mean of its own cluster.
     """
-    points = silver.where(" AND ".join(f"abs({s}) < {_LARGEST}" for s in SETTINGS)).groupBy(*SETTINGS).count()
-    points, distinct = materialize_and_measure(points, F.count("*"))
+    points = silver.where(is_finite(*SETTINGS)).groupBy(*SETTINGS).count()
+    points, distinct, largest = materialize_and_measure(points, F.count("*"), F.max(F.greatest(*map(F.abs, SETTINGS))))
+    unit = 2.0 ** max(math.frexp(largest or 0)[1] - _LARGEST_EXPONENT, 0)
+    points = points.withColumns({setting: F.col(setting) / unit for setting in SETTINGS})
     centres = _first_centres(points, distinct, clusters, seed)
     seen = set()
     while True:
@@ -41,13 +47,16 @@ def cluster_conditions(silver: DataFrame, clusters: int = 6, seed: int = 1) -> D
         if len(found) < min(clusters, distinct):
             centres.append(max(row.farthest for row in found)[1:])
     ranked = top(summary, _CENTRES, clusters).withColumnRenamed("rank_no", "cluster_no")
-    return ranked.select("cluster_no", *_CENTRES, "reading_count", "squared_error")
+    error = (F.col("squared_error") * unit**2).alias("squared_error")
+    return ranked.select("cluster_no", *((F.col(c) * unit).alias(c) for c in _CENTRES), "reading_count", error)
 
 
 def _first_centres(points: DataFrame, distinct: int, clusters: int, seed: int) -> list[Centre]:
     """MLlib's centres, unless they are a local optimum that merely rounding the first setting would beat."""
     if distinct <= clusters or clusters == 1:
         return points.select(*SETTINGS).take(clusters) or [(0.0,) * len(SETTINGS)]
+    pulled_in = {s: F.expr(f"greatest(-{_FARTHEST_START}D, least({s}, {_FARTHEST_START}D))") for s in SETTINGS}
+    points = points.withColumns(pulled_in)
     vectors = VectorAssembler(inputCols=list(SETTINGS), outputCol="features").transform(points)
     model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=200, tol=1e-9).fit(vectors)
     scatter = " + ".join(f"sum(count * {s} * {s}) - pow(sum(count * {s}), 2) / sum(count)" for s in SETTINGS)
@@ -58,12 +67,14 @@ def _first_centres(points: DataFrame, distinct: int, clusters: int, seed: int) -
 
 
 def _means() -> list[Column]:
-    return [F.expr(f"sum(count * {s}) / sum(count) AS {name}") for s, name in zip(SETTINGS, _CENTRES)]
+    means = (f"greatest(min({s}), least(max({s}), sum(count * {s}) / sum(count)))" for s in SETTINGS)
+    return [F.expr(mean).alias(name) for mean, name in zip(means, _CENTRES)]
 
 
 def _summarise(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Per nearest centre: its points' mean and error, a fingerprint of them, and the farthest one."""
-    errors = (" + ".join(f"pow({s} - {x}D, 2)" for s, x in zip(SETTINGS, centre)) for centre in centres)
+    offsets = ([f"{s} - {x}D" for s, x in zip(SETTINGS, centre)] for centre in centres)
+    errors = ("hypot(hypot({}, {}), {})".format(*offset) for offset in offsets)
     settings = ", ".join(SETTINGS)
     return (
         points.selectExpr("*", f"array({', '.join(errors)}) AS errors")
@@ -72,7 +83,7 @@ def _summarise(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
         .agg(
             *_means(),
             F.expr("sum(count) AS reading_count"),
-            F.expr("sum(count * error) AS squared_error"),
+            F.expr("sum(count * error * error) AS squared_error"),
             F.expr(f"bit_xor(xxhash64({settings})) AS members"),
             F.expr(f"max(struct(error, {settings})) AS farthest"),
         )

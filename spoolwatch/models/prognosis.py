@@ -22,18 +22,21 @@ _INVERSE_LINKS = {"poisson": "exp({})", "binomial": "1 / (1 + exp(-({})))"}
 # The training target fades over a few cycles around the horizon, which keeps a small fleet's model modest.
 _HORIZON_BLUR = 2
 
-# Training rows are pooled on a grid of this width, which is below the features' noise.
-_GRID = 0.02
+# A remaining life of more than so many typical lives is suspected of coming from a corrupt cycle number.
+_PLAUSIBLE_LIVES = 10
 
 
-def remaining_life(records: DataFrame, life_labels: DataFrame, longest: int = 1000) -> DataFrame:
-    """The cycles that each test unit is expected to run after its last record, by Poisson regression.
+def remaining_life(records: DataFrame, life_labels: DataFrame) -> DataFrame:
+    """The cycles that each test unit is expected to run after its last record, by robust Poisson regression.
 
-    Wear says nothing about a life of more than ``longest`` cycles, so longer ones are learned as that many. A
-    corrupt cycle number then cannot derail the fit.
+    Every record is learned as it is, but its weight falls with the square of how far its target exceeds what is
+    plausible for this fleet. A corrupt cycle number therefore cannot derail the fit.
     """
     features = _features(records)
-    predicted = _fit(features, f"least({_CYCLES_SEEN_AFTER}, {longest})", "poisson").alias("predicted_cycles")
+    failures = features.where(f"kind = '{TRAIN}' AND cycle = last_cycle")
+    typical_life = failures.selectExpr("greatest(percentile_approx(last_cycle, 0.5), 1)").first()[0]
+    weight = f"pow(greatest(({_CYCLES_SEEN_AFTER}) / {_PLAUSIBLE_LIVES * typical_life}, 1), -2)"
+    predicted = _fit(features, _CYCLES_SEEN_AFTER, "poisson", weight).alias("predicted_cycles")
     return (
         features.where(f"kind = '{TEST}' AND cycle = last_cycle")
         .join(life_labels, list(UNIT_KEY), "left")
@@ -56,21 +59,15 @@ def _features(records: DataFrame) -> DataFrame:
     return materialize(trends.withColumn("log_age", F.expr("log10(greatest(cycle, 1))")))
 
 
-def _fit(features: DataFrame, target: str, family: str) -> Column:
-    """Fit on the train units; the prediction is an expression that stays within the targets seen.
-
-    The solver makes many passes, so it gets one weighted row per grid cell in place of the records.
-    """
-    cells = (
-        features.where(f"kind = '{TRAIN}'")
-        .groupBy(*(F.expr(f"rint({name} / {_GRID}) * {_GRID} AS {name}") for name in _FEATURES))
-        .agg(F.expr(f"avg({target}) AS label"), F.count("*").alias("records"))
-    )
-    cells, lowest, highest = materialize_and_measure(cells, F.min("label"), F.max("label"))
+def _fit(features: DataFrame, target: str, family: str, weight: str = "1") -> Column:
+    """Fit on the records of the train units; the prediction is an expression that stays within the targets seen."""
+    training = features.where(f"kind = '{TRAIN}'")
+    training = training.selectExpr(*_FEATURES, f"double({target}) AS label", f"double({weight}) AS weight")
+    training, lowest, highest = materialize_and_measure(training, F.min("label"), F.max("label"))
     if lowest == highest:
         return F.lit(lowest or 0.0)
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells)
-    model = GeneralizedLinearRegression(family=family, weightCol="records", regParam=1e-5, tol=1e-2).fit(vectors)
-    terms = (f"{weight}D * {name}" for name, weight in zip(_FEATURES, model.coefficients))
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
+    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-5, tol=1e-2).fit(vectors)
+    terms = (f"{slope}D * {name}" for name, slope in zip(_FEATURES, model.coefficients))
     mean = _INVERSE_LINKS[family].format(" + ".join([f"{model.intercept}D", *terms]))
     return F.expr(f"greatest({lowest}D, least({highest}D, {mean}))")

@@ -66,11 +66,12 @@ def _trailing_means(unit: WindowSpec) -> dict[str, Column]:
 
 
 def _sensor_weights(scatter: np.ndarray) -> list[float]:
-    """Least-squares weights for the last column; zero for sensors that never vary or that overflow."""
+    """Least-squares weights for the last column; zero for sensors that never vary."""
     spread = np.sqrt(scatter.diagonal()[:-1])
-    used = np.flatnonzero((spread > 0) & np.isfinite(spread))
+    used = np.flatnonzero(spread > 0)
     correlation = scatter[np.ix_(used, used)] / np.outer(spread[used], spread[used])
-    scaled = np.linalg.solve(correlation + _RIDGE * np.eye(len(used)), scatter[used, -1] / spread[used])
+    with_target = scatter[used, -1] / spread[used]
+    scaled = np.linalg.solve(correlation.astype(float) + _RIDGE * np.eye(len(used)), with_target.astype(float))
     weights = np.zeros(len(spread))
     weights[used] = scaled / spread[used]
     return weights.tolist()

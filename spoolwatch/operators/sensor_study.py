@@ -52,7 +52,7 @@ def sensor_correlations(records: DataFrame) -> DataFrame:
             "a + 1 AS sensor_a",
             "b + 1 AS sensor_b",
             "n AS pair_count",
-            f"IF(varies, greatest(-1, least(1, {correlation})), NULL) AS correlation",
+            f"IF(varies, IF(abs({correlation}) > 1, sign({correlation}), {correlation}), NULL) AS correlation",
         )
     )
 

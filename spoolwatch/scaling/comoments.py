@@ -1,7 +1,8 @@
 """Means, variances and covariances of many columns per group, in one pass.
 
 Twenty-one columns make hundreds of pairs, too many for generated aggregation code, so each task reduces its
-rows with matrix products and Spark merges the tasks' summaries.
+rows with matrix products and Spark merges the tasks' summaries. Values are scaled by powers of two before they are
+squared, so that no finite input overflows; within a task, long doubles hold the unscaled sums.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _GROUPS_IN_MEMORY = 1000
 _SUMMARY_SCHEMA = """
     key BIGINT, a INT, b INT, n DOUBLE, product DOUBLE,
-    mean_a DOUBLE, square_a DOUBLE, low_a DOUBLE, high_a DOUBLE,
-    mean_b DOUBLE, square_b DOUBLE, low_b DOUBLE, high_b DOUBLE
+    mean_a DOUBLE, square_a DOUBLE, low_a DOUBLE, high_a DOUBLE, exponent_a INT,
+    mean_b DOUBLE, square_b DOUBLE, low_b DOUBLE, high_b DOUBLE, exponent_b INT
 """
 
 
@@ -32,12 +33,16 @@ def comoments(rows: DataFrame, group: str, columns: Sequence[str], *, complete_o
     """One row per group and pair of column numbers ``a <= b``, from 0, over the rows that have both values.
 
     ``group`` is a non-null integer. ``n`` counts the rows; ``mean_a`` and ``mean_b`` are their means;
-    ``square_a``, ``square_b`` and ``product`` are sums of products of distances from those means; ``varies``
-    tells whether both columns take more than one value. With ``complete_only``, rows that lack any value are skipped.
+    ``square_a``, ``square_b`` and ``product`` are sums of products of distances from those means, measured in
+    units of two to the powers ``exponent_a`` and ``exponent_b``; ``varies`` tells whether both columns take more
+    than one value. With ``complete_only``, rows that lack any value are skipped.
     """
     summarise = partial(_summarise, complete_only=complete_only)
     summaries = rows.selectExpr(f"bigint({group})", *columns).mapInArrow(summarise, _SUMMARY_SCHEMA)
     pair = Window.partitionBy("key", "a", "b")
+    to_a, to_b = (F.pow(2.0, F.col(f"exponent_{side}") - F.max(f"exponent_{side}").over(pair)) for side in "ab")
+    factors = {"mean_a": to_a, "mean_b": to_b, "square_a": to_a * to_a, "square_b": to_b * to_b, "product": to_a * to_b}
+    summaries = summaries.withColumns({name: F.col(name) * factor for name, factor in factors.items()})
     total = F.sum("n").over(pair)
     shifts = {
         f"shift_{side}": F.col(f"mean_{side}") - F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), total)
@@ -48,8 +53,10 @@ def comoments(rows: DataFrame, group: str, columns: Sequence[str], *, complete_o
         .groupBy("key", "a", "b")
         .agg(
             F.expr("bigint(sum(n)) AS n"),
-            F.expr("try_divide(sum(n * mean_a), sum(n)) AS mean_a"),
-            F.expr("try_divide(sum(n * mean_b), sum(n)) AS mean_b"),
+            F.expr("try_divide(sum(n * mean_a), sum(n)) * pow(2, max(exponent_a)) AS mean_a"),
+            F.expr("try_divide(sum(n * mean_b), sum(n)) * pow(2, max(exponent_b)) AS mean_b"),
+            F.expr("max(exponent_a) AS exponent_a"),
+            F.expr("max(exponent_b) AS exponent_b"),
             F.expr("sum(square_a + n * shift_a * shift_a) AS square_a"),
             F.expr("sum(square_b + n * shift_b * shift_b) AS square_b"),
             F.expr("sum(product + n * shift_a * shift_b) AS product"),
@@ -60,13 +67,21 @@ def comoments(rows: DataFrame, group: str, columns: Sequence[str], *, complete_o
 
 
 def pooled_scatter(moments: DataFrame, size: int) -> np.ndarray:
-    """The matrix of centred products, added over all groups. Constant columns give exact zeros."""
-    scatter = np.zeros((size, size))
-    for a, b, product in moments.where("varies").groupBy("a", "b").sum("product").collect():
-        scatter[a, b] = scatter[b, a] = product
+    """The matrix of centred products, added over all groups, as long doubles. Constant columns give exact zeros."""
+    exponent = F.expr("exponent_a + exponent_b")
+    products = moments.where("varies").withColumn("common", F.max(exponent).over(Window.partitionBy("a", "b")))
+    total = F.sum(F.col("product") * F.pow(2.0, exponent - F.col("common")))
+    scatter = np.zeros((size, size), np.longdouble)
+    for a, b, common, product in products.groupBy("a", "b", "common").agg(total).collect():
+        scatter[a, b] = scatter[b, a] = np.ldexp(np.longdouble(product), common)
     return scatter
 
 
+def _exponents(largest: np.ndarray) -> np.ndarray:
+    """For each magnitude, the power of two just below it."""
+    return np.frexp(np.maximum(largest, np.finfo(float).tiny))[1] - 1
+
+
 class _Summary(NamedTuple):
     """Square matrices whose entry ``[a, b]`` describes column ``a`` on the rows that have ``a`` and ``b``."""
 
@@ -82,9 +97,11 @@ class _Summary(NamedTuple):
         """Summarise rows that all lack the same columns."""
         present = ~np.isnan(values[0])
         both = np.outer(present, present)
-        mean = values[0] + (values - values[0]).mean(axis=0)
-        centred = values - mean
-        product = centred.T @ centred
+        units = np.ldexp(1.0, _exponents(np.abs(values).max(axis=0)))
+        scaled = values / units
+        mean = scaled[0] + (scaled - scaled[0]).mean(axis=0)
+        centred, units = scaled - mean, units.astype(np.longdouble)
+        mean, product = mean * units, centred.T @ centred * np.outer(units, units)
         return cls(
             n=np.where(both, float(len(values)), 0.0),
             product=np.where(both, product, 0.0),
@@ -111,10 +128,14 @@ class _Summary(NamedTuple):
     def to_rows(self, key: int) -> pa.RecordBatch:
         """One row per pair of columns."""
         a, b = (index.astype(np.int32) for index in np.triu_indices(len(self.n)))
-        columns = {"key": np.full(len(a), key), "a": a, "b": b, "n": self.n[a, b], "product": self.product[a, b]}
+        exponent = _exponents(np.maximum(-self.low, self.high))
+        unit = np.ldexp(np.longdouble(1), exponent)
+        scaled = self.product / (unit * unit.T), self.mean / unit, self.square / unit**2
+        product, mean, square = (matrix.astype(float) for matrix in scaled)
+        sided = {"mean": mean, "square": square, "low": self.low, "high": self.high, "exponent": exponent}
+        columns = {"key": np.full(len(a), key), "a": a, "b": b, "n": self.n[a, b], "product": product[a, b]}
         for side, entries in (("a", (a, b)), ("b", (b, a))):
-            for name in ("mean", "square", "low", "high"):
-                columns[f"{name}_{side}"] = getattr(self, name)[entries]
+            columns |= {f"{name}_{side}": matrix[entries] for name, matrix in sided.items()}
         return pa.RecordBatch.from_pydict(columns)
 
 

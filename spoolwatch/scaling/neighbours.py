@@ -1,9 +1,10 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-1. Points are laid along a space-filling curve. Those next to a point on the curve give it a radius within
-   which enough neighbours are known to lie.
-2. Each point joins just the grid cells that this radius touches, on a grid about as fine as the radius.
-   Dense areas get fine grids, so the candidates per point do not grow with the number of points.
+1. Points are laid along five shifted space-filling curves. Two near points can be far apart on one curve but hardly
+   on all, so those next to a point on any of them give it a radius that is barely wider than it must be.
+2. Each point joins just the grid cells that the ball of this radius touches, on a grid about as fine as the radius.
+   Dense areas get fine grids, so a typical point meets a steady number of others. An isolated point, to which a
+   whole crowd is about equally near, meets that crowd.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from spoolwatch.sources.storage import materialize, materialize_and_measure
 # The curve has room for four coordinates of 15 bits each.
 _CURVE_DIMENSIONS = 4
 _CURVE_STEPS = 2**15
+_CURVES = _CURVE_DIMENSIONS + 1
 
 # Cells are 2 ** level wide. The top level has one cell, for points that got no finite radius.
 _FINEST_LEVEL = -30
@@ -32,6 +34,19 @@ def nearest_neighbours(
     ``name`` identifies a point within its group. ``resolution`` is about the smallest difference between
     coordinates that is worth telling apart; it affects speed only.
     """
+    within_radius = (
+        candidate_pairs(points, group, name, coordinates, count, resolution)
+        .withColumn("distance", F.expr(_distance(coordinates, "spot")))
+        .where(f"peer != {name} AND distance <= radius")
+        .select(group, name, "peer", "distance")
+    )
+    return top_per_group(within_radius, [group, name], ["distance", "peer"], count)
+
+
+def candidate_pairs(
+    points: DataFrame, group: str, name: str, coordinates: Sequence[str], count: int, resolution: float
+) -> DataFrame:
+    """Each point and its ``radius``, with every ``peer`` and its ``spot`` in the cells that the radius reaches."""
     points, total = materialize_and_measure(points.select(group, name, *coordinates), F.count("*"))
     points = materialize(_with_radius(points, group, name, coordinates, count, resolution))
     cells = [f"cell_{c}" for c in coordinates]
@@ -40,6 +55,12 @@ def nearest_neighbours(
     for c, cell in zip(coordinates, cells):
         touched = f"sequence({_cell(f'{c} - radius')}, {_cell(f'{c} + radius')})"
         probes = probes.withColumn(cell, F.explode(F.expr(touched)))
+    # In four dimensions most cells of a box lie outside its ball. Cell numbers too large for a double are not judged.
+    gaps = (
+        f"IF(abs(double({cell})) < 1e15, greatest(abs({c} / pow(2, level) - {cell} - 0.5D) - 0.500001D, 0D), 0D)"
+        for c, cell in zip(coordinates, cells)
+    )
+    probes = probes.where(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) <= radius / pow(2, level)")
 
     # Ties go to the lowest name, so later points on the same spot can never be chosen.
     eligible = top_per_group(points.drop("radius", "level"), [group, *coordinates], [name], count + 1)
@@ -53,13 +74,7 @@ def nearest_neighbours(
     # The wide cell of an isolated point can hold a whole group.
     keys = [group, "level", *cells]
     small = total <= group_limit(points)
-    candidates = probes.join(peers.hint("merge"), keys) if small else tiled_join(probes, peers, keys)
-    within_radius = (
-        candidates.withColumn("distance", F.expr(_distance(coordinates, "spot")))
-        .where(f"peer != {name} AND distance <= radius")
-        .select(group, name, "peer", "distance")
-    )
-    return top_per_group(within_radius, [group, name], ["distance", "peer"], count)
+    return probes.join(peers.hint("merge"), keys) if small else tiled_join(probes, peers, keys)
 
 
 def _distance(coordinates: Sequence[str], other: str) -> str:
@@ -74,20 +89,26 @@ def _with_radius(
     points: DataFrame, group: str, name: str, coordinates: Sequence[str], count: int, resolution: float
 ) -> DataFrame:
     # Reading binary digits as hexadecimal ones spreads them four bits apart, ready to be interleaved.
+    steps = (f"(pmod(floor({c} / {resolution}D), {_CURVE_STEPS}) + shift) % {_CURVE_STEPS}" for c in coordinates)
     curve = " | ".join(
-        f"shiftleft(bigint(conv(bin(pmod(floor({c} / {resolution}D), {_CURVE_STEPS})), 16, 10)), {shift})"
-        for shift, c in enumerate(coordinates[:_CURVE_DIMENSIONS])
+        f"shiftleft(bigint(conv(bin({step}), 16, 10)), {bit})" for bit, step in zip(range(_CURVE_DIMENSIONS), steps)
     )
-    along_curve = Window.partitionBy(group, "stretch").orderBy("curve", name).rowsBetween(-3 * count, 3 * count)
+    shifts = F.lit([number * _CURVE_STEPS // _CURVES for number in range(_CURVES)])
+    along_curve = Window.partitionBy(group, "shift", "stretch").orderBy("curve", name)
+    nearby = F.collect_list(F.struct(name, *coordinates)).over(along_curve.rowsBetween(-2 * count, 2 * count))
+    met = f"transform(nearby, spot -> struct({_distance(coordinates, 'spot')} AS distance, spot.{name}))"
     # The nearest of these is the point itself. The margin keeps rounding from losing a cell.
-    distances = f"sort_array(transform(nearby, spot -> {_distance(coordinates, 'spot')}))"
-    radius = f"coalesce(get({distances}, {count}) * (1 + 1e-9), double('inf'))"
-    level = f"int(least(greatest(ceil(log2(1.5 * radius)), {_FINEST_LEVEL}), {_TOP_LEVEL}))"
+    radius = f"coalesce(get(nearest.distance, {count}) * (1 + 1e-9), double('inf'))"
+    level = f"int(least(greatest(ceil(log2(radius)), {_FINEST_LEVEL}), {_TOP_LEVEL}))"
     return (
-        points.withColumn("curve", F.expr(curve))
-        .repartitionByRange(group, "curve", name)
+        points.withColumn("shift", F.explode(shifts))
+        .withColumn("curve", F.expr(curve))
+        .repartitionByRange(group, "shift", "curve", name)
         .withColumn("stretch", F.spark_partition_id())
-        .withColumn("nearby", F.collect_list(F.struct(*coordinates)).over(along_curve))
+        .withColumn("nearby", nearby)
+        .withColumn("nearest", F.expr(f"slice(sort_array({met}), 1, {count + 1})"))
+        .groupBy(group, name, *coordinates)
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(nearest)))) AS nearest"))
         .selectExpr(group, name, *coordinates, f"{radius} AS radius")
         .withColumn("level", F.expr(level))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spoolwatch.scaling.comoments import comoments
 from spoolwatch.scaling.iteration import Iteration, settle
 from spoolwatch.scaling.lookup import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, lookup, tiled_join
-from spoolwatch.scaling.neighbours import nearest_neighbours
+from spoolwatch.scaling.neighbours import candidate_pairs, nearest_neighbours
 from spoolwatch.scaling.ordered import consecutive_runs, look_back, running
 from spoolwatch.scaling.quantiles import medians, weighted_quantiles
 from tests.builders import table_of
@@ -120,7 +120,8 @@ def test_comoments_are_precise_far_from_zero_and_use_pairwise_rows(spark):
     values = pd.DataFrame(rng.normal(size=(600, 3)), columns=list("xyz")).mask(rng.random((600, 3)) < 0.2)
     rows = [(1, *(None if np.isnan(v) else v + 1e6 for v in row)) for row in values.to_numpy()]
     table = table_of(spark, "key BIGINT, x DOUBLE, y DOUBLE, z DOUBLE", rows).repartition(4)
-    result = comoments(table, "key", list("xyz")).selectExpr("a", "b", "product / (n - 1)")
+    covariance = "product * pow(2, exponent_a + exponent_b) / (n - 1)"
+    result = comoments(table, "key", list("xyz")).selectExpr("a", "b", covariance)
     assert_same_rows(result, [(a, b, values.cov().iat[a, b]) for a in range(3) for b in range(a, 3)])
 
 
@@ -139,3 +140,11 @@ def test_neighbours_are_exact_among_copies_outliers_and_tiny_groups(spark, with_
             others = sorted((d, peer) for peer, d in enumerate(np.linalg.norm(spots - spot, axis=1)) if peer != name)
             expected += [(group, name, peer, d, rank) for rank, (d, peer) in enumerate(others[:4], start=1)]
     assert_same_rows(rows_of(found), expected)
+
+
+def test_candidates_per_point_stay_level_as_the_points_grow_tenfold(spark):
+    def per_point(size):
+        points = spark.range(0, size, 1, 4).selectExpr("0 AS part", "id", *(f"randn({n}) AS x{n}" for n in range(4)))
+        return candidate_pairs(points, "part", "id", points.columns[2:], 5, 0.001).count() / size
+
+    assert per_point(20_000) < 1.2 * per_point(2000) < 200
