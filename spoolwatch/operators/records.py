@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ TELEMETRY_KINDS = (TEST, TRAIN)
 ID_STRIDE = 1000
 INGEST_CAP = 50_000
 
+# A capped ingest first counts the records of so many files, and then of so many times more in each step.
+_FIRST_FILES, _WIDENING = 16, 8
+
 IS_RECORD = r"line RLIKE r'\S'"
 
 # Most lines hold only plain decimals and blanks, and are too short for a number that overflows.
@@ -89,10 +93,11 @@ def first_lines(files: DataFrame, lines: DataFrame, count: int = INGEST_CAP) ->
     """The lines of the first ``count`` records in file and line order, numbered by ``record_no``.
 
     A top-k would send ``count`` lines from every task to one. Here the records are counted per block of
-    lines instead, and only the blocks that start before the cap are read again and numbered.
+    lines instead, and only the blocks that start before the cap are read again and numbered. Files far beyond
+    the cap are not read at all.
     """
     blocked = lines.where(IS_RECORD).withColumn("block", F.expr(block_of("line_no")))
-    sizes = blocked.groupBy("file_id", "block").count().join(telemetry_files(files), "file_id", "left_semi")
+    sizes = _block_sizes(telemetry_files(files).select("file_id"), blocked, count)
     reached = running(sizes, [], "struct(file_id, block)", {"end": (F.sum, "count")}, block=block_of("file_id"))
     needed = reached.selectExpr("file_id", "block", "end - count AS before").where(f"before < {count}")
     needed, last_file, size = materialize_and_measure(needed, F.max("file_id"), total_bytes(needed))
@@ -106,6 +111,21 @@ def first_lines(files: DataFrame, lines: DataFrame, count: int = INGEST_CAP) ->
     )
 
 
+def _block_sizes(listed: DataFrame, blocked: DataFrame, wanted: int) -> DataFrame:
+    """Count the records per block over ever wider ranges of files, until there are enough or the files run out."""
+    counted, file_count, not_counted = [], _FIRST_FILES, F.lit(True)
+    while True:
+        files = listed.where(not_counted).orderBy("file_id").limit(file_count)
+        first, last, taken = files.selectExpr("min(file_id)", "max(file_id)", "count(*)").first()
+        sizes = blocked.where(F.col("file_id").between(first, last)).groupBy("file_id", "block").count()
+        sizes, records = materialize_and_measure(sizes.join(listed, "file_id", "left_semi"), F.sum("count"))
+        counted.append(sizes)
+        wanted -= records or 0
+        if wanted <= 0 or taken < file_count:
+            return reduce(DataFrame.union, counted)
+        file_count, not_counted = _WIDENING * file_count, F.col("file_id") > last
+
+
 def corrected_records(records: DataFrame) -> DataFrame:
     """One record per unit and cycle: a later line corrects an earlier one. Records without a key go."""
     key = [*UNIT_KEY, "cycle"]

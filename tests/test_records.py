@@ -6,7 +6,7 @@ import pytest
 
 from spoolwatch.operators.records import engine_records, first_lines, parse_lines
 from tests import plain
-from tests.builders import file, frame, line, numbered
+from tests.builders import add_file, file, frame, line, numbered
 from tests.comparison import assert_same_rows
 
 # Made up for the test: spellings that are numbers, and ones that only a lax parser would take for numbers.
@@ -45,3 +45,12 @@ def test_cap_counts_records_in_file_and_line_order(spark, cap):
     capped = first_lines(files, frame(spark, "raw_lines", reversed(rows)), cap)
     expected = [(number, *record) for number, record in enumerate(records[:cap], start=1)]
     assert_same_rows(capped.select("record_no", "file_id", "line_no"), expected)
+
+
+@pytest.mark.parametrize(("cap", "last_read"), [(3, 16), (20, 144), (500, 200)])
+def test_cap_reads_only_as_many_files_as_it_needs(spark, tmp_path, cap, last_read):
+    for ids in (range(1, 17), range(17, 145), range(145, 201)):
+        add_file(tmp_path, "raw_lines", [row for file_id in ids for row in numbered(file_id, ["1"])])
+    guarded = f"IF(file_id > {last_read}, raise_error('read too far'), line) AS line"
+    lines = spark.read.parquet(str(tmp_path)).selectExpr("file_id", "line_no", guarded)
+    assert first_lines(frame(spark, "source_files", map(file, range(1, 201))), lines, cap).count() == min(cap, 200)
