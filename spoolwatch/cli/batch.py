@@ -10,14 +10,15 @@ from spoolwatch.operators.daily import describe_days
 from spoolwatch.operators.reports import gold_preview
 from spoolwatch.plans import maintenance
 from spoolwatch.plans.chain import Warehouse, catch_up_and_compare, files_to_gold
-from spoolwatch.plans.dashboard import refresh_reports
+from spoolwatch.plans.dashboard import refresh_reports, serve_reports
 from spoolwatch.plans.incremental import IncrementalGold
 from spoolwatch.plans.publish import publish_files, require_sound_lines, validate_files
 from spoolwatch.plans.refresh import read_gold, refresh_gold
+from spoolwatch.plans.retention import Archive
 from spoolwatch.plans.upsert import load_keyed_silver, merge_messages
 from spoolwatch.queries.catalogue import all_queries
 from spoolwatch.schemas import SILVER
-from spoolwatch.sources.tables import create_table, read_silver, read_table
+from spoolwatch.sources.tables import create_table, read_silver, read_table, require_apart
 from spoolwatch.sources.topics import open_topic
 
 
@@ -38,7 +39,7 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Check silver, rebuild gold and verify it."""
-    refresh_gold(spark, args.silver, args.gold, policy_of(spark, args))
+    refresh_gold(spark, args.silver, args.gold, policy_of(spark, args), archive=_archive(spark, args))
     _show(gold_preview(read_gold(spark, args.gold)))
 
 
@@ -50,22 +51,26 @@ def merge_days(spark: SparkSession, args: Namespace) -> None:
 
 
 def reports(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild gold and write the nine dashboard reports."""
+    """Rebuild gold, unless told to take it as stored, and write the nine dashboard reports."""
     policy = policy_of(spark, args)
-    refresh_gold(spark, args.silver, args.gold, policy)
-    _show(refresh_reports(spark, args.silver, args.gold, args.output, policy, args.engine))
+    if args.stored:
+        _show(serve_reports(spark, args.silver, args.gold, args.output, policy, args.engine))
+    else:
+        refresh_gold(spark, args.silver, args.gold, policy, archive=_archive(spark, args))
+        _show(refresh_reports(spark, args.silver, args.gold, args.output, policy, args.engine, gold_is_current=True))
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Append new messages to silver, refresh gold and show the engines whose status changed."""
-    changes = catch_up_and_compare(spark, open_topic(spark, args.topic), _warehouse(args), policy_of(spark, args))
+    topic = open_topic(spark, args.topic)
+    changes = catch_up_and_compare(spark, topic, _warehouse(spark, args), policy_of(spark, args))
     _show(changes.where("health_status IS DISTINCT FROM previous_status"))
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Take text files through the topic and silver to a verified gold table."""
     files, lines = delivery_of(spark, args, numbered=False)
-    gold = files_to_gold(files, lines, open_topic(spark, args.topic), _warehouse(args), policy_of(spark, args))
+    gold = files_to_gold(files, lines, open_topic(spark, args.topic), _warehouse(spark, args), policy_of(spark, args))
     _show(gold_preview(gold))
 
 
@@ -83,10 +88,17 @@ def relabel(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of silver with one folder per day and few, large files."""
+    require_apart(spark, args.silver, args.output)
     compacted = maintenance.compact_silver(read_silver(spark, args.silver), args.output)
     _show(describe_days(compacted).orderBy("processed_date", ascending=False))
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move the old days of a compacted silver table to its archive."""
+    days = Archive(spark, args.archive).take_expired(args.silver, args.keep_days, policy_of(spark, args))
+    print(f"archived {len(days)} days")
+
+
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the topic into a keyed table, which is first loaded from silver if it is new."""
     table = load_keyed_silver(read_silver(spark, args.silver), args.output)
@@ -109,8 +121,12 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {function.__doc__}")
 
 
-def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(args.silver, args.gold, args.checkpoint)
+def _archive(spark: SparkSession, args: Namespace) -> Archive | None:
+    return Archive(spark, args.archive) if args.archive else None
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(args.silver, args.gold, args.checkpoint, _archive(spark, args))
 
 
 def _show(rows: DataFrame) -> None:
@@ -120,14 +136,15 @@ def _show(rows: DataFrame) -> None:
 COMMANDS = (
     Command(publish, ("manifest", "folder", "topic"), ("cap", "stride", "strict")),
     Command(validate, ("manifest", "folder", "output", "quarantine")),
-    Command(refresh, ("silver", "gold"), RULES),
+    Command(refresh, ("silver", "gold"), ("archive", *RULES)),
     Command(merge_days, ("silver", "gold"), ("before", *RULES)),
-    Command(reports, ("silver", "gold", "output"), ("engine", *RULES)),
-    Command(catch_up, ("topic", "silver", "gold", "checkpoint"), RULES),
-    Command(chain, ("manifest", "folder", "topic", "silver", "gold", "checkpoint"), RULES),
+    Command(reports, ("silver", "gold", "output"), ("stored", "archive", "engine", *RULES)),
+    Command(catch_up, ("topic", "silver", "gold", "checkpoint"), ("archive", *RULES)),
+    Command(chain, ("manifest", "folder", "topic", "silver", "gold", "checkpoint"), ("archive", *RULES)),
     Command(deduplicate, ("silver", "output", "quarantine")),
     Command(relabel, ("silver", "output"), RULES),
     Command(compact, ("silver", "output")),
+    Command(expire, ("silver", "archive"), ("keep-days", *RULES)),
     Command(upsert, ("silver", "topic", "output"), RULES),
     Command(query, ("name", "data"), ("output",)),
     Command(list_queries),

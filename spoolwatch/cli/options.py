@@ -23,6 +23,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "silver": {"help": "table of readings"},
     "gold": {"help": "table of health rows"},
+    "archive": {"help": "table of the readings that have left silver; gold then covers both"},
+    "keep-days": {"type": int, "default": 7, "help": "calendar days that stay in silver (default: %(default)s)"},
+    "stored": {"action": "store_true", "help": "use gold as it is stored, without a rebuild"},
     "output": {"help": "where the result is written"},
     "quarantine": {"help": "table for refused rows"},
     "checkpoint": {"help": "folder for the stream's progress"},

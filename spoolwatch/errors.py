@@ -7,6 +7,16 @@ class CheckError(Exception):
     outcome: str
 
 
+class FileMissingError(CheckError, FileNotFoundError):
+    """A listed telemetry file is absent or cannot be read."""
+
+    outcome = "FILE_MISSING"
+
+    def __init__(self, file_name: str, problem: str) -> None:
+        super().__init__(f"the listed file {file_name} {problem}")
+        self.file_name = file_name
+
+
 class MalformedLineError(CheckError, ValueError):
     """A telemetry file has a short line or a field that is no number."""
 

@@ -84,9 +84,10 @@ def engine_list(silver: DataFrame) -> DataFrame:
     return silver.select("engine_id").where(HAS_ENGINE).distinct().orderBy("engine_id")
 
 
-def temperature_trend(silver: DataFrame, engine_id: int | None = None) -> DataFrame:
-    """One engine's temperatures by cycle; by default those of the lowest id."""
-    chosen = silver.agg(F.min("engine_id")).scalar() if engine_id is None else F.lit(engine_id)
+def temperature_trend(silver: DataFrame, engine_id: int | None = None, engines: DataFrame | None = None) -> DataFrame:
+    """One engine's temperatures by cycle; by default those of the lowest id in ``engines``, or else in silver."""
+    lowest = (silver if engines is None else engines).agg(F.min("engine_id"))
+    chosen = lowest.scalar() if engine_id is None else F.lit(engine_id)
     readings = silver.where(F.col("engine_id") == chosen).select(*READING_KEY, "temperature_sensor")
     # The second sort key lets the sort split a cycle that was stored very many times.
     spread = readings.withColumn("origin", F.spark_partition_id())
@@ -108,17 +109,26 @@ def recent_readings(
 
 
 def dashboard(
-    gold: DataFrame, silver: DataFrame, policy: HealthPolicy = DEFAULT_POLICY, engine_id: int | None = None
+    gold: DataFrame,
+    silver: DataFrame,
+    policy: HealthPolicy = DEFAULT_POLICY,
+    engine_id: int | None = None,
+    *,
+    gold_is_current: bool = False,
 ) -> dict[str, DataFrame]:
-    """All nine reports by name. ``engine_id`` chooses the engine of the temperature trend."""
+    """All nine reports by name. ``engine_id`` chooses the engine of the temperature trend.
+
+    Gold that was just built from this silver knows the same engines, which saves two scans of silver.
+    """
+    engines = gold if gold_is_current else silver
     return {
         "fleet_totals": fleet_totals(gold),
         "health_distribution": health_distribution(gold),
         "health_table": health_table(gold),
         "anomaly_table": anomaly_table(gold, policy),
         "anomaly_series": anomaly_series(gold, policy),
-        "engine_list": engine_list(silver),
-        "temperature_trend": temperature_trend(silver, engine_id),
+        "engine_list": engine_list(engines),
+        "temperature_trend": temperature_trend(silver, engine_id, engines),
         "latest_snapshot": latest_snapshot(silver, policy),
         "recent_readings": recent_readings(silver, policy),
     }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spoolwatch.operators.health import compare_health
 from spoolwatch.plans.publish import publish_files
 from spoolwatch.plans.refresh import read_gold, refresh_gold
+from spoolwatch.plans.retention import Archive
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
 from spoolwatch.sources.storage import materialize
 from spoolwatch.sources.topics import Topic
@@ -16,11 +17,12 @@ from spoolwatch.streaming.sinks import StreamRun
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The locations of silver, of gold, and of the checkpoint of the stream that feeds silver."""
+    """The locations of silver, of gold, of the checkpoint of the stream that feeds silver, and silver's archive."""
 
     silver: str
     gold: str
     checkpoint: str
+    archive: Archive | None = None
 
 
 def catch_up(
@@ -29,7 +31,7 @@ def catch_up(
     """Append the topic's unconsumed messages to silver and refresh gold; returns gold as read back."""
     run = StreamRun.backlog(warehouse.checkpoint)
     start_consumer(topic.stream(), warehouse.silver, run, policy).awaitTermination()
-    refresh_gold(spark, warehouse.silver, warehouse.gold, policy)
+    refresh_gold(spark, warehouse.silver, warehouse.gold, policy, archive=warehouse.archive)
     return read_gold(spark, warehouse.gold, policy)
 
 

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spoolwatch.errors import GoldEmptyError
 from spoolwatch.operators.reports import dashboard
 from spoolwatch.plans.refresh import read_gold
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
@@ -20,10 +21,13 @@ def open_reports(
     gold_path: str,
     policy: HealthPolicy = DEFAULT_POLICY,
     engine_id: int | None = None,
+    *,
+    gold_is_current: bool = False,
 ) -> dict[str, DataFrame]:
     """The reports as lazy queries. A table that does not exist yet reads as empty."""
     gold = read_gold(spark, gold_path, policy, missing_ok=True)
-    return dashboard(gold, read_silver(spark, silver_path, missing_ok=True), policy, engine_id)
+    silver = read_silver(spark, silver_path, missing_ok=True)
+    return dashboard(gold, silver, policy, engine_id, gold_is_current=gold_is_current)
 
 
 def refresh_reports(
@@ -33,9 +37,11 @@ def refresh_reports(
     reports_path: str,
     policy: HealthPolicy = DEFAULT_POLICY,
     engine_id: int | None = None,
+    *,
+    gold_is_current: bool = False,
 ) -> DataFrame:
     """Replace one table per report under ``reports_path``, side by side; returns their sizes as written."""
-    reports = open_reports(spark, silver_path, gold_path, policy, engine_id)
+    reports = open_reports(spark, silver_path, gold_path, policy, engine_id, gold_is_current=gold_is_current)
     with ThreadPoolExecutor(len(reports)) as pool:
         writes = {
             name: pool.submit(inheritable_thread_target(spark)(replace_table), rows, f"{reports_path}/{name}")
@@ -44,6 +50,20 @@ def refresh_reports(
     return table_sizes({name: write.result() for name, write in writes.items()})
 
 
+def serve_reports(
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    reports_path: str,
+    policy: HealthPolicy = DEFAULT_POLICY,
+    engine_id: int | None = None,
+) -> DataFrame:
+    """Replace the reports from both tables as they are. Silver may be missing; without gold nothing is written."""
+    if read_gold(spark, gold_path, policy, missing_ok=True).isEmpty():
+        raise GoldEmptyError(f"gold is not available yet: {gold_path}")
+    return refresh_reports(spark, silver_path, gold_path, reports_path, policy, engine_id)
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each named ``report``."""
     sizes = (

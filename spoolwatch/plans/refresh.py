@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spoolwatch.errors import GoldEmptyError, SilverEmptyError, SilverMissingError
 from spoolwatch.functions.times import clock
 from spoolwatch.operators.health import engine_health, gold_schema
+from spoolwatch.plans.retention import Archive
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
 from spoolwatch.sources.storage import Location, materialize
-from spoolwatch.sources.tables import read_silver, read_table, require_apart
+from spoolwatch.sources.tables import holds_parquet, read_silver, read_table, require_apart
 
 
 def read_gold(
@@ -22,11 +23,11 @@ def read_gold(
 def check_silver(spark: SparkSession, path: str) -> DataFrame:
     """Read silver, making sure that it has a file and a row."""
     silver = read_silver(spark, path, missing_ok=True)
-    if not silver.isEmpty():
-        return silver
-    if silver.inputFiles():
+    if not holds_parquet(silver):
+        raise SilverMissingError(f"silver is missing or holds no Parquet file: {path}")
+    if silver.isEmpty():
         raise SilverEmptyError(f"silver has no rows: {path}")
-    raise SilverMissingError(f"silver is missing or holds no Parquet file: {path}")
+    return silver
 
 
 def verify_gold(spark: SparkSession, path: str) -> int:
@@ -38,13 +39,18 @@ def verify_gold(spark: SparkSession, path: str) -> int:
 
 
 def write_gold(
-    silver: DataFrame, path: str, policy: HealthPolicy = DEFAULT_POLICY, now: datetime | None = None
+    silver: DataFrame,
+    path: str,
+    policy: HealthPolicy = DEFAULT_POLICY,
+    now: datetime | None = None,
+    archive: Archive | None = None,
 ) -> None:
-    """Replace gold with the stamped roll-up of the readings.
+    """Replace gold with the stamped roll-up of the readings, and of those in the archive if there is one.
 
     The roll-up is finished before an existing gold is touched, which is absent only during a short copy.
     """
-    gold = engine_health(silver, policy).withColumn("analytics_updated_at", clock(now))
+    health = engine_health(silver, policy) if archive is None else archive.lifetime_health(silver, policy)
+    gold = health.withColumn("analytics_updated_at", clock(now))
     if Location(silver.sparkSession, path).exists():
         gold = materialize(gold)
     gold.write.parquet(path, mode="overwrite")
@@ -56,8 +62,11 @@ def refresh_gold(
     gold_path: str,
     policy: HealthPolicy = DEFAULT_POLICY,
     now: datetime | None = None,
+    archive: Archive | None = None,
 ) -> int:
     """Check silver, replace gold with its roll-up and verify that; returns the number of gold rows."""
     require_apart(spark, silver_path, gold_path)
-    write_gold(check_silver(spark, silver_path), gold_path, policy, now)
+    if archive is not None:
+        require_apart(spark, archive.path, gold_path)
+    write_gold(check_silver(spark, silver_path), gold_path, policy, now, archive)
     return verify_gold(spark, gold_path)

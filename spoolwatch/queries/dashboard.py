@@ -153,8 +153,8 @@ GOLD_PREVIEW_SQL = f"""
 
 def fleet_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh gold and write all nine reports; returns their row counts."""
-    silver_path = Dataset(spark, data_dir).silver_path
-    return refresh_reports(spark, silver_path, _written_gold(spark, data_dir), new_workspace(spark, "reports"))
+    silver_path, gold_path = Dataset(spark, data_dir).silver_path, _written_gold(spark, data_dir)
+    return refresh_reports(spark, silver_path, gold_path, new_workspace(spark, "reports"), gold_is_current=True)
 
 
 _REPORT_SIZES = f"""{sql.GOLD}, sizes (report, row_count) AS (VALUES

@@ -1,15 +1,20 @@
 """The ways to build the gold table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spoolwatch.plans.chain import Warehouse, catch_up_and_compare, files_to_gold
 from spoolwatch.plans.incremental import IncrementalGold
-from spoolwatch.plans.refresh import read_gold, refresh_gold
+from spoolwatch.plans.maintenance import compact_silver
+from spoolwatch.plans.refresh import read_gold, refresh_gold, write_gold
+from spoolwatch.plans.retention import Archive
 from spoolwatch.queries import sql
 from spoolwatch.sources.dataset import Dataset
 from spoolwatch.sources.storage import new_workspace
-from spoolwatch.sources.tables import replace_table
+from spoolwatch.sources.tables import read_silver, replace_table
 from spoolwatch.sources.topics import FolderTopic
+from spoolwatch.streaming.consumer import start_consumer
+from spoolwatch.streaming.sinks import StreamRun
 
 
 def engine_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +104,36 @@ FILES_TO_FLEET_HEALTH_SQL = f"""
 """
 
 
+def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all but a week of a working copy of silver, stream the topic onto it and refresh the lifetime gold."""
+    data, work = Dataset(spark, data_dir), new_workspace(spark, "retention")
+    warehouse, archive = _warehouse(work), Archive(spark, f"{work}/archive")
+    compact_silver(data.silver, warehouse.silver)
+    archive.take_expired(warehouse.silver)
+    start_consumer(data.topic.stream(), warehouse.silver, StreamRun.backlog(warehouse.checkpoint)).awaitTermination()
+    archived, live = (read_silver(spark, path, missing_ok=True) for path in (archive.path, warehouse.silver))
+    write_gold(live, warehouse.gold, archive=archive)
+    places = archived.selectExpr("engine_id AS id", "true AS moved").union(live.selectExpr("engine_id", "false"))
+    counts = places.groupBy("id").agg(
+        F.expr("count_if(moved) AS archived_records"), F.expr("count_if(NOT moved) AS live_records")
+    )
+    lifetime = "total_records", "first_cycle", "total_anomaly_count", "health_status"
+    joined = read_gold(spark, warehouse.gold).join(counts, F.expr("engine_id <=> id"))
+    return joined.select("engine_id", "archived_records", "live_records", *lifetime)
+
+
+SILVER_RETENTION_SQL = f"""
+    WITH {sql.SILVER}, {sql.MESSAGES}, readings AS (
+        SELECT engine_id, cycle, label, temperature_sensor,
+               max(processed_at::DATE) OVER () - processed_at::DATE > 6 AS moved FROM silver
+        UNION ALL SELECT engine_id, cycle, label, temperature_sensor, false FROM messages
+    )
+    SELECT engine_id, count(*) FILTER (moved) AS archived_records, count(*) FILTER (NOT moved) AS live_records,
+           count(*) AS total_records, min(cycle) AS first_cycle, {sql.ANOMALIES} AS total_anomaly_count,
+           {sql.status()} AS health_status
+    FROM readings GROUP BY engine_id
+"""
+
+
 def _warehouse(folder: str) -> Warehouse:
     return Warehouse(f"{folder}/silver", f"{folder}/gold", f"{folder}/checkpoint")

@@ -221,7 +221,7 @@ def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose temperature departs from their own engine's stored history."""
     messages, table, run = _new_stream(spark, data_dir, "deviations")
     scoring.start_deviation_watch(messages, Dataset(spark, data_dir).silver, table, run).awaitTermination()
-    return read_table(spark, table, scoring.DEVIATIONS)
+    return read_table(spark, table, scoring.DEVIATIONS, missing_ok=True)
 
 
 STREAM_BASELINE_DEVIATION_SQL = f"""

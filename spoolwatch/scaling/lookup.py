@@ -1,6 +1,6 @@
 """Joins on keys that may be very unevenly used."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ DEFAULT_GROUP_ROWS = 100_000
 # So many of the most frequent keys can be split. Any other key holds less than a 100,000th of the rows.
 _HOTTEST_KEYS = 100_000
 
+# Up to so many keys are written into a filter, which reaches the scan.
+_KEYS_IN_A_FILTER = 5000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may be a stream, to a smaller table.
@@ -29,6 +32,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return sized_join(rows, table, size, keys, how)
 
 
+def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table down to the values that these rows have in an integer column.
+
+    Few values become a filter, so a table that is stored in key order is hardly read. Many are joined.
+    """
+    keys = rows.select(key).dropna().distinct()
+    values = [f"{value}L" for (value,) in keys.take(_KEYS_IN_A_FILTER + 1)]
+    if len(values) <= _KEYS_IN_A_FILTER:
+        return lambda table: table.where(f"{key} IN ({', '.join(values)})" if values else "false")
+    size = keys.agg(total_bytes(keys)).first()[0]
+    return lambda table: sized_join(table, keys, size, [key], "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two large tables of distinct rows, either of which may have hot keys.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -75,16 +75,18 @@ class KeyedTable:
         """The folders that a read opens. Older ones may be expired once their readers are done."""
         return [self._folder(version) for version in _covering(self.latest_version())]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the newest."""
-        return self._overlay(self._layers(self.latest_version() if version is None else version))
+    def read(self, version: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of a version, by default the newest. ``only`` chooses keys before the versions are merged."""
+        layers = self._layers(self.latest_version() if version is None else version)
+        return self._overlay([only(layer) for layer in layers] if only else layers)
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace rows, one per key, as the given version; false if the table already has it."""
         if self.has_version(version):
             return False
         folded = self._layers(version - 1, after=version - _span(version))
-        write_marked(self._overlay([*folded, changes.select(self.schema.names)]), self._folder(version))
+        rows = self._overlay([*folded, changes.select(self.schema.names)])
+        write_marked(rows.sortWithinPartitions(*self.keys), self._folder(version))
         return True
 
     def _folder(self, version: int) -> str:

@@ -37,9 +37,13 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
-    def size(self) -> int:
-        """The bytes in this file."""
-        return self._files.getFileStatus(self._path).getLen()
+    def starts_with(self, signature: bytes) -> bool:
+        """Whether this file begins with the given bytes."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readNBytes(len(signature))) == signature
+        finally:
+            stream.close()
 
     def uri(self) -> str:
         """The full URI, spelled as in Spark's ``_metadata.file_path``."""
@@ -67,16 +71,25 @@ class Location:
             self._files.mkdirs(self._path)
 
     def move_to(self, target: Location) -> None:
-        """Rename this file; the target must be new."""
+        """Rename this file or folder; the target must be new."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file; the target must be new."""
+        copier = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        copier.copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
+
     def write_json(self, content: Any) -> None:
         """Store a small JSON document as a new file, which appears whole or not at all."""
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Store a few bytes as a new file, which appears whole or not at all."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -1,6 +1,7 @@
 """Plain Parquet tables: reading them, replacing them and appending to them exactly once."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from spoolwatch.sources.storage import Location
 # The folder in which Spark's streaming file sink lists the files that belong to its table.
 SINK_LOG = "_spark_metadata"
 
-# Spark cuts no file into splits smaller than the first size; the second is worth a task if it must be parsed.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_TASK = 2**18
+# Tables of readings have a folder for each value of this column.
+DAY = "processed_date"
+
+# By default a file stream ignores a file that is a week older than the newest, however recently it arrived.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -28,13 +31,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str, *, missing_ok: bool = False) -> DataFrame:
-    """Read the Parquet files of a table. With ``missing_ok``, a table that does not exist is empty.
+    """Read every visible file of a table, whatever its name. With ``missing_ok``, a missing table is empty.
 
     The table is read by its root, so files that a streaming sink has not committed stay out.
     """
     if missing_ok and not Location(spark, path).exists():
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path, pathGlobFilter="*.parquet")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_silver(spark: SparkSession, path: str, *, missing_ok: bool = False) -> DataFrame:
@@ -42,12 +45,12 @@ def read_silver(spark: SparkSession, path: str, *, missing_ok: bool = False) ->
     return read_table(spark, path, schemas.SILVER, missing_ok=missing_ok).selectExpr(*schemas.SILVER_COLUMNS)
 
 
-def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Hand the rows of a single small file to several cores. Any larger table is left as it is."""
-    source, cores = Location(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    size = source.size() if source.is_file() else 0
-    tasks = min(cores, size // _WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
+def holds_parquet(table: DataFrame) -> bool:
+    """Whether any file of a table is Parquet, by its name or else by its first bytes."""
+    return any(
+        uri.endswith(".parquet") or Location(table.sparkSession, unquote(uri)).starts_with(b"PAR1")
+        for uri in table.inputFiles()
+    )
 
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:
@@ -68,9 +71,10 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def write_marked(rows: DataFrame, path: str) -> None:
+def write_marked(rows: DataFrame, path: str, partitions: list[str] | None = None) -> None:
     """Write a job's own folder, over any unfinished attempt, with a success marker whatever the cluster's default."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode="overwrite", partitionBy=partitions)
 
 
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -82,15 +86,36 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return read_table(spark, path, rows.schema)
 
 
-def require_appendable(spark: SparkSession, path: str) -> None:
-    """Refuse a table whose readers would not see files that are added to its root."""
-    table = Location(spark, path)
+def in_layout(rows: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
+    """The rows as a table stores them, and its partition columns.
+
+    Readings go into a folder per day, unless the table already keeps its files in its root.
+    """
+    table = Location(rows.sparkSession, path)
+    if "processed_at" in rows.columns and (table.holds(f"{DAY}=*") or not table.holds("[^_.]*")):
+        return rows.withColumn(DAY, F.expr("date(processed_at)")), [DAY]
+    return rows, []
+
+
+def require_appendable(rows: DataFrame, path: str) -> None:
+    """Refuse a table whose readers would not see these rows once they are appended."""
+    table = Location(rows.sparkSession, path)
     if (table / SINK_LOG).exists():
         raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide appended files")
-    if table.holds("*=*"):
+    if table.holds("*=*") and not in_layout(rows, path)[1]:
         raise ValueError(f"{path} is divided into partition folders, which would hide appended files")
 
 
+def move_files(source: Location, target: Location) -> None:
+    """Move the visible files of a folder and its subfolders to the same places under another."""
+    target.make_folder()
+    for name in source.visible_names():
+        if (source / name).is_file():
+            (source / name).move_to(target / name)
+        else:
+            move_files(source / name, target / name)
+
+
 def append_once(rows: DataFrame, path: str, batch_name: str) -> bool:
     """Append a named batch to a table, however often the call is repeated or interrupted.
 
@@ -102,7 +127,7 @@ def append_once(rows: DataFrame, path: str, batch_name: str) -> bool:
     staged = table / f"_batches/{batch_name}"
     is_new = not staged.is_written()
     if is_new:
-        write_marked(rows, staged.path)
-    for name in staged.visible_names():
-        (staged / name).move_to(table / name)
+        rows, partitions = in_layout(rows, path)
+        write_marked(rows, staged.path, partitions)
+    move_files(staged, table)
     return is_new

@@ -4,17 +4,26 @@ The manifest has the columns of ``source_files``. Its ``file_name`` is relative
 file, or a folder of part files as Spark writes them. Files that it does not list are ignored.
 """
 
+import re
+from functools import reduce
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolwatch import schemas
+from spoolwatch.errors import FileMissingError
+from spoolwatch.operators.records import TELEMETRY_KINDS
 from spoolwatch.scaling.lookup import lookup
 from spoolwatch.scaling.ordered import running
-from spoolwatch.sources.storage import Location
+from spoolwatch.sources.storage import Location, new_workspace
+from spoolwatch.sources.tables import ANY_FILE_AGE
 
 # A carriage return is white space inside a line, so only a line feed ends one.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PART_FILE = r"^part-\d{5,}-"
+_PLACES = "struct(_metadata.file_name, _metadata.file_block_start) AS split", "monotonically_increasing_id() AS place"
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -28,35 +37,68 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(manifest: DataFrame, folder: str, *, numbered: bool = True) -> DataFrame:
     """The lines of the listed files as ``file_id``, ``line_no`` and ``line``.
 
-    Large files are split across tasks, so line numbers take a count of each split and a shuffle. Jobs that
-    need none save both with ``numbered=False``.
+    Raises :class:`FileMissingError` for a listed telemetry file that is absent; an empty one is fine. Large files
+    are split across tasks, so line numbers take a count of each split and a shuffle. Jobs that need none save both
+    with ``numbered=False``.
     """
-    text = manifest.sparkSession.read.text(folder, **_TEXT_OPTIONS)
+    spark, extra = manifest.sparkSession, _PLACES if numbered else ()
+    parts, visible = [], []
+    if Location(spark, folder).exists():
+        text = spark.read.text(folder, **_TEXT_OPTIONS)
+        parts, visible = [_listed(text, manifest, folder, *extra)], text.inputFiles()
+    hidden = _hidden_files(manifest, folder, visible)
+    if hidden or not parts:
+        # Spark's readers skip such names even when asked for them, so they get copies under other names.
+        copies = Location(spark, new_workspace(spark, "hidden-files"))
+        copies.make_folder()
+        for file_id, file in hidden.items():
+            file.copy_to(copies / str(file_id))
+        renamed = manifest.withColumn("file_name", F.expr("string(file_id)"))
+        parts.append(_listed(spark.read.text(copies.path, **_TEXT_OPTIONS), renamed, copies.path, *extra))
+    lines = reduce(DataFrame.union, parts)
     if not numbered:
-        return _listed(text, manifest, folder)
-    lines = _listed(
-        text,
-        manifest,
-        folder,
-        "struct(_metadata.file_name, _metadata.file_block_start) AS split",
-        "monotonically_increasing_id() AS place",
-    )
+        return lines
     counted = running(lines, ["file_id"], "place", {"line_no": (F.sum, "1L")}, block="split")
     return counted.select("file_id", "line_no", "line")
 
 
 def stream_lines(manifest: DataFrame, folder: str) -> DataFrame:
-    """The lines of listed files as they arrive in the folder, as ``file_id`` and ``line``."""
-    # By default the source ignores a file that is a week older than the newest, however recently it arrived.
-    reader = manifest.sparkSession.readStream.option("maxFileAge", "36500d")
+    """The lines of listed files as they arrive in the folder, as ``file_id`` and ``line``.
+
+    A stream would never see a name that starts with ``_`` or ``.``, so a manifest with such a file is refused.
+    """
+    unseen = manifest.where(F.col("kind").isin(*TELEMETRY_KINDS)).where("file_name RLIKE '(^|/)[_.]'").first()
+    if unseen is not None:
+        raise FileMissingError(unseen.file_name, "has a name that hides it from streams")
+    reader = manifest.sparkSession.readStream.options(**ANY_FILE_AGE)
     return _listed(reader.text(folder, **_TEXT_OPTIONS), manifest, folder)
 
 
+def _hidden_files(manifest: DataFrame, folder: str, visible: list[str]) -> dict[int, Location]:
+    """The listed files that exist although Spark's listing lacks them. Fails on any other lacking telemetry file."""
+    root = Location(manifest.sparkSession, folder)
+    paths = [PurePosixPath(unquote(urlsplit(uri).path)) for uri in (root.uri(), *visible)]
+    names = [path.relative_to(paths[0]) for path in paths[1:]]
+    found = {*map(str, names), *(str(name.parent) for name in names if re.match(_PART_FILE, name.name))}
+    hidden = {}
+    for file_id, name, kind in manifest.select("file_id", "file_name", "kind").toLocalIterator():
+        if name in found:
+            continue
+        if (root / name).is_file():
+            hidden[file_id] = root / name
+        elif kind in TELEMETRY_KINDS:
+            raise FileMissingError(name, f"is not a readable file under {folder}")
+    return hidden
+
+
 def _listed(text: DataFrame, manifest: DataFrame, folder: str, *extra: str) -> DataFrame:
     root = Location(manifest.sparkSession, folder).uri().rstrip("/")
     name = f"substring(_metadata.file_path, {len(root) + 2})"
-    name = f"IF(_metadata.file_name RLIKE r'{_PART_FILE}', replace({name}, '/' || _metadata.file_name), {name})"
     # In a URI's path, unlike in a form, a plus sign stands for itself.
     name = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
-    lines = text.selectExpr(f"{name} AS file_name", "value AS line", *extra)
+    # A part file may be listed by its own name or by that of its folder.
+    parent = "left(name, length(name) - length(substring_index(name, '/', -1)) - 1)"
+    lines = text.selectExpr(f"{name} AS name", f"_metadata.file_name RLIKE r'{_PART_FILE}' AS part", "value", *extra)
+    lines = lines.withColumn("file_name", F.expr(f"explode(IF(part, array(name, {parent}), array(name)))"))
+    lines = lines.withColumnRenamed("value", "line").drop("name", "part")
     return lookup(lines, manifest.select("file_name", "file_id"), ["file_name"]).drop("file_name")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from spoolwatch import schemas
 from spoolwatch.functions.times import clock, from_epoch_micros
-from spoolwatch.scaling.lookup import lookup
 from spoolwatch.sources.storage import Location
-from spoolwatch.sources.tables import spread_for_parsing, write_once
+from spoolwatch.sources.tables import ANY_FILE_AGE
 
 KAFKA_SCHEME = "kafka://"
 LATEST, EARLIEST = "latest", "earliest"
@@ -102,34 +101,29 @@ class FolderTopic:
         ).write.parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:
-        return spread_for_parsing(self.spark.read.schema(schemas.TOPIC).parquet(self.path), self.path)
+        return self.spark.read.schema(schemas.TOPIC).parquet(self.path)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.TOPIC)
+        reader = self.spark.readStream.schema(schemas.TOPIC).options(**ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if Location(self.spark, self.path).is_file():
             # The file source refuses a single file, but takes a pattern that matches just that file.
-            return spread_for_parsing(reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]"), self.path)
+            return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
         return reader.parquet(self.path)
 
     def stream_from(self, starting: str, checkpoint: str) -> DataFrame:
         progress = Location(self.spark, checkpoint)
-        offsets, is_restart = progress / "starting_offsets", (progress / "metadata").exists()
-        skips_backlog = offsets.is_written() if is_restart else starting == LATEST
-        if not skips_backlog:
+        backlog, is_restart = progress / "skipped_files.json", (progress / "metadata").exists()
+        if not (backlog.exists() if is_restart else starting == LATEST):
             return self.stream()
         # A consumer may well start before anything has been published.
         Location(self.spark, self.path).make_folder()
-        skipped = write_once(self.spark, offsets.path, self._last_offsets)
-        return (
-            lookup(self.stream(), skipped, ["partition_id"], "left")
-            .where("last_offset IS NULL OR log_offset > last_offset")
-            .drop("last_offset")
-        )
-
-    def _last_offsets(self) -> DataFrame:
-        return self.read().groupBy("partition_id").agg(F.max("log_offset").alias("last_offset"))
+        if not backlog.exists():
+            backlog.write_json([uri.rpartition("/")[2] for uri in self.read().inputFiles()])
+        # Published files never change, and a filter on their names keeps Spark from even opening them.
+        names = ", ".join(map(repr, ["", *backlog.read_json()]))
+        return self.stream().where(f"_metadata.file_name NOT IN ({names})")
 
 
 def open_topic(spark: SparkSession, location: str, batch_limit: int | None = None) -> Topic:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spoolwatch.operators.readings import HAS_ENGINE, decode_readings
 from spoolwatch.operators.status_history import decisive_moments, moments, with_status
 from spoolwatch.policy import DEFAULT_POLICY, HEALTHY, HealthPolicy
+from spoolwatch.scaling.lookup import key_filter
 from spoolwatch.sources.keyed_table import KeyedTable
 from spoolwatch.sources.tables import write_once
 from spoolwatch.streaming.sinks import StreamRun, cached, for_each_batch, keyed_output
@@ -37,8 +38,8 @@ def start_status_alerts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stored = table.read(batch_id).selectExpr("engine_id", "inline(moments)")
-            known = history.unionByName(stored).join(batch.select(*_KEY).distinct(), _KEY, "left_semi")
+            named = key_filter(batch, "engine_id")
+            known = named(history).unionByName(table.read(batch_id, named).selectExpr("engine_id", "inline(moments)"))
             table.upsert(_engine_rows(known.unionByName(batch), policy), batch_id + 1)
 
     incoming = moments(decode_readings(messages).where(HAS_ENGINE), _KEY, F.col("sent_at"), policy)
@@ -56,7 +57,8 @@ def _eventful(all_moments: DataFrame, policy: HealthPolicy) -> DataFrame:
 
 def _history(silver: DataFrame, policy: HealthPolicy) -> DataFrame:
     past = _eventful(moments(silver.where(HAS_ENGINE), _KEY, F.expr(_DAWN), policy), policy)
-    return past.groupBy("engine_id", "at").agg(F.expr("sum(anomalies) AS anomalies"), F.expr("max(peak) AS peak"))
+    totals = past.groupBy("engine_id", "at").agg(F.expr("sum(anomalies) AS anomalies"), F.expr("max(peak) AS peak"))
+    return totals.orderBy("engine_id")
 
 
 def _engine_rows(all_moments: DataFrame, policy: HealthPolicy) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that fill silver: from the topic as it is, screened, deduplicated, or straight from files."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spoolwatch.operators.readings import HAS_KEY, decode_readings, name_monitored, refusal_reason, to_silver
 from spoolwatch.operators.records import ID_STRIDE, engine_records
 from spoolwatch.policy import DEFAULT_POLICY, HealthPolicy
-from spoolwatch.schemas import MESSAGE_KEY, MONITORED, READING_KEY, SETTINGS, TOPIC
+from spoolwatch.schemas import MESSAGE_KEY, MONITORED, READING_KEY, TOPIC
 from spoolwatch.sources.tables import append_once, require_appendable
 from spoolwatch.sources.text_files import stream_lines
 from spoolwatch.sources.topics import EARLIEST, LATEST, Topic
@@ -24,6 +25,8 @@ from spoolwatch.streaming.sinks import (
 
 QUARANTINE = f"{TOPIC}, reason STRING, engine_id BIGINT"
 
+_LANES = 64
+
 
 def subscribe(topic: Topic, run: StreamRun, starting: str = LATEST) -> DataFrame:
     """The topic's messages as a stream. ``starting`` counts at the first start; later ones resume."""
@@ -69,11 +72,11 @@ def start_screening(
     policy: HealthPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Send each message either to silver or, with its bytes and a reason, to quarantine. Decodes once."""
-    for path in (silver_path, quarantine_path):
-        require_appendable(messages.sparkSession, path)
     judged = decode_readings(messages).withColumn("reason", refusal_reason())
     evidence = [*MESSAGE_KEY, "sent_at", "value", "reason"]
     screened = to_silver(judged.withColumn("value", F.expr("nvl2(reason, value, NULL)")), policy, keep=evidence)
+    require_appendable(screened, silver_path)
+    require_appendable(screened.select(*evidence), quarantine_path)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         name = run.batch_name(batch.sparkSession, batch_id)
@@ -85,26 +88,24 @@ def start_screening(
 
 
 def start_deduplication(
-    messages: DataFrame, silver_path: str, run: StreamRun, policy: HealthPolicy = DEFAULT_POLICY
+    messages: DataFrame,
+    silver_path: str,
+    run: StreamRun,
+    policy: HealthPolicy = DEFAULT_POLICY,
+    now: datetime | None = None,
 ) -> StreamingQuery:
     """Append each distinct reading to silver once, however much later it is sent again.
 
-    A reading is identified by its key and its sensors, so a correction still gets through. This is an
-    aggregate rather than ``dropDuplicates`` so that a storm of retries is merged before the shuffle: a
-    reading is new if the first and the last batch to have seen it are the same.
+    A reading is identified by its key and its sensors, so a correction still gets through. The stream's state
+    decides what is new. It does so twice, first within lanes, so that a storm of retries is thinned out by many
+    tasks before one sees it.
     """
-    readings = to_silver(decode_readings(messages).where(HAS_KEY), policy)
-    new_readings = (
-        readings.groupBy(*READING_KEY, *MONITORED)
-        .agg(
-            *(F.expr(f"first({setting}) AS {setting}") for setting in SETTINGS),
-            F.expr("min(processed_at) AS processed_at"),
-            F.expr("max(processed_at) AS last_seen_at"),
-        )
-        .where("processed_at = last_seen_at")
-        .withColumn("anomaly_status", policy.label())
-        .selectExpr(*readings.columns)
-    )
+    lane = f"pmod(xxhash64({', '.join(MESSAGE_KEY)}), {_LANES}) AS lane"
+    readings = to_silver(decode_readings(messages).where(HAS_KEY), policy, keep=[lane], now=now)
+    # State is compared by its bytes. Adding zero turns the negative zero into the positive one.
+    readings = readings.withColumns({sensor: F.expr(f"{sensor} + 0D") for sensor in MONITORED})
+    identity = [*READING_KEY, *MONITORED]
+    new_readings = readings.dropDuplicates([*identity, "lane"]).drop("lane").dropDuplicates(identity)
     return append_batches_to(new_readings, silver_path, run)
 
 

@@ -12,10 +12,10 @@ from spoolwatch.functions.numbers import is_finite
 from spoolwatch.models.regime_models import fit_remaining_life, predict_remaining_life
 from spoolwatch.operators.readings import HAS_ENGINE, decode_readings, in_regime
 from spoolwatch.operators.trends import SERIES_KEY
-from spoolwatch.scaling.lookup import lookup
+from spoolwatch.scaling.lookup import key_filter
 from spoolwatch.schemas import MESSAGE_KEY, READING_KEY
-from spoolwatch.sources.tables import write_once
-from spoolwatch.streaming.sinks import StreamRun, append_to
+from spoolwatch.sources.tables import append_once, require_appendable, write_once
+from spoolwatch.streaming.sinks import StreamRun, append_to, cached, for_each_batch
 
 _SCORED = "partition_id BIGINT, log_offset BIGINT, engine_id BIGINT, cycle INT"
 DEVIATIONS = f"{_SCORED}, regime BIGINT, temperature_sensor DOUBLE, baseline_mean DOUBLE, z_score DOUBLE"
@@ -40,17 +40,27 @@ def temperature_baselines(silver: DataFrame, min_values: int = 20) -> DataFrame:
 def start_deviation_watch(
     messages: DataFrame, silver: DataFrame, path: str, run: StreamRun, limit: float = 3.0
 ) -> StreamingQuery:
-    """Append the messages whose temperature is over ``limit`` deviations from their engine's history."""
-    baselines = write_once(messages.sparkSession, f"{run.checkpoint}/baselines", lambda: temperature_baselines(silver))
-    scored = lookup(_with_temperature(decode_readings(messages)), baselines, SERIES_KEY).selectExpr(
-        *MESSAGE_KEY,
-        *READING_KEY,
-        "regime",
-        "temperature_sensor",
-        "baseline_mean",
-        "try_divide(temperature_sensor - baseline_mean, baseline_stddev) AS z_score",
+    """Append the messages whose temperature is over ``limit`` deviations from their engine's history.
+
+    The baselines are stored in order of engine, and each batch reads only those of the engines that it names.
+    """
+    baselines = write_once(
+        messages.sparkSession, f"{run.checkpoint}/baselines", lambda: temperature_baselines(silver).orderBy("engine_id")
     )
-    return append_to(scored.where(f"abs(z_score) > {limit}"), path, run)
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            scored = batch.join(key_filter(batch, "engine_id")(baselines), list(SERIES_KEY)).selectExpr(
+                *batch.columns,
+                "baseline_mean",
+                "try_divide(temperature_sensor - baseline_mean, baseline_stddev) AS z_score",
+            )
+            append_once(scored.where(f"abs(z_score) > {limit}"), path, run.batch_name(batch.sparkSession, batch_id))
+
+    readings = _with_temperature(decode_readings(messages))
+    readings = readings.select(*MESSAGE_KEY, *READING_KEY, "regime", "temperature_sensor")
+    require_appendable(readings, path)
+    return for_each_batch(readings, flag, run)
 
 
 def start_life_scoring(

@@ -10,25 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spoolwatch.session import apply_defaults
 from spoolwatch.sources.keyed_table import KeyedTable
 from spoolwatch.sources.storage import Location
-from spoolwatch.sources.tables import SINK_LOG, append_once, require_appendable
+from spoolwatch.sources.tables import SINK_LOG, append_once, in_layout, require_appendable
 
 # Time between micro-batches of a stream that keeps running.
 BATCH_INTERVAL = "5 seconds"
 
 _POLL_SECONDS = 0.5
 
-# On a mounted disk, Spark's default way to commit a checkpoint file makes Hadoop launch a dozen helper processes,
-# and its checksum files repeat Hadoop's own. These apply to such checkpoints unless the session chooses otherwise.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -46,17 +36,10 @@ class StreamRun:
         """The same schedule for a companion stream with progress of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream on this schedule."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        on_mounted_disk = Location(spark, self.checkpoint).uri().startswith("file:")
-        applied = apply_defaults(spark, _MOUNTED_DISK_SETTINGS if on_mounted_disk else {})
-        try:
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            # The stream has taken its own copy of the settings.
-            for key in applied:
-                spark.conf.unset(key)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def batch_name(self, spark: SparkSession, batch_id: int) -> str:
         """A name that a batch keeps across restarts and shares with no batch of another stream."""
@@ -71,7 +54,7 @@ class StreamRun:
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun) -> StreamingQuery:
     """Pass each batch's new or changed rows to a function, which may see a batch again after a failure."""
-    return run.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle))
+    return run.start(stream.writeStream.outputMode("update").foreachBatch(handle))
 
 
 @contextmanager
@@ -85,7 +68,7 @@ def cached(batch: DataFrame) -> Iterator[None]:
 
 
 def append_to(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append a stream to a Parquet table exactly once.
+    """Append a stream to a Parquet table exactly once; readings go into the folder of their day.
 
     A new table gets Spark's file sink. That sink's log would hide files that are already there, so a table
     with such a history is appended to batch by batch instead.
@@ -95,12 +78,13 @@ def append_to(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
         run.require_progress(stream.sparkSession, path)
     elif table.holds("[^_.]*"):
         return append_batches_to(stream, path, run)
-    return run.start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
+    stream, partitions = in_layout(stream, path)
+    return run.start(stream.writeStream.format("parquet").partitionBy(partitions).option("path", path))
 
 
 def append_batches_to(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append a stream exactly once to a plain Parquet table, which other writers may share."""
-    require_appendable(stream.sparkSession, path)
+    require_appendable(stream, path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not append_once(batch, path, run.batch_name(batch.sparkSession, batch_id)):

@@ -95,3 +95,19 @@ def test_stream_command_consumes_its_backlog(run, tmp_path, command):
     options = " ".join(f"--{option} @/{places.get(option, option)}" for option in command.required)
     run(f"{command.name} {options} --backlog" + (" --starting earliest" if "starting" in command.optional else ""))
     assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+
+
+def test_compaction_refuses_its_own_source(run):
+    with pytest.raises(ValueError, match="overlaps"):
+        run("compact --silver @/silver --output @/silver")
+
+
+def test_stored_reports_wait_for_gold(run):
+    assert "not available yet" in run("reports --stored --silver @/silver --gold @/gold --output @/out", status=1)
+
+
+def test_only_a_compacted_table_can_expire_days(run):
+    with pytest.raises(ValueError, match="must be compacted"):
+        run("expire --silver @/silver --archive @/archive")
+    run("compact --silver @/silver --output @/days")
+    assert "archived 0 days" in run("expire --silver @/days --archive @/archive --keep-days 1")

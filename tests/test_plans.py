@@ -11,12 +11,14 @@ from spoolwatch.operators.health import engine_health
 from spoolwatch.operators.messages import decode
 from spoolwatch.operators.repeats import deduplicate
 from spoolwatch.plans.chain import Warehouse, catch_up_and_compare
-from spoolwatch.plans.dashboard import open_reports, refresh_reports
+from spoolwatch.plans.dashboard import open_reports, refresh_reports, serve_reports
 from spoolwatch.plans.incremental import IncrementalGold
 from spoolwatch.plans.maintenance import compact_silver, deduplicate_silver, relabel_silver
 from spoolwatch.plans.publish import publish_files, validate_files
 from spoolwatch.plans.refresh import read_gold, refresh_gold, verify_gold
+from spoolwatch.plans.retention import Archive
 from spoolwatch.plans.upsert import load_keyed_silver, merge_messages
+from spoolwatch.sources.storage import Location
 from spoolwatch.sources.tables import read_silver
 from spoolwatch.sources.topics import FolderTopic
 from tests.builders import START, add_file, file, frame, line, message, numbered, payload, reading, silver_frame
@@ -157,3 +159,51 @@ def test_catching_up_keeps_history_visible_and_adds_nothing_twice(spark, silver_
     assert_same_rows(first, [(1, "HEALTHY", "WARNING", 3, 1, 1), (2, None, "HEALTHY", 1, 1, 0)])
     assert catch_up_and_compare(spark, topic, warehouse).where("new_records != 0").isEmpty()
     assert spark.read.parquet(silver_path).count() == 5
+
+
+def test_parquet_files_count_whatever_their_names(spark, silver_path, tmp_path):
+    Path(silver_path, "0000.parquet").rename(Path(silver_path, "000000_0"))
+    assert refresh_gold(spark, silver_path, f"{tmp_path}/gold") == 2
+    add_file(silver_path, "silver_readings", [reading(7)])
+    assert refresh_gold(spark, silver_path, f"{tmp_path}/gold") == 3
+
+
+def test_reports_are_served_without_silver_but_not_without_gold(spark, silver_path, tmp_path):
+    gold, target = f"{tmp_path}/gold", f"{tmp_path}/reports"
+    with pytest.raises(GoldEmptyError, match="not available yet"):
+        serve_reports(spark, silver_path, gold, target)
+    assert not Path(target).exists()
+    refresh_gold(spark, silver_path, gold)
+    sizes = dict(rows_of(serve_reports(spark, f"{tmp_path}/absent", gold, target)))
+    assert (sizes["health_table"], sizes["latest_snapshot"]) == (2, 0)
+
+
+def test_reports_after_a_rebuild_scan_silver_three_times(spark, with_settings, silver_path, tmp_path):
+    refresh_gold(spark, silver_path, f"{tmp_path}/gold")
+    with with_settings({"spark.sql.maxMetadataStringLength": 1000}):
+        reports = open_reports(spark, silver_path, f"{tmp_path}/gold", gold_is_current=True).values()
+        assert sum(rows._jdf.queryExecution().executedPlan().toString().count(silver_path) for rows in reports) == 3
+
+
+def test_interrupted_archiving_loses_nothing_and_gold_never_rereads_it(spark, tmp_path, monkeypatch):
+    readings = silver_frame(spark, [reading(day % 3 or None, day, day * DAY) for day in range(10)])
+    silver, gold, archive = f"{tmp_path}/silver", f"{tmp_path}/gold", Archive(spark, f"{tmp_path}/archive")
+    compact_silver(readings, silver)
+    move = Location.move_to
+
+    def fail_on_second_day(source, target):
+        if "2025-03-10" in source.path:
+            raise OSError("connection lost")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(Location, "move_to", fail_on_second_day)
+        archive.take_expired(silver)
+    assert_same_rows(archive.lifetime_health(read_silver(spark, silver)), engine_health(readings))
+    assert [len(archive.take_expired(silver)) for _ in range(2)] == [2, 0]
+    assert_same_rows(read_silver(spark, archive.path), readings.where("cycle < 3"))
+    for stored in Path(archive.path).glob("processed_date=*/*.parquet"):
+        # Corrupted on purpose for the test: reading the archive again would fail.
+        stored.write_text("not a table")
+    refresh_gold(spark, silver, gold, archive=archive)
+    assert_same_rows(read_gold(spark, gold).drop("analytics_updated_at"), engine_health(readings))

@@ -7,28 +7,64 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from spoolwatch.errors import FileMissingError
+from spoolwatch.scaling.lookup import key_filter
 from spoolwatch.sources.keyed_table import KeyedTable
 from spoolwatch.sources.storage import Location, materialize, new_workspace, shared_folder
 from spoolwatch.sources.tables import append_once, read_silver, write_once
-from spoolwatch.sources.text_files import read_lines
+from spoolwatch.sources.text_files import read_lines, stream_lines
 from spoolwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, open_topic
 from tests.builders import START, file, frame, table_of
 from tests.comparison import assert_same_rows, rows_of
+from tests.plan_metrics import metric_total
 
 
 def test_lines_are_numbered_across_splits_of_listed_files_only(spark, with_settings, tmp_path):
     folder = tmp_path / "in box+1"
     contents = {"a/long.txt": [f"{n} x\r" if n % 7 else "" for n in range(3000)], "b/ü +%20.txt": ["1\r2", "3"]}
+    contents |= {"_b.txt": ["4", "5"], "_c/.d": ["6"], "sub/part-00001-x.txt": ["7"], "empty.txt": []}
     for name, texts in {**contents, "a/unlisted.txt": ["9"]}.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("\n".join(texts).encode())
-    manifest = frame(spark, "source_files", [file(n, name=name) for n, name in enumerate([*contents, "absent.txt"])])
+    listed = [file(n, name=name) for n, name in enumerate(contents)]
+    manifest = frame(spark, "source_files", [*listed, file(99, "notes", name="absent.txt")])
     expected = [(n, *numbered) for n, texts in enumerate(contents.values()) for numbered in enumerate(texts, 1)]
     with with_settings({"spark.sql.files.maxPartitionBytes": 2000}):
         assert_same_rows(read_lines(manifest, str(folder)), expected)
 
 
+@pytest.mark.parametrize("folder", [".", "nowhere"])
+def test_absent_telemetry_file_is_named(spark, tmp_path, folder):
+    with pytest.raises(FileMissingError, match="lost/a.txt"):
+        read_lines(frame(spark, "source_files", [file(1, name="lost/a.txt")]), str(tmp_path / folder))
+
+
+def test_stream_refuses_a_listed_file_that_it_would_never_see(spark, tmp_path):
+    with pytest.raises(FileMissingError, match="a/_b.txt"):
+        stream_lines(frame(spark, "source_files", [file(1, name="a/_b.txt")]), str(tmp_path))
+
+
+def test_kafka_gets_one_unkeyed_utf8_value_per_row(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: saved.append((writer._df, options)))
+    open_topic(spark, "kafka://one:9092/telemetry").publish(spark.sql("SELECT 7 AS key, 'é' AS value"))
+    ((rows, options),) = saved
+    assert (rows.columns, rows_of(rows)) == (["value"], [("é".encode(),)])
+    assert options == {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "one:9092", "topic": "telemetry"}
+
+
+def test_keyed_table_is_cut_to_a_batch_before_its_versions_are_merged(spark, with_settings, tmp_path):
+    table = KeyedTable.create(spark, str(tmp_path), "id BIGINT, version INT", ["id"])
+    for version in (1, 2, 3):
+        table.upsert(spark.range(0, 9000, version).selectExpr("id", f"{version} AS version"), version)
+    with with_settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = table.read(only=key_filter(spark.range(1, 4), "id"))
+        assert_same_rows(rows.collect(), [(1, 1), (2, 2), (3, 3)])
+    assert metric_total(rows, "shuffleRecordsWritten") < 20
+
+
 def test_publishing_twice_keeps_offsets_unique_and_rising(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     for text in ("first", "second"):

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from spoolwatch.operators.records import scan_records
+from spoolwatch.plans.maintenance import compact_silver
+from spoolwatch.plans.refresh import read_gold, refresh_gold
 from spoolwatch.queries import streams as expected
 from spoolwatch.schemas import MESSAGE_KEY, SETTINGS
 from spoolwatch.sources.dataset import Dataset
@@ -15,7 +17,7 @@ from spoolwatch.sources.tables import read_silver
 from spoolwatch.sources.topics import FolderTopic
 from spoolwatch.streaming import alerts, compound_faults, consumer, live_tables, scoring, windows
 from spoolwatch.streaming.sinks import StreamRun, await_streams
-from tests.builders import add_file, file, frame, line, message, minutes, payload, reading, silver_frame
+from tests.builders import START, add_file, file, frame, line, message, minutes, payload, reading, silver_frame
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -179,7 +181,7 @@ def test_new_checkpoint_on_a_used_table_is_refused(rig, start):
         start(rig.topic.stream(), rig.output, StreamRun.backlog(f"{rig.folder}/other"))
 
 
-@pytest.mark.parametrize("folder", ["processed_date=2025-03-09", "_spark_metadata"])
+@pytest.mark.parametrize("folder", ["subset=a", "_spark_metadata"])
 def test_table_that_would_hide_appended_rows_is_refused(rig, folder):
     rig.send([message(0, payload())])
     add_file(f"{rig.output}/{folder}", "silver_readings", [reading()])
@@ -214,3 +216,40 @@ def test_arriving_files_are_loaded_once_however_old_they_look(spark, rig):
             os.utime(inbox / f"{file_id}.txt", (0, file_id * 10**8))
         consumer.start_file_ingest(manifest, str(inbox), rig.output, rig.run).awaitTermination()
     assert_same_rows(spark.read.parquet(rig.output).select("file_id", "engine_id"), [(1, 5), (3, 1005)])
+
+
+def test_topic_file_that_looks_a_month_old_is_consumed(spark, rig):
+    for offset, age in enumerate([0, 30 * 86_400]):
+        rig.send([message(offset, payload())])
+        arrived = rig.folder / "topic" / f"{offset:04d}.parquet"
+        os.utime(arrived, (0, arrived.stat().st_mtime - age))
+        consumer.start_consumer(rig.topic.stream(), rig.output, rig.run).awaitTermination()
+    assert read_silver(spark, rig.output).count() == 2
+
+
+def test_skipped_backlog_is_never_opened(spark, rig):
+    rig.send([message(0, payload())])
+    # Corrupted on purpose for the test: reading this file would fail the stream.
+    (rig.folder / "topic" / "it's old.parquet").write_text("not a table")
+    for offset in (1, 2):
+        consumer.start_consumer(consumer.subscribe(rig.topic, rig.run), rig.output, rig.run).awaitTermination()
+        rig.send([message(offset, payload(cycle=offset))])
+    assert rows_of(read_silver(spark, rig.output).select("cycle")) == [(1,)]
+
+
+def test_deduplication_needs_no_moving_clock(spark, rig):
+    for offset in range(2):
+        rig.send([message(offset, payload())])
+        consumer.start_deduplication(rig.topic.stream(), rig.output, rig.run, now=START).awaitTermination()
+    assert read_silver(spark, rig.output).count() == 1
+
+
+def test_stream_goes_on_in_its_compacted_table(spark, rig):
+    compacted, gold = f"{rig.folder}/compacted", f"{rig.folder}/gold"
+    rig.deliver([message(0, payload())], lambda messages: consumer.start_consumer(messages, rig.output, rig.run))
+    compact_silver(read_silver(spark, rig.output), compacted)
+    rig.deliver([message(1, payload(1, 2))], lambda messages: consumer.start_consumer(messages, compacted, rig.run))
+    refresh_gold(spark, compacted, gold)
+    assert rows_of(read_gold(spark, gold).select("total_records", "latest_cycle")) == [(2, 2)]
+    files = [uri for table in (rig.output, compacted) for uri in read_silver(spark, table).inputFiles()]
+    assert all("/processed_date=" in uri for uri in files)
