@@ -53,11 +53,13 @@ def merge_days(spark: SparkSession, args: Namespace) -> None:
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Rebuild gold, unless told to take it as stored, and write the nine dashboard reports."""
     policy = policy_of(spark, args)
+    job = spark, args.silver, args.gold, args.output, policy, args.engine
     if args.stored:
-        _show(serve_reports(spark, args.silver, args.gold, args.output, policy, args.engine))
+        _show(serve_reports(*job))
     else:
         refresh_gold(spark, args.silver, args.gold, policy, archive=_archive(spark, args))
-        _show(refresh_reports(spark, args.silver, args.gold, args.output, policy, args.engine, gold_is_current=True))
+        # With an archive, gold also knows engines of which silver has no reading left.
+        _show(refresh_reports(*job, gold_is_current=not args.archive))
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
