@@ -45,34 +45,6 @@ def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda table: sized_join(table, keys, size, [key], "left_semi")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of two large tables of distinct rows, either of which may have hot keys.
-
-    Each side of a hot key is cut into slices that fit in a task, and every two slices meet in a tile of their own.
-    """
-    sides = left.selectExpr(*keys, "true AS on_left").union(right.selectExpr(*keys, "false"))
-    hot = (
-        sides.groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(on_left) / {group_limit(left)}) AS _left"),
-            F.expr(f"ceil(count_if(NOT on_left) / {group_limit(right)}) AS _right"),
-        )
-        .where("_left > 1 OR _right > 1")
-    )
-    hot, size = materialize_and_measure(hot, total_bytes(hot))
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            sized_join(rows, hot, size, keys, "left")
-            .where(f"{other} IS DISTINCT FROM 0")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}, 1)")))
-            .withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
-        )
-
-    tiles = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
-    return tiles[0].join(tiles[1].hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
-
-
 def group_limit(rows: DataFrame) -> int:
     """The most rows of one group that a task may hold."""
     return _setting(rows, GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS)

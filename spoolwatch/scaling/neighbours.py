@@ -3,16 +3,17 @@
 1. Points are laid along five shifted space-filling curves. Two near points can be far apart on one curve but hardly
    on all, so those next to a point on any of them give it a radius that is barely wider than it must be.
 2. Each point joins just the grid cells that the ball of this radius touches, on a grid about as fine as the radius.
-   Dense areas get fine grids, so a typical point meets a steady number of others. An isolated point, to which a
-   whole crowd is about equally near, meets that crowd.
+3. Each cell shrinks to the box around its points. A crowded box is halved along every axis for as long as a ball
+   touches it, and its far corner tightens that ball. So even an isolated point meets only the near rim of a crowd.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolwatch.scaling.lookup import group_limit, lookup, tiled_join
+from spoolwatch.scaling.lookup import lookup, salted_join, sized_join, total_bytes
 from spoolwatch.scaling.ranking import top_per_group
 from spoolwatch.sources.storage import materialize, materialize_and_measure
 
@@ -46,8 +47,8 @@ def nearest_neighbours(
 def candidate_pairs(
     points: DataFrame, group: str, name: str, coordinates: Sequence[str], count: int, resolution: float
 ) -> DataFrame:
-    """Each point and its ``radius``, with every ``peer`` and its ``spot`` in the cells that the radius reaches."""
-    points, total = materialize_and_measure(points.select(group, name, *coordinates), F.count("*"))
+    """Each point and its ``radius``, with every ``peer`` and its ``spot`` in the boxes that the radius reaches."""
+    points = materialize(points.select(group, name, *coordinates))
     points = materialize(_with_radius(points, group, name, coordinates, count, resolution))
     cells = [f"cell_{c}" for c in coordinates]
 
@@ -61,24 +62,72 @@ def candidate_pairs(
         for c, cell in zip(coordinates, cells)
     )
     probes = probes.where(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) <= radius / pow(2, level)")
+    probes = probes.selectExpr(group, name, *coordinates, "radius", f"{_cell_name(cells)} AS parent")
 
     # Ties go to the lowest name, so later points on the same spot can never be chosen.
     eligible = top_per_group(points.drop("radius", "level"), [group, *coordinates], [name], count + 1)
     peers = lookup(eligible, points.select(group, "level").distinct(), [group]).selectExpr(
         group,
-        "level",
         f"{name} AS peer",
         f"struct({', '.join(coordinates)}) AS spot",
-        *(f"{_cell(c)} AS {cell}" for c, cell in zip(coordinates, cells)),
+        f"{_cell_name(map(_cell, coordinates))} AS parent",
+        "'' AS corner",
     )
-    # The wide cell of an isolated point can hold a whole group.
-    keys = [group, "level", *cells]
-    small = total <= group_limit(points)
-    return probes.join(peers.hint("merge"), keys) if small else tiled_join(probes, peers, keys)
+    return _meet_in_boxes(probes, peers, group, name, coordinates, count)
+
+
+def _meet_in_boxes(
+    probes: DataFrame, peers: DataFrame, group: str, name: str, coordinates: Sequence[str], count: int
+) -> DataFrame:
+    """Pair probes with the peers in their ``parent`` cell, through boxes of at most ``count + 1`` peers.
+
+    A box is a ``corner`` of its parent. No more peers than that share a spot, so the halving comes to an end.
+    """
+    point, box, crowded = [group, name], [group, "parent", "corner"], F.col("size") > count + 1
+    low, high = (F.struct(*(edge(f"spot.{c}").alias(c) for c in coordinates)) for edge in (F.min, F.max))
+    halves = (f"IF(spot.{c} = high.{c} OR spot.{c} > low.{c} / 2 + high.{c} / 2, '1', '0')" for c in coordinates)
+    next_parent, next_corner = F.concat_ws("/", "parent", "corner"), F.concat(*map(F.expr, halves))
+
+    arrived, settled, unfinished = [], [], True
+    while unfinished:
+        boxes = peers.groupBy(*box).agg(F.count("*").alias("size"), low.alias("low"), high.alias("high"))
+        boxes, box_bytes = materialize_and_measure(boxes, total_bytes(boxes))
+        visits = sized_join(probes, boxes, box_bytes, [group, "parent"], "inner")
+        visits, unfinished = materialize_and_measure(_in_reach(visits, point, coordinates, count), F.count_if(crowded))
+        placed = materialize(sized_join(peers, visits.select(*boxes.columns).distinct(), box_bytes, box, "inner"))
+        arrived.append(visits.where(~crowded))
+        settled.append(placed.where(~crowded).select(*box, "peer", "spot"))
+        probes = visits.where(crowded).withColumn("parent", next_parent).select(*probes.columns)
+        peers = placed.where(crowded).withColumns({"parent": next_parent, "corner": next_corner}).select(*peers.columns)
+    visits = _in_reach(reduce(DataFrame.unionByName, arrived), point, coordinates, count).drop("size", "low", "high")
+    return salted_join(materialize(visits), reduce(DataFrame.unionByName, settled), box).drop("parent", "corner")
+
+
+def _in_reach(visits: DataFrame, point: Sequence[str], coordinates: Sequence[str], count: int) -> DataFrame:
+    """The boxes that a point's ball touches, once it has shrunk to just enclose enough whole boxes."""
+    near = _length(f"greatest(low.{c} - {c}, {c} - high.{c}, 0D)" for c in coordinates)
+    far = _length(f"greatest({c} - low.{c}, high.{c} - {c})" for c in coordinates)
+    own = Window.partitionBy(*point)
+    return (
+        visits.where(f"{near} <= radius")
+        .withColumn("far", F.expr(far))
+        .withColumn("enclosed", F.sum("size").over(own.orderBy("far")))
+        .withColumn("radius", F.least("radius", F.expr(f"min(IF(enclosed > {count}, far, NULL))").over(own)))
+        .where(f"{near} <= radius")
+        .drop("far", "enclosed")
+    )
+
+
+def _length(parts: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'({part}) * ({part})' for part in parts)})"
 
 
 def _distance(coordinates: Sequence[str], other: str) -> str:
-    return f"sqrt({' + '.join(f'({c} - {other}.{c}) * ({c} - {other}.{c})' for c in coordinates)})"
+    return _length(f"{c} - {other}.{c}" for c in coordinates)
+
+
+def _cell_name(cells: Iterable[str]) -> str:
+    return f"concat_ws(',', level, {', '.join(cells)})"
 
 
 def _cell(coordinate: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spoolwatch.scaling.comoments import comoments
 from spoolwatch.scaling.iteration import Iteration, settle
-from spoolwatch.scaling.lookup import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, lookup, tiled_join
+from spoolwatch.scaling.lookup import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, lookup
 from spoolwatch.scaling.neighbours import candidate_pairs, nearest_neighbours
 from spoolwatch.scaling.ordered import consecutive_runs, look_back, running
 from spoolwatch.scaling.quantiles import medians, weighted_quantiles
@@ -79,16 +79,6 @@ def test_only_a_hot_key_is_copied_and_in_proportion_to_its_size(spark, with_sett
         assert metric_total(joined, "shuffleRecordsWritten") == (499 + hot_rows) + (500 + extra_copies)
 
 
-def test_tiled_join_equals_a_join_whichever_side_is_hot(spark, with_settings):
-    sizes = [(30, 25), (40, 1), (2, 40), (30, 0), (0, 30), (3, 3)]
-    left, right = (
-        table_of(spark, f"key INT, {name} INT", [(key, n) for key, pair in enumerate(sizes) for n in range(pair[side])])
-        for side, name in enumerate("ab")
-    )
-    with with_settings({GROUP_ROWS_SETTING: 7}):
-        assert_same_rows(tiled_join(left, right, ["key"]), left.join(right, "key"))
-
-
 def test_quantiles_match_numpy_at_any_magnitude(spark):
     rng = Random(2)
     pools = [[0.0], [-1e300, -1e-300, 0.0, 5e-324, 1e300], [642 + i * 1e-9 for i in range(50)], range(-20, 20)]
@@ -147,4 +137,16 @@ def test_candidates_per_point_stay_level_as_the_points_grow_tenfold(spark):
         points = spark.range(0, size, 1, 4).selectExpr("0 AS part", "id", *(f"randn({n}) AS x{n}" for n in range(4)))
         return candidate_pairs(points, "part", "id", points.columns[2:], 5, 0.001).count() / size
 
-    assert per_point(20_000) < 1.2 * per_point(2000) < 200
+    assert per_point(20_000) < 1.2 * per_point(2000) < 30
+
+
+def test_an_isolated_point_meets_only_the_rim_of_a_crowd(spark, with_settings):
+    spots = (f"randn({n}) + IF(id = {n}, 900, 0) AS x{n}" for n in range(4))
+    points = spark.range(0, 3000, 1, 4).selectExpr("0 AS part", "id", *spots)
+    with with_settings({BROADCAST_BYTES_SETTING: 0}):
+        pairs = candidate_pairs(points, "part", "id", points.columns[2:], 5, 0.001).select("id", "peer").toPandas()
+    assert pairs.groupby("id").size().max() < 100 and not pairs.duplicated().any()
+    matrix = np.array([row[2:] for row in points.collect()])
+    for isolated in range(4):
+        nearest = np.argsort(np.linalg.norm(matrix - matrix[isolated], axis=1))[:6]
+        assert set(nearest) <= set(pairs.peer[pairs.id == isolated])
