@@ -1,21 +1,26 @@
 """A two-class text model: embeddings of character n-grams, averaged over the text and fed to a linear softmax.
 
 A word is the bag of its 3- to 6-character n-grams, word edges included, and of itself. A misspelling that training
-never saw keeps most n-grams of the word, and so most of its vector.
+never saw keeps most n-grams of the word, and so most of its vector. Bags add up, so a long text is read passage
+by passage, in memory that does not grow with it.
 """
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from spoolwatch.llm.learning import Adam, softmax
-from spoolwatch.llm.texts import code_points
+from spoolwatch.llm.texts import SLICE_BYTES, code_points, passages, slice_bounds
 
 HASH_BITS = 22
 
 _NGRAM_LENGTHS = range(3, 7)
 
+# A passage that finds no white space to end at is cut here, which makes two words of one.
+_LONGEST_PASSAGE = 2 * SLICE_BYTES
+
 # Adam's steps and their sizes. A subword is a tiny share of its text, so embeddings must grow large to matter.
 _STEPS = 300
 _EMBEDDING_STEP, _WEIGHT_STEP, _BIAS_STEP = 2.0, 0.005, 0.03
@@ -37,19 +42,16 @@ class Bags:
     hashes: np.ndarray
     counts: np.ndarray
 
-    def means(self, values: np.ndarray) -> np.ndarray:
-        """Each text's mean of a value per hash; 0 for a text without words."""
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum of a value per hash."""
         counts = self.counts.ravel()
         sums = np.zeros(len(counts))
         sums[counts > 0] = np.add.reduceat(values[self.hashes], (np.cumsum(counts) - counts)[counts > 0], dtype=float)
-        return sums.reshape(self.counts.shape).sum(axis=0) / np.maximum(self.counts.sum(axis=0), 1)
+        return sums.reshape(self.counts.shape).sum(axis=0)
 
-    def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each distinct pair of text and hash, in that order, with the share of the text's subwords that it makes."""
-        texts = np.repeat(np.tile(np.arange(self.counts.shape[1]), len(self.counts)), self.counts.ravel())
-        pairs, repeats = np.unique(texts << HASH_BITS | self.hashes, return_counts=True)
-        texts = pairs >> HASH_BITS
-        return texts, pairs & (2**HASH_BITS - 1), repeats / self.counts.sum(axis=0)[texts]
+    def owners(self) -> np.ndarray:
+        """For each hash, the number of its text."""
+        return np.repeat(np.tile(np.arange(self.counts.shape[1]), len(self.counts)), self.counts.ravel())
 
 
 def subword_bags(texts: list[str], in_words: np.ndarray) -> Bags:
@@ -76,6 +78,41 @@ def subword_bags(texts: list[str], in_words: np.ndarray) -> Bags:
     return Bags(hashes, np.array([np.diff(starts.searchsorted(text_starts)) for starts, _ in found]))
 
 
+def subword_means(texts: list[str], in_words: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each text's mean of a value per hash; 0 for a text without words."""
+    sums, sizes = np.zeros((2, len(texts)))
+    for owners, bags in _passage_bags(texts, in_words):
+        np.add.at(sums, owners, bags.sums(values))
+        np.add.at(sizes, owners, bags.counts.sum(axis=0))
+    return sums / np.maximum(sizes, 1)
+
+
+def subword_shares(texts: list[str], in_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of text and hash, in that order, with the share of the text's subwords that it makes."""
+    pairs = repeats = np.zeros(0, np.int64)
+    for owners, bags in _passage_bags(texts, in_words):
+        found, counts = np.unique(owners[bags.owners()] << HASH_BITS | bags.hashes, return_counts=True)
+        if len(pairs):
+            found, places = np.unique(np.concatenate([pairs, found]), return_inverse=True)
+            counts = np.bincount(places, np.concatenate([repeats, counts]))
+        pairs, repeats = found, counts
+    owners = pairs >> HASH_BITS
+    return owners, pairs & (2**HASH_BITS - 1), repeats / np.bincount(owners, repeats)[owners]
+
+
+def _passage_bags(texts: list[str], in_words: np.ndarray) -> Iterator[tuple[np.ndarray, Bags]]:
+    """The bags of a few passages at a time, after the numbers of the texts that they come from."""
+    parts = [
+        (number, passage[first : first + _LONGEST_PASSAGE])
+        for number, text in enumerate(texts)
+        for passage in passages(text)
+        for first in range(0, len(passage), _LONGEST_PASSAGE)
+    ]
+    for first, last in slice_bounds(np.array([len(part) for _, part in parts]), SLICE_BYTES):
+        owners, own = zip(*parts[first:last])
+        yield np.array(owners), subword_bags(list(own), in_words)
+
+
 @dataclass(frozen=True)
 class SubwordModel:
     """An embedding for each hash in ``subwords``, and the layer that turns a text's mean embedding into two logits.
@@ -94,9 +131,9 @@ class SubwordModel:
         margins[self.subwords] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         return margins
 
-    def scores(self, bags: Bags, margins: np.ndarray) -> np.ndarray:
-        """The softmax probability of class 1 for each text."""
-        return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - bags.means(margins)))
+    def scores(self, mean_margins: np.ndarray) -> np.ndarray:
+        """The softmax probability of class 1 for texts with these means of their subwords' margins."""
+        return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - mean_margins))
 
 
 @dataclass(frozen=True)

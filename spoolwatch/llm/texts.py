@@ -1,5 +1,6 @@
 """Running Python over a text column in slices of bounded size, and the hashing that several operators share."""
 
+import re
 import string
 from collections.abc import Callable, Iterator, Sequence
 
@@ -20,6 +21,8 @@ SLICE_BYTES = 2**19
 # Spark's own batches for Python reach 64 MB and lie outside the heap, several times over in every task.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
+_WHITE_SPACE = re.compile(r"\s", re.ASCII)
+
 TextFunction = Callable[[list[str]], Sequence]
 
 
@@ -68,6 +71,15 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def passages(text: str, size: int = SLICE_BYTES) -> Iterator[str]:
+    """The whole text in parts, each ending before the first ASCII white space after ``size`` characters."""
+    first = 0
+    while gap := _WHITE_SPACE.search(text, first + size):
+        yield text[first : gap.start()]
+        first = gap.start()
+    yield text[first:]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, in order. Words are separated by ASCII white space, and A to Z are lower-cased."""
     words = text.encode().lower().split()

@@ -13,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolwatch.llm.subword_bag import HASH_BITS, Examples, SubwordModel, fit_model, subword_bags, word_characters
+from spoolwatch.llm.subword_bag import (
+    HASH_BITS,
+    Examples,
+    SubwordModel,
+    fit_model,
+    subword_means,
+    subword_shares,
+    word_characters,
+)
 from spoolwatch.llm.texts import TextFunction, map_texts, or_empty, text_slices
 from spoolwatch.scaling.lookup import lookup
 from spoolwatch.sources.storage import materialize, materialize_and_measure
@@ -51,7 +59,7 @@ def toxicity_score(text: Column | str, model: SubwordModel) -> Column:
 
     def scorer() -> TextFunction:
         in_words, margins = word_characters(), model.margins()
-        return lambda texts: model.scores(subword_bags(texts, in_words), margins)
+        return lambda texts: model.scores(subword_means(texts, in_words, margins))
 
     return map_texts(text, "DOUBLE", scorer)
 
@@ -82,7 +90,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label, own in enumerate(counts):
             for texts in text_slices(batch["text"].filter(pc.equal(batch["toxic"], label))):
-                np.add.at(own, subword_bags(texts, in_words).shares()[1], np.int32(1))
+                np.add.at(own, subword_shares(texts, in_words)[1], np.int32(1))
     seen = np.flatnonzero(counts[0] | counts[1])
     yield pa.record_batch({"subword": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -120,7 +128,7 @@ def _as_examples(sample: DataFrame, subwords: np.ndarray) -> Examples:
         row_of[subwords] = np.arange(len(subwords))
 
         def reduce(texts: list[str]) -> list[tuple]:
-            owners, hashes, shares = subword_bags(texts, in_words).shares()
+            owners, hashes, shares = subword_shares(texts, in_words)
             known = row_of[hashes] >= 0
             cuts = owners[known].searchsorted(np.arange(1, len(texts)))
             return list(zip(np.split(row_of[hashes[known]], cuts), np.split(shares[known], cuts)))

@@ -1,5 +1,6 @@
 """Small corpora that the tests build. All texts are made up for the tests."""
 
+import tracemalloc
 from pathlib import Path
 from random import Random
 
@@ -60,3 +61,13 @@ def column_by_id(data_dir: str, table: str, column: str) -> dict:
     """One column of an input table, by the table's id."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     return dict(zip(rows[0].to_pylist(), rows[column].to_pylist()))
+
+
+def peak_bytes(work) -> int:
+    """The most memory that Python and NumPy hold for a call."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from spoolwatch.llm import queries
-from spoolwatch.llm.subword_bag import subword_bags, word_characters
+from spoolwatch.llm.subword_bag import HASH_BITS, subword_bags, subword_means, subword_shares, word_characters
 from spoolwatch.llm.toxicity import drop_toxic, toxicity_score, train_toxicity
 from tests.builders import table_of
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import column_by_id, document_table, documents, prose, write_folder
+from tests.llm.corpora import column_by_id, document_table, documents, peak_bytes, prose, write_folder
 
 # Insults made up for the test.
 INSULTS = ("blockheaded", "nincompoop", "dunderhead")
@@ -84,3 +84,21 @@ def test_bags_hold_each_words_ngrams_whatever_stands_beside_them():
     assert together.counts.T.tolist() == [[0] * 5, [1, 0, 0, 0, 1], [7, 5, 3, 2, 2], [0] * 5]
     alone = [subword_bags([word], in_words).hashes for word in ("", "a", "ab", "abcde")]
     assert sorted(together.hashes) == sorted(np.concatenate(alone))
+
+
+def test_passages_add_up_to_the_bag_of_the_whole_text():
+    in_words, texts = word_characters(), ["", "Short one", (prose(1, 3000) + "\n") * 70 + "the énd", "?", "last"]
+    values, whole = np.random.default_rng(0).normal(size=2**HASH_BITS), subword_bags(texts, in_words)
+    sizes = np.maximum(whole.counts.sum(axis=0), 1)
+    assert subword_means(texts, in_words, values) == pytest.approx(whole.sums(values) / sizes, abs=1e-12)
+    pairs, repeats = np.unique(whole.owners() << HASH_BITS | whole.hashes, return_counts=True)
+    owners, hashes, shares = subword_shares(texts, in_words)
+    assert np.array_equal(owners << HASH_BITS | hashes, pairs) and np.array_equal(shares, repeats / sizes[owners])
+    assert [len(column) for column in subword_shares(["", ""], in_words)] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("unit", ["few words ", "noblankyet"])
+def test_work_arrays_do_not_grow_with_the_text(unit):
+    in_words, values, text = word_characters(), np.ones(2**HASH_BITS, np.float32), unit * 1_000_000
+    assert peak_bytes(lambda: subword_means([text], in_words, values)) < 200 * 2**20
+    assert peak_bytes(lambda: subword_shares([text], in_words)) < 200 * 2**20
