@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A pivot's number and its position in an order both fit in a byte.
-MAX_PIVOTS = 256
+# Every task holds all pivots: 8 MB of them at 64 dimensions.
+MAX_PIVOTS = 2**14
+
+# A pivot's position in an order fits in a byte.
+MAX_DEPTH = 255
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -31,9 +34,15 @@ class Pivots:
     vectors: np.ndarray
     depth: int
 
+    @property
+    def number_type(self) -> np.dtype:
+        """The narrowest type that holds a pivot's number."""
+        return np.min_scalar_type(len(self.vectors) - 1)
+
     def orders(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all pivots from the smallest angle to the largest."""
-        return np.argsort(-(directions(vectors) @ self.vectors.T).round(9), axis=1, kind="stable").astype(np.uint8)
+        cosines = (directions(vectors) @ self.vectors.T).round(9)
+        return np.argsort(-cosines, axis=1, kind="stable").astype(self.number_type)
 
     def footrules(self, queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Spearman's footrule between orders: a row per query and a column per entry.
@@ -46,7 +55,8 @@ class Pivots:
         query_heights[queries[:, : self.depth], np.arange(len(queries))[:, None]] = heights
         shared = np.zeros((len(entries), len(queries)), np.uint16)
         for pivots, height in zip(entries.T, heights):
-            shared += np.minimum(query_heights, height)[pivots]
+            # NumPy compares bytes several times faster with an array than with a single value.
+            shared += np.minimum(query_heights.take(pivots, axis=0), np.full(shared.shape, height))
         return self.depth * (self.depth + 1) - 2 * shared.T.astype(np.int32)
 
 

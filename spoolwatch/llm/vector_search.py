@@ -3,12 +3,14 @@
 Every vector is described by the order of its nearest pivots and posted in the inverted files of the first few.
 A query visits the files of its own nearest pivots, ranks their entries by the footrule distance between the orders,
 and reranks the closest by their true inner product. Files and their queries are cut into blocks that meet in tiles,
-so a crowded pivot is spread over many tasks and nothing is left out.
+so a crowded pivot is spread over many tasks and nothing is left out. Pivots grow in number with the square root of
+the vectors, so a file holds an ever smaller share of a growing corpus.
 
 How many files to visit and how far down the ranking to go depends on the data. Both are measured: a sample of the
 queries is answered by brute force over all rows, and the search is set to find the wanted share of those answers.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,25 +19,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolwatch.llm.permutations import MAX_PIVOTS, Pivots, as_matrix, directions, rerank
+from spoolwatch.llm.permutations import MAX_DEPTH, MAX_PIVOTS, Pivots, as_matrix, directions, rerank
 from spoolwatch.sources.storage import materialize, materialize_and_measure
 from spoolwatch.sources.tables import empty_table
 
 _PAIRS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
-# Queries that a task compares with a block at once, and vectors that it orders at once.
-_QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 256, 2048
+# Queries that a task compares with a block at once, and angles between vectors and pivots that it orders at once.
+_QUERIES_AT_ONCE, _ANGLES_AT_ONCE = 256, 2**19
+
+# Fewer pivots than this describe a vector too coarsely, however small the corpus is.
+_USUAL_PIVOTS = 256
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``pivots`` are drawn from a sample of ``pivot_sample`` vectors, and ``depth`` of them describe a vector.
+    """``pivots`` are drawn from ``pivot_sample`` vectors, or twice their own number, and ``depth`` describe a vector.
 
     A vector is posted in ``postings`` files, which are cut into blocks of ``block_rows``. The search is set to reach
     ``recall`` on ``trial_queries`` queries.
     """
 
-    pivots: int = 256
+    pivots: int | None = None
     depth: int = 128
     postings: int = 4
     block_rows: int = 4096
@@ -44,11 +49,15 @@ class SearchSettings:
     recall: float = 0.96
 
     def __post_init__(self) -> None:
-        if not (0 < self.pivots <= MAX_PIVOTS and 0 < self.postings <= self.depth < MAX_PIVOTS):
-            raise ValueError("pivots must be at most 256, depth below 256 and postings at most depth")
+        if not (0 < self.pivot_count(0) <= MAX_PIVOTS and 0 < self.postings <= self.depth <= MAX_DEPTH):
+            raise ValueError(f"pivots may be at most {MAX_PIVOTS}, depth {MAX_DEPTH} and postings the depth")
         if not 0 < self.recall <= 1:
             raise ValueError("recall must be above 0 and at most 1")
 
+    def pivot_count(self, vectors: int) -> int:
+        """The pivots for so many vectors: ``pivots`` if given, else their square root, from 256 to 16,384."""
+        return min(max(math.isqrt(vectors), _USUAL_PIVOTS), MAX_PIVOTS) if self.pivots is None else self.pivots
+
 
 @dataclass(frozen=True)
 class _Reach:
@@ -70,10 +79,10 @@ def nearest_vectors(
     """
     width = F.max(F.size("vector"))
     queries, query_width = materialize_and_measure(_usable(queries), width)
-    candidates, candidate_width = materialize_and_measure(_usable(candidates), width)
+    candidates, candidate_width, total = materialize_and_measure(_usable(candidates), width, F.count("*"))
     if not query_width or not candidate_width or count < 1:
         return _best(empty_table(queries.sparkSession, _PAIRS), count)
-    pivots = _draw_pivots(candidates, max(query_width, candidate_width), settings)
+    pivots = _draw_pivots(candidates, total, max(query_width, candidate_width), settings)
     reach = _measure_reach(queries, candidates, pivots, count, settings)
 
     entries = materialize(_with_orders(candidates, pivots, lambda orders: np.full(len(orders), settings.postings)))
@@ -85,10 +94,8 @@ def nearest_vectors(
         return np.maximum(too_few.sum(axis=1) + 1, reach.files)
 
     probes = materialize(_with_orders(queries, pivots, files_to_visit))
-    entry_blocks, probe_blocks = (
-        F.lit((sizes // settings.block_rows + 1).tolist())[F.col("file")]
-        for sizes in (file_sizes, _file_sizes(probes, pivots))
-    )
+    entry_blocks = _of_file(file_sizes // settings.block_rows + 1)
+    probe_blocks = _of_file(_file_sizes(probes, pivots) // settings.block_rows + 1)
     tiles = _in_tiles(entries, ("entry_block", entry_blocks), ("probe_block", probe_blocks), is_query=False)
     tiles = tiles.unionByName(_in_tiles(probes, ("probe_block", probe_blocks), ("entry_block", entry_blocks), True))
 
@@ -111,10 +118,11 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("id"), "id").limit(size).toArrow()
 
 
-def _draw_pivots(candidates: DataFrame, dimensions: int, settings: SearchSettings) -> Pivots:
+def _draw_pivots(candidates: DataFrame, total: int, dimensions: int, settings: SearchSettings) -> Pivots:
     """The first different directions in a random sample, so that pivots are dense where the vectors are."""
-    sample = directions(as_matrix(_sample(candidates, settings.pivot_sample)["vector"], dimensions))
-    firsts = np.sort(np.unique(sample, axis=0, return_index=True)[1])[: settings.pivots]
+    wanted = settings.pivot_count(total)
+    sample = directions(as_matrix(_sample(candidates, max(settings.pivot_sample, 2 * wanted))["vector"], dimensions))
+    firsts = np.sort(np.unique(sample, axis=0, return_index=True)[1])[:wanted]
     return Pivots(sample[firsts], min(settings.depth, len(firsts)))
 
 
@@ -128,7 +136,7 @@ def _measure_reach(
     positions = np.argsort(trial_orders, axis=1)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sliced(batches):
+        for batch in _sliced(batches, pivots):
             ids, vectors = batch["id"].to_numpy(), as_matrix(batch["vector"], dimensions)
             others = trial_ids[:, None] != ids
             shortlist = _lowest(np.where(others, -(trials @ vectors.T), np.inf), count) & others
@@ -150,7 +158,7 @@ def _with_orders(rows: DataFrame, pivots: Pivots, file_counts: Callable[[np.ndar
     """Add each vector's ``pivot_order`` as bytes, and the ``files`` of as many nearest pivots as it is to have."""
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in _sliced(batches):
+        for vectors in _sliced(batches, pivots):
             orders = pivots.orders(as_matrix(vectors, pivots.vectors.shape[1]))
             prefixes = pa.array([order[: pivots.depth].tobytes() for order in orders], pa.binary())
             files = [order[:size] for order, size in zip(orders.astype(np.int32), file_counts(orders))]
@@ -165,6 +173,11 @@ def _file_sizes(rows: DataFrame, pivots: Pivots) -> np.ndarray:
     return np.array([sizes.get(pivot, 0) for pivot in range(len(pivots.vectors))])
 
 
+def _of_file(values: np.ndarray) -> Column:
+    """The value for the row's ``file``. Spark folds the text into one array; as many literals would slow planning."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")[F.col("file")]
+
+
 def _in_tiles(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column], is_query: bool) -> DataFrame:
     """In each of its files, a row lies in one block of its own side and meets every block of the other side."""
     return (
@@ -178,7 +191,7 @@ def _search_tile(tile: pa.Table, pivots: Pivots, max_footrule: int, count: int)
     """Each query's best entries among those within the footrule distance, or among its closest if those are few."""
 
     def unpacked(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        orders = np.frombuffer(b"".join(side["pivot_order"].to_pylist()), np.uint8).reshape(-1, pivots.depth)
+        orders = np.frombuffer(b"".join(side["pivot_order"].to_pylist()), pivots.number_type).reshape(-1, pivots.depth)
         return side["id"].to_numpy(), as_matrix(side["vector"], pivots.vectors.shape[1]), orders
 
     is_query = tile["is_query"].to_numpy()
@@ -199,10 +212,11 @@ def _lowest(values: np.ndarray, count: int) -> np.ndarray:
     return ~(values > np.partition(values, last, axis=1)[:, last, None])
 
 
-def _sliced(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+def _sliced(batches: Iterator[pa.Array | pa.RecordBatch], pivots: Pivots) -> Iterator[pa.Array | pa.RecordBatch]:
+    size = _ANGLES_AT_ONCE // max(len(pivots.vectors), _USUAL_PIVOTS)
     for batch in batches:
-        for first in range(0, len(batch), _VECTORS_AT_ONCE):
-            yield batch.slice(first, _VECTORS_AT_ONCE)
+        for first in range(0, len(batch), size):
+            yield batch.slice(first, size)
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:

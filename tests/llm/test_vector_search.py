@@ -75,3 +75,18 @@ def test_footrule_adds_up_the_displacements():
     orders = pivots.orders(random.normal(size=(30, 8)))
     positions = np.minimum(np.argsort(orders, axis=1), 200)
     assert (pivots.footrules(orders[:7], orders) == np.abs(positions[:7, None] - positions).sum(axis=2)).all()
+
+
+def test_pivots_grow_with_the_root_of_the_corpus():
+    assert [SearchSettings().pivot_count(10**power) for power in (1, 6, 8, 12)] == [256, 1000, 10_000, 16_384]
+    assert SearchSettings(pivots=64).pivot_count(10**8) == 64
+    with pytest.raises(ValueError):
+        SearchSettings(pivots=0)
+
+
+def test_recall_holds_with_more_pivots_than_a_byte_can_number(spark):
+    random = np.random.default_rng(3)
+    matrix = random.normal(size=(3000, 16)) + 4 * random.normal(size=(60, 16))[random.integers(60, size=3000)]
+    vectors = dict(enumerate(directions(matrix).tolist()))
+    rows, settings = table_of(spark, SCHEMA, list(vectors.items())), SearchSettings(pivots=700, trial_queries=50)
+    assert recall_of(nearest_vectors(rows.where("vec_id % 20 = 0"), rows, 20, settings), vectors) >= 0.9
