@@ -5,6 +5,8 @@ that the stage before it kept. All but the last return rows of their input uncha
 A null text counts as empty, and no documents give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spoolwatch.llm import recipe
@@ -12,7 +14,7 @@ from spoolwatch.llm.exact_duplicates import drop_exact_duplicates
 from spoolwatch.llm.near_duplicates import drop_near_duplicates
 from spoolwatch.llm.packing import pack_pieces
 from spoolwatch.llm.toxicity import drop_toxic
-from spoolwatch.sources.storage import new_workspace
+from spoolwatch.sources.storage import Location, new_workspace
 from spoolwatch.sources.tables import create_table
 
 
@@ -52,8 +54,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    workspace = new_workspace(spark, "corpus")
+    return resume(spark, sf_dir, new_workspace(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, workspace: str) -> DataFrame:
+    """Like :func:`run`, in a folder of the caller's choice, and without the stages that are already finished there.
+
+    A stage is finished once ``<name>.json`` names its input folder and its table. Every attempt writes a new table,
+    so a broken one is neither read nor overwritten. A workspace that was begun on another folder is refused.
+    """
     docs = recipe.read(spark, sf_dir, "documents")
+    source = Location(spark, sf_dir).uri()
     for name, stage in STAGES:
-        docs = create_table(stage(spark, docs, sf_dir), f"{workspace}/{name}")
+        receipt = Location(spark, workspace) / f"{name}.json"
+        if not receipt.exists():
+            table = f"{name}-{uuid.uuid4().hex}"
+            docs = create_table(stage(spark, docs, sf_dir), f"{workspace}/{table}")
+            receipt.write_json({"source": source, "table": table})
+        elif (finished := receipt.read_json())["source"] == source:
+            docs = spark.read.parquet(f"{workspace}/{finished['table']}")
+        else:
+            raise ValueError(f"{workspace} holds the stages of {finished['source']}, not of {source}")
     return docs

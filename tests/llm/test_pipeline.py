@@ -64,3 +64,22 @@ def test_task_code_runs_where_the_package_is_not_installed():
     program = "import pickle, sys; sys.modules['spoolwatch'] = None; print(len(pickle.load(sys.stdin.buffer)('a b')))"
     task = cloudpickle.dumps(MinHash().shingles)
     assert subprocess.run([sys.executable, "-c", program], input=task, capture_output=True).stdout == b"1\n"
+
+
+def test_a_broken_run_resumes_after_its_last_finished_stage(spark, folder, sample_dir, tmp_path, monkeypatch):
+    def even(spark, docs, sf_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def early(spark, docs, sf_dir):
+        return docs.where("doc_id < 6")
+
+    def broken(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 6, 'lost on purpose') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", even), ("second", broken)])
+    with pytest.raises(Exception, match="lost on purpose"):
+        corpus_pipeline.resume(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", broken), ("second", early)])
+    assert sorted(row.doc_id for row in corpus_pipeline.resume(spark, folder, str(tmp_path)).collect()) == [0, 2, 2, 4]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, sample_dir, str(tmp_path))
