@@ -14,7 +14,7 @@ import ahocorasick
 import regex
 from pyspark.sql import Column
 
-from spoolwatch.llm.texts import map_texts
+from spoolwatch.llm.texts import map_texts, passages
 
 _SCAN_TYPE = """n_words BIGINT,
     matches ARRAY<STRUCT<word BIGINT, start BIGINT, end BIGINT, label STRING, phrase STRING, edits INT>>"""
@@ -136,4 +136,5 @@ class NoticeScanner:
 
 def _as_words(text: str) -> str:
     """The words, each with one blank before and after it."""
-    return b" ".join([b"", *text.encode().translate(_TO_WORDS).split(), b""]).decode()
+    words = (passage.encode().translate(_TO_WORDS).split() for passage in passages(text))
+    return b" ".join([b"", *(b" ".join(own) for own in words if own), b""]).decode()

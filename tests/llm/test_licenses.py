@@ -7,6 +7,7 @@ import pytest
 
 from spoolwatch.llm import queries
 from spoolwatch.llm.licenses import NOTICES, Notice, NoticeScanner, license_scan
+from spoolwatch.llm.texts import SLICE_BYTES
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import column_by_id, document_table, documents, prose, write_folder
 
@@ -85,3 +86,11 @@ def test_no_documents_no_notices_and_a_useless_notice(spark, tmp_path):
     assert NoticeScanner([]).scan_all(["mit license"]) == [(2, [])]
     with pytest.raises(ValueError, match="more characters than edits"):
         license_scan("text", [Notice("ab", "any", 2)])
+
+
+def test_notices_are_found_across_the_passages_of_a_long_text():
+    repeats = SLICE_BYTES // 6
+    text = "MIT License " * repeats + "- " * 2 * SLICE_BYTES + "mit" + " " * 2 * SLICE_BYTES + "license"
+    ((n_words, matches),) = NoticeScanner([Notice("mit license", "mit")]).scan_all([text])
+    assert n_words == 2 * repeats + 2 and [match[0] for match in matches] == list(range(0, n_words, 2))
+    assert matches[-1][1:3] == (text.rindex("mit"), len(text))
