@@ -3,10 +3,11 @@
 Both give messages as ``partition_id``, ``log_offset``, ``sent_at`` and ``value``.
 """
 
+import hashlib
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spoolwatch import schemas
@@ -88,17 +89,19 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         # Each task writes one partition and counts on from the highest offset so far, so nothing is shuffled.
-        first_offset = 0
-        if Location(self.spark, self.path).exists():
-            first_offset = self.read().selectExpr("coalesce(max(log_offset) + 1, 0)").first()[0]
+        first_offset, written = self._next_offset(), Observation()
         row_in_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
-        messages.select(
+        numbered = messages.select(
             F.expr("bigint(spark_partition_id()) AS partition_id"),
             F.expr(f"{first_offset} + {row_in_task} AS log_offset"),
             clock().alias("sent_at"),
             F.expr("binary(value) AS value"),
             *messages.drop(*schemas.MESSAGE_KEY, "sent_at", "value").columns,
-        ).write.parquet(self.path, mode="append")
+        )
+        following = F.expr(f"coalesce(max(log_offset) + 1, {first_offset}) AS following")
+        numbered.observe(written, following).write.parquet(self.path, mode="append")
+        if not (mark := self._high_water_mark()).exists():
+            mark.write_json(written.get["following"])
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.TOPIC).parquet(self.path)
@@ -120,11 +123,27 @@ class FolderTopic:
         # A consumer may well start before anything has been published.
         Location(self.spark, self.path).make_folder()
         if not backlog.exists():
-            backlog.write_json([uri.rpartition("/")[2] for uri in self.read().inputFiles()])
+            backlog.write_json(self._file_names())
         # Published files never change, and a filter on their names keeps Spark from even opening them.
         names = ", ".join(map(repr, ["", *backlog.read_json()]))
         return self.stream().where(f"_metadata.file_name NOT IN ({names})")
 
+    def _file_names(self) -> list[str]:
+        return sorted(uri.rpartition("/")[2] for uri in self.read().inputFiles())
+
+    def _high_water_mark(self) -> Location:
+        """Where the next offset is noted. The name depends on the topic's files, so a stale note is never found."""
+        digest = hashlib.sha256("/".join(self._file_names()).encode()).hexdigest()
+        return Location(self.spark, self.path) / f"_offsets/{digest}.json"
+
+    def _next_offset(self) -> int:
+        """The offset after the highest. It takes a scan only if files came or went since the last publish."""
+        if not Location(self.spark, self.path).exists():
+            return 0
+        if (mark := self._high_water_mark()).exists():
+            return mark.read_json()
+        return self.read().selectExpr("coalesce(max(log_offset) + 1, 0)").first()[0]
+
 
 def open_topic(spark: SparkSession, location: str, batch_limit: int | None = None) -> Topic:
     """Open ``kafka://host:port[,host:port]/name`` or a folder.

@@ -146,6 +146,25 @@ def test_keyed_table_ignores_a_half_written_version(spark, tmp_path):
     assert rows_of(table.read()) == [(0,)]
 
 
+def test_publishing_counts_on_without_reading_its_earlier_files(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+
+    def published(count):
+        before = set(tmp_path.glob("*.parquet"))
+        topic.publish(spark.range(0, 9, 1, 1).where(f"id < {count}" if count else "false").selectExpr("'x' AS value"))
+        files = set(tmp_path.glob("*.parquet")) - before
+        offsets = [offset for path in files for offset in pq.read_table(path)["log_offset"].to_pylist()]
+        return files, offsets
+
+    pq.write_table(pa.table({"log_offset": [9]}), tmp_path / "copied.parquet")
+    assert published(2)[1] == [10, 11]
+    pq.write_table(pa.table({"log_offset": [40]}), tmp_path / "copied-later.parquet")
+    (path,), offsets = published(1)
+    # Corrupted on purpose for the test: reading this file would fail.
+    path.write_bytes(b"unreadable")
+    assert [offsets, published(0)[1], published(2)[1]] == [[41], [], [42, 43]]
+
+
 def test_workspaces_lie_in_the_configured_folder(spark):
     assert new_workspace(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
