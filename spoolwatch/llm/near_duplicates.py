@@ -8,12 +8,15 @@
 4. The lists with the same leader, their most central document, form a neighbourhood. Its lists are merged in blocks
    of bounded size: collisions are counted, and pairs above the threshold are confirmed on their full sets.
 5. Blocks of one neighbourhood then meet in tiles, except that documents already connected to its leader never meet
-   again. A huge group of near copies therefore costs linear work. Only documents that resemble a leader without
-   being connected to it are compared with all of its neighbourhood.
+   again. A huge group of near copies therefore costs linear work.
+6. Strays, which resemble a leader without being connected to it, are compared with the rest of its neighbourhood.
+   Where they are many, as pages of one template are, those whose own shingles rule out any link are set aside first.
 
 Tasks return spanning links, never all pairs, and no list is capped.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -30,6 +33,9 @@ from spoolwatch.sources.storage import materialize, materialize_and_measure
 # Shingles and signature values in one block: 4 MB. A task holds two blocks.
 BLOCK_VALUES = 2**19
 
+# From so many blocks of strays on, counting a neighbourhood's shingles shuffles less than its tiles would.
+_MANY_BLOCKS = 4
+
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, block_values: int = BLOCK_VALUES) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -78,15 +84,18 @@ def _roots(docs: DataFrame, sketches: DataFrame, minhash: MinHash, block_values:
 
     crowded, crowded_bytes = _block_counts(members, ["leader"], block_values, least=2)
     blocks = _in_blocks(sized_join(members, crowded, crowded_bytes, ["leader"], "left"))
-    # The leader joins every block, so that its near copies are connected without meeting each other.
-    leaders = crowded.selectExpr("leader", "leader AS doc_id", "explode(sequence(0L, blocks - 1)) AS block")
-    tiles = blocks.select(*leaders.columns).union(leaders)
+    # Two members join every block, so that their near copies are connected without meeting each other: the leader,
+    # and the shortest, which among pages of one template is the most similar to each of the others.
+    hubs = crowded.withColumn("doc_id", F.expr("explode(array_distinct(array(leader, shortest)))"))
+    hubs = hubs.selectExpr("leader", "doc_id", "explode(sequence(0L, blocks - 1)) AS block")
+    tiles = blocks.select(*hubs.columns).union(hubs)
     tiles = tiles.selectExpr("leader", "block AS low", "block AS high", "false AS upper", "doc_id", "doc_id AS root")
     roots = connected_components(twins.union(_merge_tiles(tiles, sets, minhash)))
     if not crowded_bytes:
         return roots
-    crowds = sized_join(members, crowded, crowded_bytes, ["leader"], "left_semi")
-    return connected_components(roots.union(_merge_tiles(_open_tiles(crowds, roots, block_values), sets, minhash)))
+    crowds = _with_strays_marked(sized_join(members, crowded, crowded_bytes, ["leader"], "left_semi"), roots)
+    tiles = _open_tiles(_within_reach(crowds, sets, minhash, block_values), block_values)
+    return connected_components(roots.union(_merge_tiles(tiles, sets, minhash)))
 
 
 def _with_possible_partner(sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -131,8 +140,11 @@ def _shingle_sets(docs: DataFrame, members: DataFrame, minhash: MinHash) -> Data
 
 
 def _block_counts(members: DataFrame, keys: list[str], block_values: int, least: int) -> tuple[DataFrame, int]:
-    """The ``blocks`` of each group of members that needs at least so many, and that table's bytes."""
-    counts = members.groupBy(*keys).agg(F.expr(f"least(ceil(sum(weight) / {block_values}), count(*)) AS blocks"))
+    """The ``blocks`` and the ``shortest`` member of each group that needs at least so many, and that table's bytes."""
+    counts = members.groupBy(*keys).agg(
+        F.expr(f"least(ceil(sum(weight) / {block_values}), count(*)) AS blocks"),
+        F.expr("min(struct(weight, doc_id)).doc_id AS shortest"),
+    )
     counts = counts.where(f"blocks >= {least}")
     return materialize_and_measure(counts, total_bytes(counts))
 
@@ -141,19 +153,63 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.expr("pmod(xxhash64(doc_id), coalesce(blocks, 1L))"))
 
 
-def _open_tiles(crowds: DataFrame, roots: DataFrame, block_values: int) -> DataFrame:
-    """Tiles in which each stray, a member not yet connected to its leader, meets every other member.
-
-    Blocks of strays are numbered from 0 and the others from -1 down. A tile is two blocks, the higher one of strays.
-    """
+def _with_strays_marked(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members with their ``root`` so far, and whether they are a ``stray``: not yet connected to their leader."""
     members = lookup(crowds, roots.toDF("doc_id", "root"), ["doc_id"], "left")
-    members = lookup(members, roots.toDF("leader", "leader_root"), ["leader"], "left").selectExpr(
+    return lookup(members, roots.toDF("leader", "leader_root"), ["leader"], "left").selectExpr(
         "leader",
         "doc_id",
         "weight",
         "coalesce(root, doc_id) AS root",
         "coalesce(root, doc_id) != coalesce(leader_root, leader) AS stray",
     )
+
+
+def _within_reach(members: DataFrame, sets: DataFrame, minhash: MinHash, block_values: int) -> DataFrame:
+    """The members, less those that provably have no link in a neighbourhood with many strays. Leaders always stay.
+
+    Private shingles, which no other member has, lie in no intersection, and they enlarge the union with even the
+    smallest set of the neighbourhood. That bounds a member's similarity to all the others at once.
+    """
+    mixed, size = _block_counts(members.where("stray"), ["leader"], block_values, least=_MANY_BLOCKS)
+    if not size:
+        return members
+    examined, others = (sized_join(members, mixed, size, ["leader"], how) for how in ("left_semi", "left_anti"))
+    sizes = _set_sizes(lookup(sets, examined.select("doc_id").distinct(), ["doc_id"], "left_semi"))
+    examined = lookup(examined, sizes, ["doc_id"])
+    examined = lookup(examined, examined.groupBy("leader").agg(F.min("size").alias("smallest")), ["leader"])
+    reachable = f"100 * (size - private) >= {minhash.similarity_percent} * greatest(size, private + smallest)"
+    return examined.where(f"{reachable} OR sets > 1 OR doc_id = leader").select(*members.columns).unionByName(others)
+
+
+def _set_sizes(sets: DataFrame) -> DataFrame:
+    """Each id's number of ``sets``, the ``size`` of the smallest, and how many shingles are ``private`` to one."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            own = [np.frombuffer(value, np.int64) for value in batch["shingles"].to_pylist()]
+            owners = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in own])
+            shingles, firsts, holders = np.unique(np.concatenate(own), return_index=True, return_counts=True)
+            yield pa.record_batch({"shingle": shingles, "doc_id": owners[firsts], "holders": holders})
+
+    private = (
+        sets.mapInArrow(tally, "shingle BIGINT, doc_id BIGINT, holders BIGINT")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .selectExpr("doc_id", "bigint(NULL) AS size")
+    )
+    rows = sets.selectExpr("doc_id", "octet_length(shingles) div 8 AS size").union(private)
+    return rows.groupBy("doc_id").agg(
+        F.count("size").alias("sets"), F.min("size").alias("size"), F.expr("count_if(size IS NULL) AS private")
+    )
+
+
+def _open_tiles(members: DataFrame, block_values: int) -> DataFrame:
+    """Tiles in which each stray meets every other member.
+
+    Blocks of strays are numbered from 0 and the others from -1 down. A tile is two blocks, the higher one of strays.
+    """
     counts, size = _block_counts(members, ["leader", "stray"], block_values, least=1)
     stray_counts = counts.where("stray").selectExpr("leader", "blocks AS stray_blocks")
     core_counts = counts.where("NOT stray").selectExpr("leader", "blocks AS core_blocks")

@@ -68,19 +68,44 @@ def test_a_crowd_of_half_linked_copies_loses_no_link_in_small_blocks(spark, with
     assert_same_rows(found, brute_force(texts, 85))
 
 
-def test_near_copies_of_one_text_do_not_all_meet(spark, monkeypatch):
-    base, merge_tiles, tiled_rows = prose(7, 300), module._merge_tiles, []
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many documents each pass sends to its tiles, copies included."""
+    merge_tiles, counts = module._merge_tiles, []
 
     def counting(tiles, *arguments):
-        tiled_rows.append(tiles.count())
+        counts.append(tiles.count())
         return merge_tiles(tiles, *arguments)
 
     monkeypatch.setattr(module, "_merge_tiles", counting)
+    return counts
+
+
+def test_near_copies_of_one_text_do_not_all_meet(spark, tiled_rows):
+    base = prose(7, 300)
     docs = documents(spark, {n: edited(base, [n % 300], f"d{n}_") for n in range(600)})
     assert_same_rows(near_duplicates(docs, block_values=5000).groupBy("component_id").count(), [(0, 600)])
     assert sum(tiled_rows) < 3 * 600
 
 
+@pytest.mark.parametrize("shortest_body", [14, 24], ids=["short pages are linked", "only copies are linked"])
+def test_pages_of_one_template_do_not_all_meet(spark, tiled_rows, shortest_body):
+    template = prose(10, 204)
+    texts = {n: f"{template} {prose(100 + n, shortest_body + n % 20)}" for n in range(600)}
+    texts |= {1000 + n: edited(texts[n], [100], "x") for n in (19, 39, 59)}
+    found = near_duplicates(documents(spark, texts), MinHash(85), block_values=5000)
+    assert_same_rows(found, brute_force(texts, 85))
+    assert tiled_rows[1] <= tiled_rows[0]
+
+
+def test_a_page_keeps_its_link_when_another_text_shares_its_id(spark):
+    template = prose(11, 204)
+    pages = [(n, f"{template} {prose(100 + n, 30)}") for n in range(150)]
+    rows = [*pages, (7, prose(12, 400)), (500, edited(pages[7][1], [100], "x"))]
+    found = near_duplicates(documents(spark, rows), MinHash(85), block_values=2000)
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(500, 7)])
+
+
 def test_repeated_and_null_ids(spark):
     one, other = prose(8, 90), prose(9, 90)
     docs = documents(spark, [(1, one), (1, one), (2, one + " x"), (2, other), (3, other), (None, one), (4, None)])
