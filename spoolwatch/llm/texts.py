@@ -82,8 +82,8 @@ def passages(text: str, size: int = SLICE_BYTES) -> Iterator[str]:
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, in order. Words are separated by ASCII white space, and A to Z are lower-cased."""
-    words = text.encode().lower().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    split = (passage.encode().lower().split() for passage in passages(text))
+    return np.concatenate([np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in split])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
