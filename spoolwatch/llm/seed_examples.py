@@ -3,8 +3,10 @@
 They show three kinds of entity: a person's ``name``, a ``secret`` such as a key or password, and the ``number`` of
 an identity document or account. An entity is introduced by telling words and often comes back without them.
 Around it stand invented words and look-alikes: headings, compounds, versions, amounts and checksums.
+Every third text has its names and secrets in lower case or in a script without case, and another third has no capitals.
 """
 
+import re
 import string
 from random import Random
 
@@ -36,26 +38,81 @@ _INTRODUCTIONS = {
 _HARMLESS = "commit {}|checksum {}|version {}|order number {}|it is {}|made by {}|the {}|in {}|of {}|{} and".split("|")
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
+# Where a text uses capitals, a word without one is no name in these places.
+_WEAK_INTRODUCTIONS = "Dear {},|signed by {}|written by {}|{} said|{} wrote|{}, born".split("|")
 
-def seed_examples(count: int = 1200, seed: int = 0) -> list[tuple[str, list[Span]]]:
+# Words that are no entity although they stand where one could.
+_COMMON_WORDS = """a about after again all also an and are as asked at be been before but by called came can could did
+    for from had has have he her here his i if in is it left me my no not now of on once or our said she sir so that the
+    their them then there they this to today told us was we went were what when which who with would wrote yesterday you
+    your das den der die er ist mit sie und von zu de des du est et il la le les el en es los que y""".split()
+_STATES = "empty expired false incorrect invalid missing none null optional required string too true wrong".split()
+
+# Arabic, Hebrew, Devanagari, Hangul and Han.
+_CASELESS_LETTERS = "ابتجحدرسعفكلمنهوي", "אבגדהוזחילמנסרשת", "कगचजतदनपबमरलवसह", "김이박최정민서준지현", "王李张刘陈明华伟芳丽"
+
+
+def seed_examples(count: int = 3600, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Texts with the kind, start and end of their entities; the same for the same arguments."""
-    random = Random(seed)
-    return [_example(random) for _ in range(count)]
+    random, examples = Random(seed), []
+    while len(examples) < count:
+        example = (_cased_example, _mixed_example, _lower_example)[len(examples) % 3](random)
+        if _is_consistent(*example):
+            examples.append(example)
+    return examples
 
 
-def _example(random: Random) -> tuple[str, list[Span]]:
+def _is_consistent(text: str, spans: list[Span]) -> bool:
+    """Whether no word of an entity is by chance a common one, or also one of the words around it."""
+    inside, outside = set(), set(_COMMON_WORDS)
+    for word in re.finditer(r"\w{2,}", text.lower()):
+        (inside if any(start <= word.start() < end for _, start, end in spans) else outside).add(word[0])
+    return inside.isdisjoint(outside)
+
+
+def _cased_example(random: Random) -> tuple[str, list[Span]]:
     mentions = [*_look_alikes(random), *_look_alikes(random), *_look_alikes(random)]
-    for kind in random.sample(["name", "name", "secret", "number"], random.randint(1, 2)):
+    for kind in _kinds(random):
         mentions += _entity(random, kind)
+    return _example(random, mentions)
+
+
+def _mixed_example(random: Random) -> tuple[str, list[Span]]:
+    mentions = [*_look_alikes(random), *_plain_look_alikes(random)]
+    mentions.append((random.choice(_WEAK_INTRODUCTIONS), _word(random), None))
+    for kind in _kinds(random):
+        (frame, value, _), *repeats = _plain_entity(random, kind)
+        keeps_case = frame in _WEAK_INTRODUCTIONS or random.random() < 0.25
+        mentions.append((frame, value if keeps_case else value.lower(), kind))
+        mentions += [(frame, value.lower(), kind) for frame, value, _ in repeats]
+    return _example(random, mentions)
+
+
+def _lower_example(random: Random) -> tuple[str, list[Span]]:
+    mentions = [*_look_alikes(random), *_plain_look_alikes(random)]
+    for kind in _kinds(random):
+        mentions += _plain_entity(random, kind)
+    text, spans = _example(random, mentions)
+    return text.lower(), spans
+
+
+def _kinds(random: Random) -> list[str]:
+    return random.sample(["name", "name", "secret", "number"], random.randint(1, 2))
+
+
+def _example(random: Random, mentions: list[tuple[str, str, str | None]]) -> tuple[str, list[Span]]:
     random.shuffle(mentions)
     text, spans = "", []
     for frame, value, kind in mentions:
-        opening = _word(random).title() + " " + _word(random) + " " if random.random() < 0.7 else ""
+        opening = _word(random).title() + " " + _rare_word(random) + " " if random.random() < 0.7 else ""
         before, after = frame.split("{}")
+        # Without capitals, it is mostly a mark that shows where a name ends.
+        if kind == "name" and before and not after and value == value.lower() and random.random() < 0.8:
+            after = ","
         text += opening + (before if opening else before[:1].upper() + before[1:])
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
-        text += f"{value}{after} {_word(random)}" + random.choice([". ", ".\n"])
+        text += f"{value}{after} {_rare_word(random)}" + random.choice([". ", ".\n"])
     return text, spans
 
 
@@ -64,7 +121,7 @@ def _entity(random: Random, kind: str) -> list[tuple[str, str, str]]:
     frame = random.choice(_INTRODUCTIONS[kind])
     if kind == "name":
         known = random.random() < 0.35
-        parts = [random.choice(names) if known else _word(random).title() for names in (_GIVEN_NAMES, _FAMILY_NAMES)]
+        parts = [random.choice(own) if known else _rare_word(random).title() for own in (_GIVEN_NAMES, _FAMILY_NAMES)]
         value = random.choice([" ".join(parts), "-".join(parts), parts[1], parts[1]])
         frame, value = ("{}", " ".join(parts)) if known else (frame, value)
         forms = [value, parts[1], parts[1], parts[1].upper(), parts[1] + "s"]
@@ -81,6 +138,29 @@ def _entity(random: Random, kind: str) -> list[tuple[str, str, str]]:
     return [(frame, value, kind), *(("{}", random.choice(forms), kind) for _ in range(random.randint(0, 3)))]
 
 
+def _plain_entity(random: Random, kind: str) -> list[tuple[str, str, str]]:
+    """Like :func:`_entity`, but often a passphrase or a name in a script without case."""
+    if kind == "secret" and random.random() < 0.8:
+        value = random.choice(["", "", "-", "_"]).join(_rare_word(random) for _ in range(random.randint(1, 4)))
+    elif kind == "name" and random.random() < 0.2:
+        value = " ".join(_caseless_words(random, random.randint(1, 2)))
+    else:
+        return _entity(random, kind)
+    return [(random.choice(_INTRODUCTIONS[kind]), value, kind), *[("{}", value, kind)] * random.randint(0, 2)]
+
+
+def _plain_look_alikes(random: Random) -> list[tuple[str, str, None]]:
+    links = " is ", " is ", " by ", " key ", ": ", ": ", " = ", "=", ". ", ", "
+    harmless = [*_HARMLESS, *(_rare_word(random) + link + "{}" for link in links), "{},"]
+    compound = random.choice("  ---_/.").join(_rare_word(random) for _ in range(random.randint(1, 3)))
+    values = compound, random.choice([_rare_word(random), " ".join(_caseless_words(random, random.randint(1, 3)))])
+    return [
+        (random.choice(_INTRODUCTIONS["name"]), random.choice(_COMMON_WORDS), None),
+        (random.choice(_INTRODUCTIONS["secret"]), random.choice(random.choice([_COMMON_WORDS, _STATES])), None),
+        *((random.choice(harmless), value, None) for value in values),
+    ]
+
+
 def _look_alikes(random: Random) -> list[tuple[str, str, None]]:
     title = random.choice([" ", " ", "-", ""]).join(_word(random) for _ in range(random.randint(1, 3))).title()
     short, amount = title[: random.randint(1, 3)], str(random.randrange(10 ** random.choice([1, 2, 3, 4, 7, 18])))
@@ -93,6 +173,16 @@ def _word(random: Random) -> str:
     return _draw(random, _SYLLABLES, random.choice([1, 2, 2, 3, 3, 4])) + random.choice(["", "", "n", "r", "s"])
 
 
+def _rare_word(random: Random) -> str:
+    """A word that hardly comes twice, so that nothing can be learned from its spelling."""
+    return _draw(random, string.ascii_lowercase, random.randint(3, 9))
+
+
+def _caseless_words(random: Random, count: int) -> list[str]:
+    letters = random.choice(_CASELESS_LETTERS)
+    return [_draw(random, letters, random.randint(2, 7)) for _ in range(count)]
+
+
 def _code(random: Random, length: int | None = None) -> str:
     """A string that could be a key or a checksum."""
     alphabet = random.choice(["abcdef", string.ascii_letters, string.ascii_uppercase]) + string.digits

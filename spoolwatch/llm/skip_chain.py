@@ -3,7 +3,8 @@
 Chain edges have a learned cost for every change of label. Skip edges have a learned reward for agreeing, so a
 name that one sentence gives away is recognised wherever else it stands. The mentions of a word also share their
 feature potentials: a feature that fires on several of them counts once in all, so that mere repetition neither
-creates an entity nor outvotes the one telling mention.
+creates an entity nor outvotes the one telling mention. In tagging, such a mention is also held at its label, because
+the many ways in which a word can look ordinary in lower case would still add up against it.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,12 @@ Span = tuple[str, int, int]
 # Each message keeps a share of its last value, without which it would swing back and forth on the loops.
 _SWEEPS, _DAMPING = 10, 0.3
 
+# A mention with this probability on its own gets log odds that the messages of a few edges cannot overturn.
+_TELLING, _CERTAIN = 0.95, 60
+
+# Messages are computed for so many edges at a time, which keeps the work arrays small.
+_BLOCK_EDGES = 4096
+
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 80, 0.3, 0.02
 
 # A feature gets weights if it fires on entities in so many texts; rarer ones would only memorise them.
@@ -38,11 +45,9 @@ class SkipChainModel:
 
     def tag(self, graph: TokenGraph, text_count: int) -> list[list[Span]]:
         """The entities of each text. Neighbouring tokens of one kind form one span."""
-        beliefs, _ = self.propagate(graph, *self.shared_features(graph))
+        beliefs, _ = self._sweep(graph, self._anchored_evidence(graph))
         labels = beliefs.argmax(axis=0)
-        continues = np.zeros(len(labels), bool)
-        for left, right in graph.edges[: len(CHAIN_EDGES)]:
-            continues[right] = labels[left] == labels[right]
+        continues = graph.adjoins & (labels == np.roll(labels, 1))
         spans: list[list[Span]] = [[] for _ in range(text_count)]
         for node in np.flatnonzero(labels):
             own = spans[graph.texts[node]]
@@ -52,11 +57,25 @@ class SkipChainModel:
 
     def shared_features(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
         """Each feature's column of weights, and the share of them that this mention of its word bears."""
-        columns = self.features.searchsorted(graph.features)
-        columns[np.append(self.features, np.uint64(0))[columns] != graph.features] = len(self.features)
-        feature_of_word = columns * len(graph.words) + graph.words
-        _, places, repeats = np.unique(feature_of_word, return_inverse=True, return_counts=True)
-        return columns, (1 / repeats[places]).astype(np.float32)
+        columns, shares = np.empty(graph.features.shape, np.int32), np.empty(graph.features.shape, np.float32)
+        padded, unknown = np.append(self.features, np.uint64(0)), len(self.features)
+        # Most features are unknown, and their last bits show that faster than a search.
+        endings = np.zeros(2**16, bool)
+        endings[self.features.astype(np.uint16)] = True
+        for hashes, own_columns, own_shares in zip(graph.features, columns, shares):
+            possible = np.flatnonzero(endings[hashes.astype(np.uint16)])
+            found = self.features.searchsorted(hashes[possible])
+            equal = padded[found] == hashes[possible]
+            known, found = possible[equal], found[equal]
+            own_columns[:] = unknown
+            own_columns[known] = found
+            feature_of_word = found * len(graph.words) + graph.words[known]
+            _, places, repeats = np.unique(feature_of_word, return_inverse=True, return_counts=True)
+            own_shares[known] = 1 / repeats[places]
+        lacking = columns == unknown
+        repeats = np.bincount(graph.words, lacking.sum(axis=0))[graph.words]
+        np.copyto(shares, 1 / np.maximum(repeats, 1), where=lacking)
+        return columns, shares
 
     def potentials(self) -> np.ndarray:
         """For each kind of edge, the factor of every pair of labels."""
@@ -68,20 +87,49 @@ class SkipChainModel:
 
         Returns the beliefs, a column per token, and for each kind of edge the beliefs of both ends without that edge.
         """
-        local = np.array([(weights[columns] * shares).sum(axis=0) for weights in self.weights])
+        return self._sweep(graph, self._evidence(columns, shares))
+
+    def _evidence(self, columns: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(own, axis=1) * share for own, share in zip(columns, shares))
+
+    def _anchored_evidence(self, graph: TokenGraph) -> np.ndarray:
+        """Log odds against "no entity", in which a mention that leaves no doubt on its own is certain.
+
+        A word as a whole is no more likely an entity than its best mention. The loops count its first mention many
+        times over, so none may lean against the whole.
+        """
+        columns, shares = self.shared_features(graph)
+        local, known = self._evidence(columns, shares), columns < len(self.features)
+        alone = self._evidence(columns, known) + self.weights[:, -1:] * ~known.all(axis=0)
+        local, mentions = local - local[0], np.bincount(graph.words)
+        for own, odds, telling in zip(local[1:], alone[1:] - alone[0], softmax(alone, axis=0)[1:] > _TELLING):
+            best = np.full(len(mentions), -np.inf, np.float32)
+            np.maximum.at(best, graph.words, odds)
+            mean = np.minimum(np.bincount(graph.words, own), best) / mentions
+            supported = mean > 0
+            supported[graph.words[telling]] = True
+            own[:] = np.where(supported[graph.words], np.maximum(own, 0), mean[graph.words])
+            own[telling] = _CERTAIN
+        return local
+
+    def _sweep(self, graph: TokenGraph, local: np.ndarray) -> tuple[np.ndarray, list]:
         messages = [np.zeros((2, len(local), len(left)), np.float32) for left, _ in graph.edges]
-        receivers = np.concatenate([end for ends in graph.edges for end in ends])
-        totals, factors = local, self.potentials()
+        cavities = [np.empty_like(pair) for pair in messages]
+        blocks = [
+            (factor, [end[part] for end in ends], pair[..., part], cavity[..., part])
+            for factor, ends, pair, cavity in zip(self.potentials(), graph.edges, messages, cavities)
+            for part in (slice(first, first + _BLOCK_EDGES) for first in range(0, len(ends[0]), _BLOCK_EDGES))
+        ]
+        totals = local
         for _ in range(_SWEEPS):
-            cavities = [
-                softmax(np.array([totals.take(end, axis=1) for end in ends]) - incoming, axis=1)
-                for ends, incoming in zip(graph.edges, messages)
-            ]
-            for pair, factor, (left, right) in zip(messages, factors, cavities):
-                pair += (1 - _DAMPING) * (np.log([factor @ right, factor.T @ left]) - pair)
-            received = np.concatenate([to_end for pair in messages for to_end in pair], axis=1)
-            received -= received[0]
-            totals = local + np.array([np.bincount(receivers, row, local.shape[1]) for row in received], np.float32)
+            updated = local.copy()
+            for factor, ends, pair, cavity in blocks:
+                cavity[:] = softmax(np.array([totals.take(end, axis=1) for end in ends]) - pair, axis=1)
+                pair += (1 - _DAMPING) * (np.log([factor @ cavity[1], factor.T @ cavity[0]]) - pair)
+                for end, to_end in zip(ends, pair):
+                    for total, received in zip(updated[1:], to_end[1:] - to_end[0]):
+                        np.add.at(total, end, received)
+            totals = updated
         return softmax(totals, axis=0), cavities
 
 
@@ -91,11 +139,9 @@ def fit_skip_chain(examples: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainM
     graph = GraphBuilder().build([text for text, _ in examples])
     labels = _labels(graph, examples, kinds)
     truth = np.eye(len(kinds) + 1, dtype=np.float32)[:, labels]
-    on_entities = graph.features[:, labels > 0]
-    by_text = np.stack(np.broadcast_arrays(on_entities, graph.texts[labels > 0].astype(np.uint64))).reshape(2, -1)
-    features, text_counts = np.unique(np.unique(by_text, axis=1)[0], return_counts=True)
-    # Shapes always get weights, so that one which no entity has can speak against being one.
-    features = np.union1d(features[text_counts >= _LEAST_TEXTS], graph.features[:2])
+    on_entities = _recurring(graph.features[:, labels > 0], graph.texts[labels > 0])
+    # Shapes and recurring words always get weights, so that one which no entity has can speak against being one.
+    features = np.union1d(np.union1d(on_entities, _recurring(graph.features[2], graph.texts)), graph.features[:2])
 
     size = len(truth)
     weights = np.zeros((size, len(features) + 1), np.float32)
@@ -119,11 +165,19 @@ def fit_skip_chain(examples: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainM
     return model
 
 
+def _recurring(features: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The features that fire in enough texts to get weights."""
+    by_text = np.stack(np.broadcast_arrays(features, texts.astype(np.uint64))).reshape(2, -1)
+    distinct, text_counts = np.unique(np.unique(by_text, axis=1)[0], return_counts=True)
+    return distinct[text_counts >= _LEAST_TEXTS]
+
+
 def _labels(graph: TokenGraph, examples: Sequence[tuple[str, Sequence[Span]]], kinds: tuple[str, ...]) -> np.ndarray:
-    """Each candidate's label: that of the span in which it starts."""
+    """Each token's label: that of the span which covers it or a part of it."""
     labels, bounds = np.zeros(len(graph.texts), int), graph.texts.searchsorted(np.arange(len(examples) + 1))
     for (_, spans), first, last in zip(examples, bounds, bounds[1:]):
         for kind, start, end in spans:
-            inside = first + graph.starts[first:last].searchsorted([start, end])
-            labels[slice(*inside)] = kinds.index(kind) + 1
+            low, high = graph.ends[first:last].searchsorted(start, "right"), graph.starts[first:last].searchsorted(end)
+            if start < end:
+                labels[first + low : first + high] = kinds.index(kind) + 1
     return labels

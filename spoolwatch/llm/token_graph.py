@@ -1,11 +1,13 @@
-"""The graph on which the tagger labels a batch of texts: candidate tokens, their features and their edges.
+"""The graph on which the tagger labels a batch of texts: all tokens, their features and their edges.
 
-A token is a run of letters, digits and underscores. Only one with a capital letter or a digit can be part of an
-entity; the others are context. Chain edges join neighbouring candidates. Skip edges join the mentions of one word in
-a document, however far apart, and words that begin alike. Each mention is tied to the one before and to the first,
-which makes loops but keeps the edges linear in number.
+A token is a run of letters, combining marks, digits and underscores. Each is a node, and its case is a feature.
+Chain edges join the parts of a compound, and neighbours that both have a capital or a digit. Between other neighbours
+a change of label is free: entities usually end there, and a cost would add up against one that is often repeated.
+Skip edges join the mentions of one word in a document, in any case and however far apart, and words that begin alike.
+Each mention is tied to the one before and to the first, which makes loops but keeps the edges linear in number.
 """
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,21 +18,29 @@ from spoolwatch.llm.texts import code_points, scramble
 CHAIN_EDGES = ("after a blank", "after a joining mark")
 SKIP_EDGES = ("same word", "same stem")
 
-_LOWER, _UPPER, _DIGIT = 1, 2, 4
-_JOINING_MARKS, _SENTENCE_MARKS = "-'’./+", ".!?\n"
-_LENGTH_CLASSES = (2, 4, 6, 16)
+_LOWER, _CASELESS, _UPPER, _DIGIT, _COMBINING = 1, 2, 4, 8, 16
+_JOINING_MARKS, _APOSTROPHES, _SENTENCE_MARKS = "-./+", "'’", ".!?\n"
+_PUNCTUATION_KINDS = ":=", ".!?", ",;", "-/+"
+_LENGTH_CLASSES, _PREFIX_CHARS = (2, 4, 6, 16), 4
 
 # Words are similar if they agree in so many characters, and a word is told by so many and by its length.
 _STEM_CHARS, _WORD_CHARS = 5, 12
 
+# In a text with capitals in a smaller share of its tokens, the lack of one says nothing about a word.
+_CASED_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class TokenGraph:
-    """Per candidate: its text's number, its span there, the number of its word in the batch, and hashed features."""
+    """Per token: its text's number, its span there, the number of its word in the batch, and hashed features.
+
+    ``adjoins`` says whether only one blank or joining mark parts it from the token before.
+    """
 
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    adjoins: np.ndarray
     words: np.ndarray
     features: np.ndarray
     edges: list[tuple[np.ndarray, np.ndarray]]
@@ -51,48 +61,67 @@ class GraphBuilder:
         classes = self._classes.take(characters, mode="clip")
         starts, ends = (np.flatnonzero(np.diff(classes > 0)) + 1).reshape(-1, 2).T
         owners = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(text_starts)))
-        mixes = np.bitwise_or.reduceat(classes, starts)
-        picked = np.flatnonzero(mixes > _LOWER)
-        start, end, owner = starts[picked], ends[picked], owners[picked]
-
-        def word_at(step: int, chars: int = _WORD_CHARS) -> np.ndarray:
-            at = np.clip(picked + step, 0, len(starts) - 1)
-            present = (at == picked + step) & (owners[at] == owner)
-            return self._spelling(characters, starts[at], ends[at] - starts[at], chars) * present
-
-        word, stem = _joined(word_at(0), end - start), word_at(0, _STEM_CHARS)
-        before, after = word_at(-1), word_at(1)
-        shape = _joined(mixes[picked], np.searchsorted(_LENGTH_CLASSES, end - start, side="right"))
-        mark = np.where(characters[start - 1] == ord(" "), characters[start - 2], characters[start - 1])
-        opens_sentence = np.isin(mark, code_points(_SENTENCE_MARKS))
-        coded = mixes[picked] >= _DIGIT
+        mixes = np.bitwise_or.reduceat(classes, starts) % _COMBINING
+        lengths, plain = ends - starts, mixes < _UPPER
+        prefix, stem, spelling = self._spellings(characters, starts, lengths)
+
+        def neighbour(values: np.ndarray, step: int) -> np.ndarray:
+            at = np.arange(len(starts)) + step
+            present = (at >= 0) & (at < len(starts)) & (owners.take(at, mode="clip") == owners)
+            return values.take(at, mode="clip") * present
+
+        word, style = _joined(spelling, lengths), _styles(mixes, owners)
+        shape = _joined(mixes, np.searchsorted(_LENGTH_CLASSES, lengths, side="right"))
+        mark = np.where(characters[starts - 1] == ord(" "), characters[starts - 2], characters[starts - 1])
+        # Without a capital or digit, only punctuation tells "password: swordfish" from "password manager".
+        setting = _joined(style, _punctuation(characters, starts) * neighbour(np.ones_like(plain), -1) * plain)
+        cue = _joined(setting, neighbour(spelling, -1))
+        long_cue = _joined(cue, neighbour(spelling, -2))
         templates = [
             (shape,),
-            (coded, opens_sentence),
+            (setting, _among(mark, _SENTENCE_MARKS)),
             (word,),
-            (shape, word_at(0, 4)),
-            (coded, before),
-            (coded, before, word_at(-2)),
-            (coded, after, characters[end]),
+            (shape, prefix * ~plain),
+            (cue,),
+            (long_cue,),
+            (style, neighbour(spelling, 1), characters[ends]),
+            # These lead a cue on to the second word of a name without capitals.
+            (setting, neighbour(cue, -1) * plain),
+            (setting, neighbour(long_cue, -1) * plain),
         ]
-        features = np.array([_joined(*parts) + np.uint64(number) for number, parts in enumerate(templates)])
-
-        touching = start[1:] - end[:-1] == 1
-        gaps = characters[end[:-1]]
-        chains = [np.flatnonzero(touching & np.isin(gaps, code_points(marks))) for marks in (" ", _JOINING_MARKS)]
-        _, firsts, words = np.unique(_joined(word, owner), return_index=True, return_inverse=True)
-        stemmed = np.sort(firsts[(end - start)[firsts] >= _STEM_CHARS])
-        skips = [_skip_edges(np.arange(len(picked)), words), _skip_edges(stemmed, _joined(stem, owner)[stemmed])]
-        edges = [*((left, left + 1) for left in chains), *skips]
-        return TokenGraph(owner, start - text_starts[owner], end - text_starts[owner], words, features, edges)
-
-    def _spelling(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chars: int) -> np.ndarray:
-        """A hash of the tokens' first characters, regardless of case."""
-        hashes = np.zeros(len(starts), np.uint64)
-        for place in range(chars):
+        features = np.empty((len(templates), len(starts)), np.uint64)
+        for number, parts in enumerate(templates):
+            features[number] = _joined(*parts) + np.uint64(number)
+
+        gaps = characters[ends[:-1]] * (starts[1:] - ends[:-1] == 1)
+        blank, joining, apostrophe = (_among(gaps, marks) for marks in (" ", _JOINING_MARKS, _APOSTROPHES))
+        adjoins = np.zeros(len(starts), bool)
+        adjoins[1:] = blank | joining | apostrophe
+        chains = blank & ~plain[:-1] & ~plain[1:], joining | (apostrophe & ~plain[1:])
+        keys, firsts, words = np.unique(_joined(word, owners), return_index=True, return_inverse=True)
+        always_plain = np.bincount(words, ~plain) == 0
+        stemmed = np.sort(firsts[~always_plain & (lengths[firsts] >= _STEM_CHARS)])
+        # Ordinary words begin like names too often ("martial", "Martinez"), so they must repeat one but for an ending.
+        longer = firsts[always_plain & (lengths[firsts] > _STEM_CHARS)]
+        shortened = self._spellings(characters, starts[longer], lengths[longer] - 1)[-1]
+        wanted = _joined(_joined(shortened, lengths[longer] - 1), owners[longer])
+        places = keys.searchsorted(wanted)
+        found = keys.take(places, mode="clip") == wanted
+        similar = zip(_skip_edges(stemmed, _joined(stem, owners)[stemmed]), (firsts[places[found]], longer[found]))
+        skips = [_skip_edges(np.arange(len(starts)), words), tuple(map(np.concatenate, similar))]
+        edges = [*((left, left + 1) for left in map(np.flatnonzero, chains)), *skips]
+        offsets = text_starts[owners]
+        return TokenGraph(owners, starts - offsets, ends - offsets, adjoins, words, features, edges)
+
+    def _spellings(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """Hashes of the tokens' prefixes, stems and words, regardless of case."""
+        hashes, found = np.zeros(len(starts), np.uint64), []
+        for place in range(_WORD_CHARS):
             letters = self._folded.take(characters[starts + place], mode="clip") * (place < lengths)
             hashes = hashes * np.uint64(0x100000001B3) + letters
-        return hashes
+            if place + 1 in (_PREFIX_CHARS, _STEM_CHARS, _WORD_CHARS):
+                found.append(hashes)
+        return found
 
 
 def _class_of(character: str) -> int:
@@ -100,7 +129,28 @@ def _class_of(character: str) -> int:
         return _DIGIT
     if character.isupper():
         return _UPPER
-    return _LOWER if character.isalpha() or character == "_" else 0
+    if character.islower() or character == "_":
+        return _LOWER
+    return _CASELESS if character.isalpha() else _COMBINING * (unicodedata.category(character) in ("Mn", "Mc"))
+
+
+def _among(characters: np.ndarray, marks: str) -> np.ndarray:
+    return np.logical_or.reduce([characters == ord(mark) for mark in marks])
+
+
+def _punctuation(characters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each token, a bit for every kind of punctuation between it and the token before."""
+    bits = np.zeros(len(starts) + 1, np.uint8)
+    for number, marks in enumerate(_PUNCTUATION_KINDS):
+        bits[starts.searchsorted(np.flatnonzero(_among(characters, marks)))] |= 1 << number
+    return bits[:-1]
+
+
+def _styles(mixes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The highest class in each token. In a text that does without capitals, lower case counts as caseless."""
+    cased = np.bincount(owners, (mixes & _UPPER) > 0) >= _CASED_SHARE * np.bincount(owners)
+    conditions = [mixes >= _DIGIT, mixes >= _UPPER, (mixes >= _CASELESS) | ~cased[owners]]
+    return np.select(conditions, [_DIGIT, _UPPER, _CASELESS], _LOWER).astype(np.uint8)
 
 
 def _joined(*parts: np.ndarray) -> np.ndarray:

@@ -105,6 +105,40 @@ def test_repetition_neither_makes_nor_unmakes_a_name(model):
     assert (len(alone), len(introduced), len(neighbour)) == (0, 301, 0)
 
 
+def test_every_token_is_a_node():
+    text = "all lower_case, Mixed 42 राहुल 山田"
+    graph = BUILDER.build([text])
+    assert [text[start:end] for start, end in zip(graph.starts, graph.ends)] == text.replace(",", "").split()
+
+
+@pytest.mark.parametrize(
+    ("text", "kind", "values"),
+    [
+        ("password: correcthorsebattery", "secret", ["correcthorsebattery"]),
+        ("Use password: correct-horse-battery today", "secret", ["correct-horse-battery"]),
+        ("We met Mrs. Okonkwo. Later okonkwo joined the okonkwos.", "name", ["Okonkwo", "okonkwo", "okonkwos"]),
+        ("we asked mrs. okonkwo about it, and okonkwo agreed", "name", ["okonkwo", "okonkwo"]),
+        ("dear ada okonkwo, hello", "name", ["ada okonkwo"]),
+        ("Name: 山田太郎", "name", ["山田太郎"]),
+        ("Name: राहुल", "name", ["राहुल"]),
+        ("Dr. שרה came, and שרה left", "name", ["שרה", "שרה"]),
+        ("Mr. Martinez likes martial arts and a martini", "name", ["Martinez"]),
+    ],
+)
+def test_entities_need_no_capital_or_digit(model, text, kind, values):
+    assert tagged(model, text) == [(kind, value) for value in values]
+
+
+def test_ordinary_words_beside_cues_stay_untagged(model):
+    assert not tagged(model, "The officials said that a well-known password manager was written by hand. Note: beware")
+    assert not tagged(model, "he said the password is required for long-term use")
+
+
+def test_repeats_in_lower_case_do_not_outvote_a_name(model):
+    repeated = "We saw okonkwo there, okonkwo alone. okonkwo smiled. " * 100
+    assert [len(tagged(model, text)) for text in (repeated, repeated + "Dr. Okonkwo left")] == [0, 301]
+
+
 def test_beliefs_are_exact_on_a_graph_without_loops(model):
     graph = BUILDER.build(["by Bako Lidum-Sor and Bako"])
     columns, shares = model.shared_features(graph)
@@ -136,3 +170,11 @@ def test_tagger_learns_other_kinds_from_an_annotated_table(spark):
     text = "off cape Horn the ship Zephyr sank; we miss Zephyr"
     assert tagged(train_tagger(annotated), text) == [("vessel", "Zephyr")] * 2
     assert tagged(train_tagger(annotated.limit(0)), text) == []
+
+
+def test_tagger_learns_spans_in_lower_case_from_an_annotated_table(spark):
+    texts = {prose(n, 1): f"{prose(n + 100, 3)} ship {prose(n, 1)} {prose(n + 200, 3)}" for n in range(40)}
+    rows = [(text, [("vessel", *re.search(f"ship ({name})", text).span(1))]) for name, text in texts.items()]
+    model = train_tagger(spark.createDataFrame(rows, f"text STRING, spans {SPANS_TYPE}"))
+    docs = documents(spark, {1: "off cape horn the ship zephyr sank"})
+    assert docs.select(masked_text("text", model)).first()[0] == "off cape horn the ship [VESSEL] sank"
