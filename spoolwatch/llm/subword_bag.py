@@ -160,12 +160,14 @@ def fit_model(examples: Examples, subwords: np.ndarray, evidence: np.ndarray, di
     optimizer = Adam([(embeddings, _EMBEDDING_STEP * trust), (weights, _WEIGHT_STEP), (bias, _BIAS_STEP)])
 
     def product(into: np.ndarray, size: int, source: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(into, examples.shares * column[source], size) for column in values.T])
+        return np.bincount(into, examples.shares * values[source], size)
 
+    # Only the difference of the two logits matters and their errors are opposite, so one product serves both.
+    texts, rows = examples.texts.astype(np.intp, copy=False), examples.rows.astype(np.intp, copy=False)
     for _ in range(_STEPS):
-        logits = product(examples.texts, len(truth), examples.rows, embeddings @ weights) + bias
-        errors = softmax(logits, axis=1) - truth
-        row_errors = product(examples.rows, len(subwords), examples.texts, errors)
+        margins = product(texts, len(truth), rows, embeddings @ (weights[:, 1] - weights[:, 0]))
+        errors = softmax(np.outer(margins, [0, 1]) + bias, axis=1) - truth
+        row_errors = np.outer(product(rows, len(subwords), texts, errors[:, 1]), [-1, 1])
         decay = _WEIGHT_DECAY * embeddings / trust**2
         optimizer.step([row_errors @ weights.T + decay, embeddings.T @ row_errors, errors.sum(axis=0)])
     return SubwordModel(subwords, embeddings, weights, bias)

@@ -1,7 +1,7 @@
 """Toxicity scores from a bag of subword embeddings.
 
 Spark draws the labelled sample, counts in how many toxic and clean texts each subword occurs, picks those that tell
-the two apart, and reduces each text to its shares of them. Only that small sparse matrix is gathered for the joint
+the two apart, and reduces each text to its shares of them. Only that sparse matrix is gathered for the joint
 training. Scoring is a projection over all documents, without a shuffle.
 """
 
@@ -38,19 +38,17 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 30_000,
-    max_subwords: int = 8192,
-    max_entries: int = 2_000_000,
     dimensions: int = 8,
 ) -> SubwordModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1; only their texts are used.
 
-    At most ``max_examples`` documents are drawn, by a hash of their id, and equal texts count once. The
-    ``max_subwords`` most telling subwords get an embedding, as far as the training matrix stays within
-    ``max_entries``, which bounds its memory however long the texts are. Other labels and null ids are ignored, and
-    of contradicting labels the toxic one holds. Without examples every text scores 0.1.
+    At most ``max_examples`` documents are drawn, by a hash of their id, and equal texts count once. Every subword
+    that tells the classes apart gets an embedding. The training matrix has an entry for each of them in each drawn
+    text that holds it, so ``max_examples`` is what limits its memory. Other labels and null ids are ignored, and of
+    contradicting labels the toxic one holds. Without examples every text scores 0.1.
     """
     sample = materialize(_labelled_sample(docs, labels, max_examples))
-    subwords, evidence = _telling_subwords(sample, max_subwords, max_entries)
+    subwords, evidence = _telling_subwords(sample)
     return fit_model(_as_examples(sample, subwords), subwords, evidence, dimensions)
 
 
@@ -95,7 +93,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"subword": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_subwords(sample: DataFrame, most: int, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_subwords(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Subwords and their evidence: how far, in log odds, the overall toxic share lies outside their Wilson interval."""
     counts = (
         sample.mapInArrow(_count_texts, "subword BIGINT, clean INT, toxic INT")
@@ -111,13 +109,11 @@ def _telling_subwords(sample: DataFrame, most: int, max_entries: int) -> tuple[n
         .withColumn("high", F.expr(f"-ln((clean + {prior} - reach) / (toxic + {prior} + reach))"))
         .withColumn("evidence", F.greatest(F.col("low") - overall, overall - F.col("high")))
         .where("evidence > 0")
-        .orderBy(F.desc("evidence"), "subword")
-        .limit(most)
-        .selectExpr("subword", "evidence", "clean + toxic AS texts")
+        .select("subword", "evidence")
         .toArrow()
+        .sort_by("subword")
     )
-    fitting = np.cumsum(telling["texts"].to_numpy()) <= max_entries
-    return telling["subword"].to_numpy()[fitting], telling["evidence"].to_numpy()[fitting]
+    return telling["subword"].to_numpy(), telling["evidence"].to_numpy()
 
 
 def _as_examples(sample: DataFrame, subwords: np.ndarray) -> Examples:

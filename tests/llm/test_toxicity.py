@@ -61,6 +61,16 @@ def test_unseen_misspellings_are_caught(spark, model):
     assert [score >= 0.3 for score in scores(spark, model, texts)] == [True, True, True, True, False]
 
 
+def test_a_wide_toxic_vocabulary_does_not_push_out_a_rare_insult(spark):
+    wide, rare = prose(7000, 1200), INSULTS[0]
+    toxic = [f"{wide} {n}" for n in range(20)] + [f"{prose(n, 10)} {rare}" for n in range(8)]
+    texts = dict(enumerate([*toxic, *(prose(n, 600) for n in range(100, 400))]))
+    model = train_toxicity(documents(spark, texts), table_of(spark, LABELS, [(n, int(n < len(toxic))) for n in texts]))
+    assert len(model.subwords) > 10_000
+    clean, insulting = scores(spark, model, [prose(9003, 10), f"{prose(9003, 10)} {rare}"])
+    assert clean < 0.3 <= insulting
+
+
 def test_wordless_texts_get_the_baseline_and_long_ones_count_whole(spark, model):
     long = prose(9001, 100_000)
     null, empty, marks, clean, late = scores(spark, model, [None, "", "?! …", long, long + " dunderhead" * 4000])
