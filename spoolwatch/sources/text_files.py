@@ -17,6 +17,7 @@ from spoolwatch.errors import FileMissingError
 from spoolwatch.operators.records import TELEMETRY_KINDS
 from spoolwatch.scaling.lookup import lookup
 from spoolwatch.scaling.ordered import running
+from spoolwatch.session import apply_defaults
 from spoolwatch.sources.storage import Location, new_workspace
 from spoolwatch.sources.tables import ANY_FILE_AGE
 
@@ -25,6 +26,9 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PART_FILE = r"^part-\d{5,}-"
 _PLACES = "struct(_metadata.file_name, _metadata.file_block_start) AS split", "monotonically_increasing_id() AS place"
 
+# So many tasks share the listing of a folder's subfolders, unless the cluster has more cores.
+_LISTING_TASKS = 64
+
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read a manifest from Parquet, or from a ``.csv`` file with a header."""
@@ -42,6 +46,7 @@ def read_lines(manifest: DataFrame, folder: str, *, numbered: bool = True) -> Da
     with ``numbered=False``.
     """
     spark, extra = manifest.sparkSession, _PLACES if numbered else ()
+    _list_in_batches(spark)
     parts, visible = [], []
     if Location(spark, folder).exists():
         text = spark.read.text(folder, **_TEXT_OPTIONS)
@@ -70,10 +75,20 @@ def stream_lines(manifest: DataFrame, folder: str) -> DataFrame:
     unseen = manifest.where(F.col("kind").isin(*TELEMETRY_KINDS)).where("file_name RLIKE '(^|/)[_.]'").first()
     if unseen is not None:
         raise FileMissingError(unseen.file_name, "has a name that hides it from streams")
+    _list_in_batches(manifest.sparkSession)
     reader = manifest.sparkSession.readStream.options(**ANY_FILE_AGE)
     return _listed(reader.text(folder, **_TEXT_OPTIONS), manifest, folder)
 
 
+def _list_in_batches(spark: SparkSession) -> None:
+    """Let each task list many folders. By default Spark starts one per folder, which costs more than the listing.
+
+    The setting stays in the session, because a stream lists its folder again for every batch.
+    """
+    tasks = max(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    apply_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
 def _hidden_files(manifest: DataFrame, folder: str, visible: list[str]) -> dict[int, Location]:
     """The listed files that exist although Spark's listing lacks them. Fails on any other lacking telemetry file."""
     root = Location(manifest.sparkSession, folder)

@@ -41,6 +41,25 @@ def test_absent_telemetry_file_is_named(spark, tmp_path, folder):
         read_lines(frame(spark, "source_files", [file(1, name="lost/a.txt")]), str(tmp_path / folder))
 
 
+@pytest.mark.parametrize("read", [read_lines, stream_lines])
+def test_many_folders_are_listed_by_few_tasks(spark, with_settings, tmp_path, read):
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    names = [f"{n}/a.txt" for n in range(200 + 2 * context.defaultParallelism)]
+    for name in names:
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("1 1")
+    manifest = frame(spark, "source_files", [file(n, name=name) for n, name in enumerate(names)])
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with with_settings({setting: 3}):
+        read(manifest, str(tmp_path))
+        assert spark.conf.get(setting) == "3"
+        spark.conf.unset(setting)
+        read(manifest, str(tmp_path))
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < len(names) / 2
+
+
 def test_stream_refuses_a_listed_file_that_it_would_never_see(spark, tmp_path):
     with pytest.raises(FileMissingError, match="a/_b.txt"):
         stream_lines(frame(spark, "source_files", [file(1, name="a/_b.txt")]), str(tmp_path))
