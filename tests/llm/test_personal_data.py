@@ -16,6 +16,7 @@ from spoolwatch.llm import queries
 from spoolwatch.llm.identifiers import find_identifiers
 from spoolwatch.llm.personal_data import SPANS_TYPE, masked_text, personal_spans, train_tagger
 from spoolwatch.llm.seed_examples import seed_examples
+from spoolwatch.llm.skip_chain import SkipChainModel
 from spoolwatch.llm.token_graph import GraphBuilder
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import column_by_id, document_table, documents, prose, write_folder
@@ -150,6 +151,35 @@ def test_beliefs_are_exact_on_a_graph_without_loops(model):
     assert model.propagate(graph, columns, shares)[0] == pytest.approx(exact / exact.sum(axis=0), abs=1e-4)
 
 
+def test_ordinary_words_pass_no_messages(model, monkeypatch):
+    sweep, swept = SkipChainModel._sweep, []
+
+    def recording(self, graph, local):
+        swept.append(len(graph.words))
+        return sweep(self, graph, local)
+
+    monkeypatch.setattr(SkipChainModel, "_sweep", recording)
+    text = "We asked Mrs. Okonkwo about it. " + "It was a long day, and we went home. " * 200 + "Then okonkwo left."
+    assert tagged(model, text) == [("name", "Okonkwo"), ("name", "okonkwo")]
+    assert sum(swept) < 10
+
+
+@pytest.mark.parametrize("agreement", [1, 0, -1])
+def test_tagging_equals_propagation_over_all_words(model, monkeypatch, agreement):
+    model = replace(model, agreement=agreement * model.agreement)
+    odd = ["", "...", "\ufffd🙂", "a", "Dr. Okonkwo and Okonkwo", "so " * 30_000, "A-B " * 50, "1 2 3", ""]
+    texts = [*odd, *(text for text, _ in seed_examples(300, seed=7)), prose(3, 5000), *odd]
+    graph = BUILDER.build(texts)
+    found = model.tag(graph, len(texts))
+    monkeypatch.setattr(SkipChainModel, "_undecided_words", lambda _, graph: np.bincount(graph.words) > 0)
+    assert found == model.tag(graph, len(texts))
+
+
+def test_texts_without_an_undecided_word_keep_their_rows(spark, model):
+    docs = documents(spark, [(1, "we went home"), (1, "we went home"), (None, None), (2, "")])
+    assert_same_rows(docs.select("doc_id", personal_spans("text", model)), [(1, []), (1, []), (None, []), (2, [])])
+
+
 def test_masking_covers_overlaps_and_odd_rows(spark, model):
     text = 'Dear Maria Lopez, mail Maria.Lopez@mail.example or 1.2.3.4@a.example; password: "k3jf8s0dk2l9x7qp"'
     masked = "Dear [NAME], mail [EMAIL] or [EMAIL]; password: \"[SECRET]\""
