rolling_temperature_stats: shuffle the readings once

Symptom: On 0.04 GB of readings the query wrote 132 MB of shuffle and read 184 MB.
Evidence: Every point was shuffled twice, by cycle for its mean (52 MB) and by block for its window (63 MB). The first shuffle scattered each series, so finding the last point of each block took another 15 MB.
Fix: Readings go straight to their block of cycles, where one sort serves the means and the windows. Only block edges are shuffled again. A count beforehand finds blocks flooded with repeats, which are averaged before they meet in a task. The other trend queries keep their plans.
Effect: at 1 GB of input CPU 354 -> 348 s, shuffle 1.36 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 419 -> 302 MB; at 6 GB of input CPU 1682 -> 1216 s, shuffle 9.58 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.67 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 370 -> 339 s, shuffle 1.18 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.66 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 419 -> 302 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spoolwatch.functions.numbers import is_finite
 from spoolwatch.operators.readings import HAS_KEY, in_regime
-from spoolwatch.scaling.lookup import lookup
+from spoolwatch.scaling.lookup import lookup, split_by_group_size
 from spoolwatch.scaling.ordered import BLOCK_BITS, block_of, earlier_blocks, look_back
 
 SERIES_KEY = ("engine_id", "regime")
@@ -22,12 +22,39 @@ def temperature_readings(silver: DataFrame) -> DataFrame:
     return silver.where(HAS_KEY).where(is_finite("temperature_sensor"))
 
 
-def temperature_points(silver: DataFrame) -> DataFrame:
-    """One point per series and cycle, whose ``temperature`` is the mean of the cycle's readings."""
+def temperature_points(silver: DataFrame, *, in_blocks: bool = False) -> DataFrame:
+    """One point per series and cycle, whose ``temperature`` is the mean of the cycle's readings.
+
+    With ``in_blocks`` the same points come partitioned and sorted by series and block of cycles. That takes a count
+    of the readings first, and saves :func:`rolling_stats` from shuffling them all again.
+    """
     readings = in_regime(temperature_readings(silver))
+    return _cycle_means_in_blocks(readings) if in_blocks else _cycle_means(readings)
+
+
+def _cycle_means(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*SERIES_KEY, "cycle").agg(F.avg("temperature_sensor").alias("temperature"))
 
 
+def _cycle_means_in_blocks(readings: DataFrame) -> DataFrame:
+    """Bring each block together and average there. One with too many repeats for a task is averaged beforehand."""
+    block, position = F.expr(block_of("cycle")), F.expr("bigint(cycle)")
+    ordinary, crowded = split_by_group_size(readings.withColumn("_block", block), [*SERIES_KEY, "_block"])
+    values = ordinary.selectExpr(*SERIES_KEY, "cycle", "temperature_sensor AS temperature")
+    if crowded is not None:
+        values = values.unionByName(_cycle_means(crowded))
+    in_block = Window.partitionBy(*SERIES_KEY, block).orderBy(position)
+    mean = F.avg("temperature").over(in_block.rangeBetween(0, 0))
+    # A window shares this sort with those that follow; a grouping would hold a hash table of all points beside it.
+    return (
+        values.repartition(*SERIES_KEY, block)
+        .sortWithinPartitions(*SERIES_KEY, block, position)
+        .withColumns({"temperature": mean, "cycle_before": F.lag("cycle").over(in_block)})
+        .where("cycle_before IS DISTINCT FROM cycle")
+        .drop("cycle_before")
+    )
+
+
 def rolling_stats(points: DataFrame, cycles: int = 10) -> DataFrame:
     """Each point's moving mean and peak over the last ``cycles``, and its step from the point before."""
 

@@ -10,7 +10,7 @@ from spoolwatch.sources.dataset import Dataset
 
 def rolling_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature trend with its moving mean, moving peak and step change."""
-    return trends.rolling_stats(_points(spark, data_dir))
+    return trends.rolling_stats(_points(spark, data_dir, in_blocks=True))
 
 
 ROLLING_TEMPERATURE_STATS_SQL = f"""
@@ -117,5 +117,5 @@ def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_forecast(_points(spark, data_dir))
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.temperature_points(Dataset(spark, data_dir).silver)
+def _points(spark: SparkSession, data_dir: str, *, in_blocks: bool = False) -> DataFrame:
+    return trends.temperature_points(Dataset(spark, data_dir).silver, in_blocks=in_blocks)

@@ -1,7 +1,7 @@
 """Ordered computations per key that never give one task a whole key.
 
 Each key's rows are cut into blocks of neighbouring positions, and windows run within a block. What a block
-needs from earlier ones reaches it as a few extra rows. Only summaries, a row or two per block, are ever
+needs from earlier ones reaches it as a few extra rows. Only summaries or edges, a few rows per block, are ever
 grouped by the key alone; for 32-bit positions such as cycles that is a fixed bound.
 """
 
@@ -77,24 +77,45 @@ def look_back(
 
     ``position`` is a non-null integer, unique within a key. ``columns`` receives the ordered window. The
     last ``reach`` positions of each block are lent to the next. With ``previous_row`` the window also sees
-    the row before each one however far back it lies, at the cost of a second pass.
+    the row before each one however far back it lies, at the cost of a second pass. Rows that are already
+    partitioned by key and block then stay where they are, and only the edges of the blocks are shuffled.
     """
     bits = max(BLOCK_BITS, reach.bit_length() + 3)
+    if previous_row:
+        return _look_back_over_gaps(rows, keys, position, reach, columns, bits)
     own, reached = block_of("_position", bits), block_of(f"_position + {reach}", bits)
     placed = rows.withColumn("_position", F.expr(f"bigint({position})"))
     blocked = placed.withColumn("_block", F.expr(f"explode(sequence({own}, {reached}))"))
-    if previous_row:
-        others = [name for name in rows.columns if name not in keys]
-        last_rows = (
-            placed.groupBy(*keys, F.expr(own).alias("_block"))
-            .agg(F.max("_position").alias("_position"), *(F.max_by(c, "_position").alias(c) for c in others))
-            .withColumn("_block", F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block")))
-        )
-        blocked = blocked.unionByName(last_rows.where(f"_block > {reached}"))
     window = Window.partitionBy(*keys, "_block").orderBy("_position")
     return blocked.withColumns(columns(window)).where(f"_block = {own}").drop("_position", "_block")
 
 
+def _look_back_over_gaps(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    bits: int,
+) -> DataFrame:
+    """Finish most rows within their block, and the head of each block among the heads and tails of its key.
+
+    A block's head is its first row and its first ``reach`` positions, and its tail is the same from the other end.
+    All that a row of a head looks back on lies in that head or in the tail before it.
+    """
+    placed = rows.withColumn("_position", F.expr(f"bigint({position})")).where("_position IS NOT NULL")
+    blocked = placed.withColumn("_block", F.expr(block_of("_position", bits)))
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_position")
+    in_key = Window.partitionBy(*keys).orderBy("_position")
+    is_first, is_last = F.lag("_position").over(in_block).isNull(), F.lead("_position").over(in_block).isNull()
+    near_start = F.expr(f"{block_of(f'_position - {reach}', bits)} < _block")
+    near_end = F.expr(f"{block_of(f'_position + {reach}', bits)} > _block")
+    marked = blocked.withColumns({"_head": is_first | near_start, "_tail": is_last | near_end})
+    bodies = marked.withColumns(columns(in_block)).where("NOT _head")
+    heads = marked.where("_head OR _tail").withColumns(columns(in_key)).where("_head")
+    return bodies.unionByName(heads).drop("_position", "_block", "_head", "_tail")
+
+
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], position: str, peak: str) -> DataFrame:
     """Maximal runs of consecutive positions per key: ``run_start``, ``run_end``, ``run_length`` and a peak.
 

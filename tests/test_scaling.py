@@ -48,6 +48,18 @@ def test_look_back_sees_rows_of_earlier_blocks(series):
     assert_same_rows(result, series.withColumns(columns(whole_key())))
 
 
+@pytest.mark.parametrize("reach", [0, 9, 600])
+def test_look_back_crosses_gaps_and_leaves_out_rows_without_a_position(spark, reach):
+    def columns(window):
+        return {"near": F.sum("value").over(window.rangeBetween(-reach, 0)), "previous": F.lag("value").over(window)}
+
+    positions = [None, -9000, -1, 0, 2000, 4086, 4087, 4096, 4104, 4105, 8191, 8200, 8201, 30_000, 30_001, 90_000]
+    rows = [(key, position, value) for key in (None, 1) for value, position in enumerate(positions)]
+    rows = table_of(spark, "key INT, position BIGINT, value BIGINT", rows)
+    result = look_back(rows, ["key"], "position", reach, columns, previous_row=True)
+    assert_same_rows(result, rows.dropna(subset="position").withColumns(columns(whole_key())))
+
+
 def test_runs_are_joined_across_whole_blocks(series):
     runs = [[p for _, p in run] for _, run in groupby(enumerate(POSITIONS), lambda pair: pair[1] - pair[0])]
     expected = [(key, r[0], r[-1], len(r), max(p * 7919 % 101 for p in r)) for key in (None, 1) for r in runs]

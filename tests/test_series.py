@@ -8,11 +8,13 @@ import pytest
 
 from spoolwatch.models.forecast import backtest_forecast
 from spoolwatch.operators.drift import drift_onset
-from spoolwatch.operators.trends import smooth
-from spoolwatch.queries.series import temperature_forecast
+from spoolwatch.operators.trends import smooth, temperature_points
+from spoolwatch.queries.series import ROLLING_TEMPERATURE_STATS_SQL, rolling_temperature_stats, temperature_forecast
+from spoolwatch.scaling.lookup import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests import plain
-from tests.builders import table_of
-from tests.comparison import assert_same_rows, rows_of
+from tests.builders import INF, NAN, reading, table_of, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.plan_metrics import metric_total
 
 POINTS = "engine_id BIGINT, regime BIGINT, cycle INT, temperature DOUBLE"
 
@@ -32,6 +34,45 @@ def series():
     }
 
 
+def test_rolling_stats_shuffle_the_readings_only_once(spark, with_settings, tmp_path):
+    folder = write_tables(tmp_path, silver_readings=[reading(engine, c) for engine in (1, 2) for c in range(5000)])
+    with with_settings({"spark.sql.adaptive.enabled": False}):
+        stats = rolling_temperature_stats(spark, folder)
+        assert len(stats.collect()) == 10_000
+        # A shuffle that is read a second time shows its figures again.
+        written, reused = (metric_total(stats, "shuffleRecordsWritten", node) for node in ("Exchange", "Reused"))
+        assert 10_000 <= written - reused < 10_100
+
+
+def test_a_flood_of_repeats_is_averaged_before_its_block_is_brought_together(spark, with_settings):
+    flood = spark.range(0, 4000, 1, 4).selectExpr(
+        "1L AS engine_id", "int(id % 2) AS cycle", "0D AS op_setting_1", "double(640 + id % 4) AS temperature_sensor"
+    )
+    with with_settings({GROUP_ROWS_SETTING: 100, "spark.sql.adaptive.enabled": False}):
+        points = temperature_points(flood, in_blocks=True)
+        assert sorted(points.collect()) == [(1, 0, 0, 641.0), (1, 0, 1, 642.0)]
+        assert metric_total(points, "shuffleRecordsWritten") < 20
+
+
+@pytest.mark.parametrize("settings", [{}, {GROUP_ROWS_SETTING: 5}, {GROUP_ROWS_SETTING: 5, BROADCAST_BYTES_SETTING: 0}])
+def test_rolling_stats_with_nulls_repeats_and_gaps(spark, with_settings, tmp_path, settings):
+    cycles = [None, -(2**31), -1, 0, 8, 9, 4087, 4095, 4096, 4104, 4105, 8190, 8230, 50_000, 2**31 - 1]
+    readings = [
+        reading(engine, cycle, op_setting_1=setting, temperature_sensor=temperature)
+        for engine in (None, 1)
+        for setting in (None, NAN, 0.0, 10.0)
+        for number, cycle in enumerate(cycles)
+        for temperature in (None, NAN, INF, *(640.0 + number, 640.0 + number, 650.5)[: 1 + number % 3])
+    ]
+    folder = write_tables(tmp_path, silver_readings=readings)
+    with with_settings(settings):
+        assert_matches_sql(rolling_temperature_stats(spark, folder), ROLLING_TEMPERATURE_STATS_SQL, folder)
+
+
+def test_rolling_stats_of_no_readings_are_empty(spark, empty_dir):
+    assert_matches_sql(rolling_temperature_stats(spark, empty_dir), ROLLING_TEMPERATURE_STATS_SQL, empty_dir)
+
+
 @pytest.mark.parametrize("alpha", [0.2, 0.99])
 def test_smoothing_follows_the_recurrence(spark, series, alpha):
     expected = []
