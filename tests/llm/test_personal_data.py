@@ -12,7 +12,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from spoolwatch.llm import queries
+from spoolwatch.llm import queries, token_graph
 from spoolwatch.llm.identifiers import find_identifiers
 from spoolwatch.llm.personal_data import SPANS_TYPE, masked_text, personal_spans, train_tagger
 from spoolwatch.llm.seed_examples import seed_examples
@@ -164,6 +164,31 @@ def test_ordinary_words_pass_no_messages(model, monkeypatch):
     assert sum(swept) < 10
 
 
+def test_mentions_of_ordinary_words_are_not_tied_in_vain(model, monkeypatch):
+    skip_edges, tied = token_graph._skip_edges, []
+
+    def recording(nodes, keys):
+        tied.append(len(nodes))
+        return skip_edges(nodes, keys)
+
+    monkeypatch.setattr(token_graph, "_skip_edges", recording)
+    assert tagged(model, "It was a long day, and we went home. " * 200 + "Dr. Okonkwo left") == [("name", "Okonkwo")]
+    assert sum(tied) < 10
+
+
+def test_features_do_not_depend_on_the_other_texts_of_a_batch():
+    texts = ["", "password:", "swordfish", "...", "", "a", ", dear ada okonkwo; x=1 🙂", "Mrs.", "Okonkwo", ""]
+    apart = np.concatenate([BUILDER.build([text]).features for text in texts], axis=1)
+    assert np.array_equal(BUILDER.build(texts).features, apart)
+
+
+@pytest.mark.parametrize("length", [5, 11, 12, 13, 20])
+def test_a_word_of_any_length_is_tied_to_itself_with_an_ending(length):
+    word = "abcdéfghijklmnopqrstuvwxyz"[:length]
+    left, right = BUILDER.build([f"{word.title()} or {word}s or z{word}"]).edges[-1]
+    assert (left.tolist(), right.tolist()) == ([0], [2])
+
+
 @pytest.mark.parametrize("agreement", [1, 0, -1])
 def test_tagging_equals_propagation_over_all_words(model, monkeypatch, agreement):
     model = replace(model, agreement=agreement * model.agreement)
